@@ -1,0 +1,107 @@
+"""Row-preserving cleansing operators.
+
+Each wraps a Column expression from ``starhouse.functions``; pipelines usually
+call the expressions directly so that several repairs share one projection.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starhouse import functions as fn
+from starhouse.functions._col import ColumnOrName, as_col
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Select, reorder and rename: ``{output name: source column or expression}``."""
+    return df.select(*[as_col(src).alias(out) for out, src in mapping.items()])
+
+
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
+
+
+def trim_columns(df: DataFrame, cols: Sequence[str], side: str = "both") -> DataFrame:
+    return df.withColumns({c: fn.trim_spaces(c, side) for c in cols})
+
+
+def decode_column(
+    df: DataFrame,
+    col: str,
+    groups: Mapping[str, Iterable[str]],
+    default: str = "N/A",
+    normalize: str = "both",
+) -> DataFrame:
+    """Replace a code by its label.
+
+    ``normalize`` says which spaces are removed before upper-casing the code:
+    'both' (trim) or 'trailing' (a leading space then defeats the match).
+    """
+    normalized = F.upper(fn.trim_spaces(col, normalize))
+    return df.withColumn(col, fn.decode(normalized, groups, default))
+
+
+def standardize_values(df: DataFrame, col: str, groups: Mapping[str, Iterable[str]], blank: str = "N/A") -> DataFrame:
+    """Decode known spellings, label NULL and blank values ``blank``, keep other values as delivered."""
+    normalized = F.upper(F.trim(F.col(col)))
+    return df.withColumn(col, fn.decode_with_fallback(col, normalized, groups, blank))
+
+
+def split_composite_key(df: DataFrame, col: str, head_out: str, tail_out: str) -> DataFrame:
+    """Characters 1-5 (with '-' as '_') become ``head_out``; characters 7 on become ``tail_out``."""
+    c = F.col(col)
+    return df.withColumns(
+        {
+            head_out: F.replace(F.substring(c, 1, 5), F.lit("-"), F.lit("_")),
+            tail_out: F.substring(c, 7, 2_147_483_647),
+        }
+    )
+
+
+def strip_key_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
+    return df.withColumn(col, fn.strip_prefix(col, prefix))
+
+
+def remove_key_separator(df: DataFrame, col: str, sep: str = "-") -> DataFrame:
+    return df.withColumn(col, fn.remove_char(col, sep))
+
+
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def int_to_date(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: fn.int_to_date(c) for c in cols})
+
+
+def null_future_dates(df: DataFrame, col: str, as_of: dt.datetime) -> DataFrame:
+    return df.withColumn(col, fn.not_after(col, as_of))
+
+
+def repair_measures(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
+    """Repair amount and price together from the raw values (one projection)."""
+    return df.withColumns(
+        {
+            sales: fn.repaired_sales(sales, qty, price),
+            price: fn.repaired_price(sales, qty, price),
+        }
+    )
+
+
+def audit_stamp(df: DataFrame, as_of: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
+    """Stamp every row with the run's as-of instant (timestamp without time zone)."""
+    return df.withColumn(col, F.lit(as_of).cast("timestamp_ntz"))
+
+
+def filter_in_list(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
+    """Keep rows whose key, compared in folded form, is one of ``values``."""
+    folded = sorted({v.rstrip(" ").upper() for v in values})
+    return df.where(fn.fold_key(col).isin(folded))
