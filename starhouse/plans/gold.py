@@ -181,24 +181,34 @@ def dim_products_current_job(spark: SparkSession, source_dir: str, as_of=None, s
     return (store or TableStore(spark)).replace(dim, "gold", "dim_products_current")
 
 
-def _fact_job(spark, source_dir, as_of, store, current_only: bool, fact_name: str) -> DataFrame:
+def publish_star(
+    spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None, current_only: bool = False
+) -> dict[str, DataFrame]:
+    """Publish both dimensions, then the fact keyed against the published dimensions.
+
+    The fact reads the stored dimensions, so its keys are exactly the keys
+    readers of the dimensions see. Returns the three published tables; with
+    ``current_only`` they are ``dim_products_current`` and ``fact_sales_current``.
+    """
     as_of = resolve_as_of(spark, as_of)
     store = store or TableStore(spark)
     dim_p_name = "dim_products_current" if current_only else "dim_products"
+    fact_name = "fact_sales_current" if current_only else "fact_sales"
     customers = store.replace(build_dim_customers(spark, source_dir, as_of), "gold", "dim_customers")
     products = store.replace(build_dim_products(spark, source_dir, as_of, current_only), "gold", dim_p_name)
     sales = sv.build_silver("crm_sales_details", _bronze(spark, source_dir, "crm_sales_details"), as_of)
-    return store.replace(fact_sales(sales, products, customers), "gold", fact_name)
+    fact = store.replace(fact_sales(sales, products, customers), "gold", fact_name)
+    return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
 
 
 def fact_sales_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
     """Publish the two dimensions and gold ``fact_sales``; return the fact."""
-    return _fact_job(spark, source_dir, as_of, store, False, "fact_sales")
+    return publish_star(spark, source_dir, as_of, store)["fact_sales"]
 
 
 def fact_sales_current_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
     """Publish the dimensions and gold ``fact_sales_current`` (current product versions only); return it."""
-    return _fact_job(spark, source_dir, as_of, store, True, "fact_sales_current")
+    return publish_star(spark, source_dir, as_of, store, current_only=True)["fact_sales"]
 
 
 # -- reference SQL (DuckDB dialect) over the bronze tables registered under their names ----------
