@@ -133,11 +133,18 @@ class TableStore:
         log = self.spark.createDataFrame(row, "version string, committed_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(self._log_path(layer, table))
 
-    def publish_view(self, layer: str, table: str, view: str | None = None) -> DataFrame:
-        """Register the current version as a temporary view named ``view`` (default ``<layer>_<table>``)."""
-        df = self.read(layer, table)
-        df.createOrReplaceTempView(view or f"{layer}_{table}")
-        return df
+    def publish_view(self, layer: str, table: str) -> DataFrame:
+        """Publish the current version as the view ``<layer>.<table>``, creating the namespace if missing.
+
+        Readers query the view by name (``spark.table("gold.fact_sales")``); a
+        later replace publishes again to repoint it.
+        """
+        path = self.current_version(layer, table)
+        if path is None:
+            raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{path}`")
+        return self.spark.table(f"{layer}.{table}")
 
 
 def _new_version() -> str:
