@@ -11,12 +11,18 @@ from starhouse.functions._col import ColumnOrName, as_col
 
 
 def int_to_date(c: ColumnOrName) -> Column:
-    """Date named by a ``yyyyMMdd`` integer; NULL for NULL, non-positive, short or impossible values."""
-    col = as_col(c)
-    return F.when(
-        col.between(10_000_000, 99_999_999),
-        F.try_to_date(col.cast("string"), "yyyyMMdd"),
-    )
+    """Date named by a ``yyyyMMdd`` integer; NULL for NULL, non-positive, short or impossible values.
+
+    Computed with integer arithmetic instead of formatting and parsing text:
+    the first of the month is built only for an 8-digit value with a month of
+    1-12, and the day must fall within that month.
+    """
+    v = as_col(c)
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    first = F.when(v.between(10_000_000, 99_999_999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def int_date_in_range(c: ColumnOrName, lo: int = 19000101, hi: int = 20500101) -> Column:

@@ -320,7 +320,7 @@ SELECT 'country', cntry, CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
 
 def approx_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the sales extract in one pass (distinct counts approximate, within 5%)."""
-    return pf.column_profile(_bronze(spark, source_dir, "crm_sales_details"), rsd=0.01)
+    return pf.column_profile(_bronze(spark, source_dir, "crm_sales_details"))
 
 
 def conform_schema_width_check_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Sources and sinks: delivered tables and files in, layered warehouse tables out."""
 
-from starhouse.sources.tables import TableStore, read_source, conform_schema, WidthError
+from starhouse.sources.tables import TableStore, conform_schema, read_source
 
-__all__ = ["TableStore", "read_source", "conform_schema", "WidthError"]
+__all__ = ["TableStore", "read_source", "conform_schema"]

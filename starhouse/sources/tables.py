@@ -29,10 +29,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructT
     return conform_schema(df, schema, enforce_width=False) if schema is not None else df
 
 
-class WidthError(ValueError):
-    """A text value is wider than its column allows."""
-
-
 def conform_schema(
     df: DataFrame,
     schema: StructType,
