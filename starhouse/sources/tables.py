@@ -83,6 +83,11 @@ class TableStore:
         row = log.orderBy(F.col("version").desc()).select("version").first()
         return None if row is None else f"{self.table_path(layer, table)}/{row.version}"
 
+    def has_version(self, layer: str, table: str, version: str) -> bool:
+        """True when ``version`` of the table has been committed."""
+        log = self._commits(layer, table)
+        return log is not None and not log.where(F.col("version") == version).isEmpty()
+
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
 

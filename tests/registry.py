@@ -1,6 +1,7 @@
 """Jobs of the library paired with their reference SQL, for the comparison tests."""
 
 from starhouse.plans import bronze, checks, gold, quality, refresh, silver
+from starhouse.streaming import customers, extracts, sales
 
 JOBS_WITH_SQL = {
     "silver_customers": (silver.silver_customers_job, silver.SILVER_CUSTOMERS_SQL),
@@ -64,4 +65,9 @@ JOBS_WITH_SQL = {
     "refresh_restart": (refresh.refresh_restart_job, refresh.REFRESH_RESTART_SQL),
     "full_refresh_atomic": (refresh.full_refresh_atomic_job, refresh.FULL_REFRESH_ATOMIC_SQL),
     "append_load": (refresh.append_load_job, refresh.APPEND_LOAD_SQL),
+    "sales_stream_to_silver": (sales.sales_stream_to_silver_job, silver.SILVER_SALES_SQL),
+    "sales_stream_restart": (sales.sales_stream_restart_job, silver.SILVER_SALES_SQL),
+    "fact_sales_stream": (sales.fact_sales_stream_job, gold.FACT_SALES_SQL),
+    "customer_latest_stream": (customers.customer_latest_stream_job, silver.SILVER_CUSTOMERS_SQL),
+    "extract_stream_ingest": (extracts.extract_stream_ingest_job, extracts.EXTRACT_STREAM_INGEST_SQL),
 }
