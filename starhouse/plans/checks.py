@@ -264,9 +264,7 @@ DOMAIN_COLUMNS = {
 def distinct_value_domains_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct raw spelling of the coded columns with its row count, sorted."""
     tables = {t: (_bronze(spark, source_dir, t), cols) for t, cols in DOMAIN_COLUMNS.items()}
-    return pf.value_domains(tables).orderBy(
-        F.col("table_name").asc_nulls_first(), F.col("column_name").asc_nulls_first(), F.col("value").asc_nulls_first()
-    )
+    return pf.sorted_report(pf.value_domains(tables), ["table_name", "column_name", "value"])
 
 
 DISTINCT_VALUE_DOMAINS_SQL = (
