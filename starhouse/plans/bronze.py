@@ -82,6 +82,13 @@ def load_bronze(
     return BronzeLoad(report, tables, quarantined, failed)
 
 
+def load_bronze_files(
+    spark: SparkSession, folder: str, store: TableStore, max_errors: int | None = 100, raise_on_failure: bool = True
+) -> BronzeLoad:
+    """Load the delivered CSV files found under ``folder`` (any extract sub-folders) into bronze."""
+    return load_bronze(spark, ex.read_delivery_files(spark, folder), store, max_errors, raise_on_failure)
+
+
 # -- jobs -------------------------------------------------------------------------------------
 
 

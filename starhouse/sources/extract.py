@@ -149,3 +149,43 @@ def header_report(lines: DataFrame) -> DataFrame:
 
 def _strip_bom(c: Column) -> Column:
     return F.when(c.startswith(BOM), F.substring(c, 2, 2_147_483_647)).otherwise(c)
+
+
+def read_delivery_files(spark, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """Delivered text files under ``folder`` (searched recursively) as (extract_file, line_no, line).
+
+    Lines split at line feeds only, so a carriage return before the line feed
+    stays in the line (the parser drops one); Spark's text reader removes a
+    byte-order mark at the start of a file. Line numbers are 1-based per
+    file and are computed without sending a file to one task: every file split
+    ("chunk") is counted, a running total over the chunks of each file gives
+    the chunk's first line number, and a line adds its position inside the
+    chunk (rows of a chunk are read in order).
+    """
+    from pyspark.sql import Window
+
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+        .text(folder)
+    )
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("extract_file"),
+        F.col("_metadata.file_block_start").alias("_sh_chunk"),
+        F.monotonically_increasing_id().alias("_sh_pos"),
+        F.col("value").alias("line"),
+    )
+    chunks = lines.groupBy("extract_file", "_sh_chunk").agg(
+        F.min("_sh_pos").alias("_sh_first"), F.count(F.lit(1)).alias("_sh_n")
+    )
+    before = Window.partitionBy("extract_file").orderBy("_sh_chunk")
+    offsets = chunks.select(
+        "extract_file", "_sh_chunk", "_sh_first", (F.sum("_sh_n").over(before) - F.col("_sh_n")).alias("_sh_offset")
+    )
+    numbered = lines.join(offsets, ["extract_file", "_sh_chunk"])
+    return numbered.select(
+        "extract_file",
+        (F.col("_sh_offset") + F.col("_sh_pos") - F.col("_sh_first") + F.lit(1)).cast("long").alias("line_no"),
+        "line",
+    )

@@ -53,3 +53,38 @@ def test_header_report(spark):
     )
     got = {r.extract_file: tuple(r)[1:] for r in ex.header_report(df).collect()}
     assert got == {"e/source_erp/LOC_A101.csv": (2, 1, True), "e/source_erp/CUST_AZ12.csv": (1, 0, False)}
+
+
+def test_delivery_files_round_trip(spark, tmp_path):
+    """Source lines written out as files and read back keep their text and line numbers."""
+    from tests.conftest import table_dir
+
+    table = spark.read.parquet(f"{table_dir('sf0.001')}/raw_extract_lines.parquet")
+    by_file = {}
+    for r in table.collect():
+        by_file.setdefault(r.extract_file, {})[r.line_no] = r.line
+    for name, lines in by_file.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(("\n".join(lines[i] for i in sorted(lines)) + "\n").encode("utf-8"))
+    read = ex.read_delivery_files(spark, str(tmp_path))
+    got = {(r.extract_file.split(str(tmp_path) + "/", 1)[1], r.line_no, r.line) for r in read.collect()}
+    # The text reader drops a byte-order mark at the start of a file.
+    want = {(r.extract_file, r.line_no, r.line.removeprefix(ex.BOM) if r.line_no == 1 else r.line) for r in table.collect()}
+    assert got == want
+
+
+def test_delivery_files_split_into_chunks(spark, tmp_path):
+    """A file read in several splits still numbers its lines 1..n in order."""
+    path = tmp_path / "d" / "source_crm" / "sales_details.csv"
+    path.parent.mkdir(parents=True)
+    # Made-up lines, long enough to span several small splits.
+    lines = [f"SO{i:08d},PK-{i % 7},{i},20240101,20240102,20240103,{i % 50},1,{i % 50}" for i in range(20000)]
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        read = ex.read_delivery_files(spark, str(tmp_path))
+        got = {r.line_no: r.line for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i + 1: line for i, line in enumerate(lines)}
