@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.config import materialize
+from starhouse.config import fresh_path, scratch_root
 from starhouse.schemas import BRONZE, SOURCE_FILES
 from starhouse.sources import extract as ex
 from starhouse.sources.tables import TableStore, read_source
@@ -51,24 +51,34 @@ def load_bronze(
 ) -> BronzeLoad:
     """Load every source file into its bronze table, replacing the table, and quarantine rejected lines.
 
-    ``max_errors`` is the number of rejected lines a table tolerates (None: no
-    limit). Tables load in a fixed order; at the first table over the limit
-    the batch stops, the report and quarantine are written, and
-    ``BronzeLoadError`` is raised unless ``raise_on_failure`` is False.
+    The lines are staged once, partitioned by target table. For each table the
+    good rows are written as a new version while ``observe`` counts loaded and
+    rejected lines in the same pass; the version is committed only when the
+    rejects are within ``max_errors`` (None: no limit), so a failing table keeps
+    its previous contents. At the first failing table the batch stops, the
+    report and quarantine are written, and ``BronzeLoadError`` is raised unless
+    ``raise_on_failure`` is False.
     """
+    staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
     report_rows, tables, rejects, failed = [], {}, [], None
-    for source_file, table in SOURCE_FILES.items():
-        staged = materialize(ex.parse_source_file(lines, source_file))
-        rejected = ex.rejected_lines(staged)
-        rejects.append(rejected)
-        n_rejected = rejected.count()
+    for table in SOURCE_FILES.values():
+        parsed = ex.parse_lines(staged.where(F.col("target_table") == F.lit(table)), BRONZE[table])
+        counts = Observation(f"bronze_{table}")
+        observed = parsed.observe(
+            counts,
+            F.count_if(F.col("reason").isNull()).alias("loaded"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        )
+        version, path = store.write_version(ex.good_rows(observed, BRONZE[table]), "bronze", table)
+        loaded, n_rejected = counts.get["loaded"], counts.get["rejected"]
+        rejects.append(ex.rejected_lines(parsed))
         if max_errors is not None and n_rejected > max_errors:
             report_rows.append(("bronze", table, 0, n_rejected, "failed"))
             failed = table
             break
-        written = store.replace(ex.good_rows(staged, BRONZE[table]), "bronze", table)
-        tables[table] = written
-        report_rows.append(("bronze", table, written.count(), n_rejected, "loaded"))
+        store.commit("bronze", table, version)
+        tables[table] = spark.read.parquet(path)
+        report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))
     quarantined = None
     if rejects:
         all_rejects = rejects[0]

@@ -58,32 +58,35 @@ def parse_field(raw: Column, kind) -> tuple[Column, Column]:
     return typed, value.isNull() | typed.isNotNull()
 
 
-def parse_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> DataFrame:
-    """Parse data lines (header and empty lines already removed) into typed columns plus a reject reason.
-
-    Input columns: extract_file, line_no, line. Output: those three, one
-    column per schema field (NULL for rejected lines) and ``reason`` (NULL for
-    lines that load; else the first failing rule of field_count, type, width).
-    """
-    body = line_body(F.col("line"))
-    parsed = lines.withColumn("_fields", F.split(body, ",", -1))
+def _parse_fields(fields: Column, schema: StructType, width: int) -> tuple[list[Column], Column]:
+    """Typed columns and the reject reason for split ``fields`` under ``schema``."""
     expected = len(schema.fields)
-    count_ok = F.size("_fields") == F.lit(expected)
+    count_ok = F.size(fields) == F.lit(expected)
     typed_cols, type_oks, width_oks = [], [], []
     for i, field in enumerate(schema.fields):
-        raw = F.when(count_ok, F.element_at("_fields", i + 1))
+        raw = F.when(count_ok, F.element_at(fields, i + 1))
         typed, ok = parse_field(raw, field.dataType)
         typed_cols.append(typed.alias(field.name))
         type_oks.append(ok)
         if isinstance(field.dataType, StringType):
             width_oks.append(F.coalesce(F.char_length(typed) <= F.lit(width), F.lit(True)))
-    all_types = _all(type_oks)
-    all_widths = _all(width_oks) if width_oks else F.lit(True)
     reason = (
         F.when(~count_ok, F.lit("field_count"))
-        .when(~all_types, F.lit("type"))
-        .when(~all_widths, F.lit("width"))
+        .when(~_all(type_oks), F.lit("type"))
+        .when(~_all(width_oks) if width_oks else F.lit(False), F.lit("width"))
     )
+    return typed_cols, reason
+
+
+def parse_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> DataFrame:
+    """Parse data lines (header and empty lines already removed) into typed columns plus a reject reason.
+
+    Input columns: extract_file, line_no, line. Output: those three, one
+    column per schema field (NULL for rejected lines) and ``reason`` (NULL for
+    lines that load; else the first failing rule of field_count, type, width).
+    """
+    parsed = lines.withColumn("_fields", F.split(line_body(F.col("line")), ",", -1))
+    typed_cols, reason = _parse_fields(F.col("_fields"), schema, width)
     return parsed.select("extract_file", "line_no", "line", *typed_cols, reason.alias("reason"))
 
 
@@ -94,12 +97,30 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def target_table(extract_file: Column) -> Column:
+    """Bronze table a delivered file feeds (by its final path segment); NULL for unknown files."""
+    names = F.create_map(*[x for f, t in SOURCE_FILES.items() for x in (F.lit(f), F.lit(t))])
+    return F.try_element_at(names, file_name(extract_file))
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (line_body(F.col("line")) != F.lit(""))
+
+
 def data_lines(lines: DataFrame, source_file: str) -> DataFrame:
     """Data lines of every delivered file named ``source_file``: header skipped, empty lines ignored."""
-    body = line_body(F.col("line"))
-    return lines.where(
-        (file_name(F.col("extract_file")) == F.lit(source_file)) & (F.col("line_no") > 1) & (body != F.lit(""))
-    )
+    return lines.where((file_name(F.col("extract_file")) == F.lit(source_file)) & _is_data_line())
+
+
+def stage_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write the data lines once, partitioned by the bronze table they feed, and read them back.
+
+    Each table's parse then reads only its own partition instead of scanning
+    every delivered line again.
+    """
+    tagged = lines.where(_is_data_line()).withColumn("target_table", target_table(F.col("extract_file")))
+    tagged.where(F.col("target_table").isNotNull()).write.partitionBy("target_table").parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def parse_source_file(lines: DataFrame, source_file: str) -> DataFrame:
@@ -121,13 +142,21 @@ def csv_ingest(lines: DataFrame, source_file: str) -> DataFrame:
     return good_rows(parse_source_file(lines, source_file), BRONZE[table])
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Every line a strict load rejects, across all source files, with its reason."""
-    parts = [rejected_lines(parse_source_file(lines, f)) for f in SOURCE_FILES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
+    """Every line a strict load rejects, across all source files, with its reason.
+
+    One pass: the lines are split once and the reason is chosen by the table
+    each line's file feeds.
+    """
+    data = lines.where(_is_data_line()).withColumn("_target", target_table(F.col("extract_file")))
+    data = data.where(F.col("_target").isNotNull()).withColumn("_fields", F.split(line_body(F.col("line")), ",", -1))
+    reason = None
+    for table in SOURCE_FILES.values():
+        _, table_reason = _parse_fields(F.col("_fields"), BRONZE[table], width)
+        cond = F.col("_target") == F.lit(table)
+        reason = F.when(cond, table_reason) if reason is None else reason.when(cond, table_reason)
+    judged = data.select("extract_file", "line_no", "line", reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def header_report(lines: DataFrame) -> DataFrame:

@@ -108,11 +108,16 @@ class TableStore:
         (for example a streaming batch id) makes a retried write overwrite its
         own earlier attempt instead of adding another version.
         """
+        version, path = self.write_version(df, layer, table, version)
+        self.commit(layer, table, version)
+        return self.spark.read.parquet(path)
+
+    def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> tuple[str, str]:
+        """Write rows as a new, not yet visible version; returns (version, folder). Publish with ``commit``."""
         version = version or _new_version()
         path = f"{self.table_path(layer, table)}/{version}"
         df.write.mode("overwrite").parquet(path)
-        self._commit(layer, table, version)
-        return self.spark.read.parquet(path)
+        return version, path
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add rows to the current version without truncating, matching columns by name.
@@ -129,7 +134,8 @@ class TableStore:
     def create_empty(self, schema: StructType, layer: str, table: str) -> DataFrame:
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 
-    def _commit(self, layer: str, table: str, version: str) -> None:
+    def commit(self, layer: str, table: str, version: str) -> None:
+        """Make a written version the table's current contents."""
         row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         log = self.spark.createDataFrame(row, "version string, committed_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(self._log_path(layer, table))
