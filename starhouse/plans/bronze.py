@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path, scratch_root
@@ -62,16 +62,11 @@ def load_bronze(
     staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
     report_rows, tables, rejects, failed = [], {}, [], None
     for table in SOURCE_FILES.values():
-        parsed = ex.parse_lines(staged.where(F.col("target_table") == F.lit(table)), BRONZE[table])
-        counts = Observation(f"bronze_{table}")
-        observed = parsed.observe(
-            counts,
-            F.count_if(F.col("reason").isNull()).alias("loaded"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        )
-        version, path = store.write_version(ex.good_rows(observed, BRONZE[table]), "bronze", table)
+        table_lines = staged.where(F.col("target_table") == F.lit(table))
+        parsed, counts = ex.parse_lines_observed(table_lines, BRONZE[table])
+        version, path = store.write_version(ex.good_rows(parsed, BRONZE[table]), "bronze", table)
         loaded, n_rejected = counts.get["loaded"], counts.get["rejected"]
-        rejects.append(ex.rejected_lines(parsed))
+        rejects.append(ex.rejected_lines(ex.parse_lines(table_lines, BRONZE[table])))
         if max_errors is not None and n_rejected > max_errors:
             report_rows.append(("bronze", table, 0, n_rejected, "failed"))
             failed = table

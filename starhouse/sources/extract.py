@@ -14,7 +14,7 @@ with ``spark.read.text`` from the delivery folder feeds the same functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
@@ -58,36 +58,82 @@ def parse_field(raw: Column, kind) -> tuple[Column, Column]:
     return typed, value.isNull() | typed.isNotNull()
 
 
-def _parse_fields(fields: Column, schema: StructType, width: int) -> tuple[list[Column], Column]:
-    """Typed columns and the reject reason for split ``fields`` under ``schema``."""
-    expected = len(schema.fields)
-    count_ok = F.size(fields) == F.lit(expected)
-    typed_cols, type_oks, width_oks = [], [], []
-    for i, field in enumerate(schema.fields):
-        raw = F.when(count_ok, F.element_at(fields, i + 1))
-        typed, ok = parse_field(raw, field.dataType)
-        typed_cols.append(typed.alias(field.name))
-        type_oks.append(ok)
-        if isinstance(field.dataType, StringType):
-            width_oks.append(F.coalesce(F.char_length(typed) <= F.lit(width), F.lit(True)))
-    reason = (
-        F.when(~count_ok, F.lit("field_count"))
-        .when(~_all(type_oks), F.lit("type"))
-        .when(~_all(width_oks) if width_oks else F.lit(False), F.lit("width"))
-    )
-    return typed_cols, reason
+def _value_col(i: int) -> str:
+    return f"_sh_v{i}"
+
+
+def _typed_col(i: int) -> str:
+    return f"_sh_t{i}"
 
 
 def parse_lines(lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> DataFrame:
+    """Parse data lines into typed columns plus a reject reason (see ``parse_lines_observed``)."""
+    return parse_lines_observed(lines, schema, width)[0]
+
+
+def parse_lines_observed(
+    lines: DataFrame, schema: StructType, width: int = TEXT_WIDTH
+) -> tuple[DataFrame, Observation]:
     """Parse data lines (header and empty lines already removed) into typed columns plus a reject reason.
 
     Input columns: extract_file, line_no, line. Output: those three, one
     column per schema field (NULL for rejected lines) and ``reason`` (NULL for
     lines that load; else the first failing rule of field_count, type, width).
+
+    The work is staged (fields, then text values, then typed values, then the
+    reason) so every intermediate value is computed once per line and the
+    generated code stays small enough to compile. The returned observation
+    counts loaded and rejected lines once an action has run; recording it
+    also keeps later filters on ``reason`` above the parse, so the optimizer
+    does not inline the whole parse into a filter evaluated per line.
     """
-    parsed = lines.withColumn("_fields", F.split(line_body(F.col("line")), ",", -1))
-    typed_cols, reason = _parse_fields(F.col("_fields"), schema, width)
-    return parsed.select("extract_file", "line_no", "line", *typed_cols, reason.alias("reason"))
+    expected = len(schema.fields)
+    keep = ["extract_file", "line_no", "line"]
+    split = lines.select(*keep, F.split(line_body(F.col("line")), ",", -1).alias("_sh_fields"))
+    counted = split.select(*keep, "_sh_fields", (F.size("_sh_fields") == F.lit(expected)).alias("_sh_count_ok"))
+    values = counted.select(
+        *keep,
+        "_sh_count_ok",
+        *[
+            F.when(F.col("_sh_count_ok"), F.nullif(F.element_at("_sh_fields", i + 1), F.lit(""))).alias(_value_col(i))
+            for i in range(expected)
+        ],
+    )
+    typed = values.select(
+        *keep,
+        "_sh_count_ok",
+        *[F.col(_value_col(i)) for i in range(expected)],
+        *[_convert(F.col(_value_col(i)), f.dataType).alias(_typed_col(i)) for i, f in enumerate(schema.fields)],
+    )
+    type_ok = _all([F.col(_value_col(i)).isNull() | F.col(_typed_col(i)).isNotNull() for i in range(expected)])
+    widths = [
+        F.coalesce(F.char_length(F.col(_typed_col(i))) <= F.lit(width), F.lit(True))
+        for i, f in enumerate(schema.fields)
+        if isinstance(f.dataType, StringType)
+    ]
+    reason = (
+        F.when(~F.col("_sh_count_ok"), F.lit("field_count"))
+        .when(~type_ok, F.lit("type"))
+        .when(~_all(widths) if widths else F.lit(False), F.lit("width"))
+    )
+    parsed = typed.select(
+        *keep,
+        *[F.col(_typed_col(i)).alias(f.name) for i, f in enumerate(schema.fields)],
+        reason.alias("reason"),
+    )
+    counts = Observation()
+    observed = parsed.observe(
+        counts,
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+    return observed, counts
+
+
+def _convert(value: Column, kind) -> Column:
+    """Typed value of one non-empty text field, NULL when it does not convert."""
+    typed, _ = parse_field(value, kind)
+    return typed
 
 
 def _all(conds: list[Column]) -> Column:
@@ -143,20 +189,12 @@ def csv_ingest(lines: DataFrame, source_file: str) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
-    """Every line a strict load rejects, across all source files, with its reason.
-
-    One pass: the lines are split once and the reason is chosen by the table
-    each line's file feeds.
-    """
-    data = lines.where(_is_data_line()).withColumn("_target", target_table(F.col("extract_file")))
-    data = data.where(F.col("_target").isNotNull()).withColumn("_fields", F.split(line_body(F.col("line")), ",", -1))
-    reason = None
-    for table in SOURCE_FILES.values():
-        _, table_reason = _parse_fields(F.col("_fields"), BRONZE[table], width)
-        cond = F.col("_target") == F.lit(table)
-        reason = F.when(cond, table_reason) if reason is None else reason.when(cond, table_reason)
-    judged = data.select("extract_file", "line_no", "line", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    """Every line a strict load rejects, across all source files, with its reason."""
+    parts = [rejected_lines(parse_lines(data_lines(lines, f), BRONZE[t], width)) for f, t in SOURCE_FILES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def header_report(lines: DataFrame) -> DataFrame:
