@@ -18,6 +18,7 @@ from starhouse.config import resolve_as_of
 from starhouse.operators import checks as ck
 from starhouse.operators import profile as pf
 from starhouse.operators.joins import folded_equal, null_aware_unmatched, referenced_rows, unmatched_rows
+from starhouse.operators.numbering import next_in_group
 from starhouse.operators.versions import derive_end_dates, rank_versions, superseded_rows
 from starhouse.plans import gold
 from starhouse.plans import silver as sv
@@ -749,3 +750,54 @@ SELECT cst_id, cst_key, list_sort(list_distinct(list(cntry))) AS countries, coun
 FROM m GROUP BY cst_id, cst_key
 HAVING count(DISTINCT cntry) + max(CASE WHEN cntry IS NULL THEN 1 ELSE 0 END) >= 2
 """
+
+
+# -- additional checks ----------------------------------------------------------------------------
+
+
+def product_version_overlaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose given end reaches into the next version of the same raw key.
+
+    A version overlaps when its end is on or after the next version's start
+    (versions ordered as for derived end dates); open-ended versions that are
+    followed by another version overlap too.
+    """
+    prd = _bronze(spark, source_dir, "crm_prd_info")
+    with_next = next_in_group(prd, [fn.fold_key("prd_key")], sv.product_version_order(), "prd_start_dt", "next_start_dt")
+    overlap = F.col("next_start_dt").isNotNull() & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("next_start_dt")))
+    return with_next.where(overlap).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "next_start_dt")
+
+
+PRODUCT_VERSION_OVERLAPS_SQL = """
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt, next_start_dt FROM (
+  SELECT *, lead(prd_start_dt) OVER (
+    PARTITION BY upper(rtrim(prd_key, ' '))
+    ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, prd_nm NULLS FIRST, prd_cost NULLS FIRST,
+             prd_line NULLS FIRST, prd_end_dt NULLS FIRST) AS next_start_dt
+  FROM crm_prd_info) t
+WHERE next_start_dt IS NOT NULL AND (prd_end_dt IS NULL OR prd_end_dt >= next_start_dt)
+"""
+
+
+def sales_by_month_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Per order month of the current-version fact: lines, amount, quantity and distinct customers.
+
+    Uses the fact keyed to current product versions, so a sale counts once.
+    Lines without a valid order date form the NULL month.
+    """
+    fact = gold.fact_sales_current_job(spark, source_dir, as_of)
+    month = F.trunc("order_date", "month").alias("order_month")
+    return fact.groupBy(month).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
+        F.count_distinct("customer_key").alias("customers"),
+    )
+
+
+SALES_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS order_lines,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT customer_key) AS customers
+FROM ({gold.FACT_SALES_CURRENT_SQL}) f GROUP BY 1
+"""

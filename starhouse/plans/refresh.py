@@ -53,8 +53,8 @@ def load_silver(
     for i, table in enumerate(BRONZE_TABLES):
         if stop_after is not None and i >= stop_after:
             raise RefreshInterrupted(f"silver refresh stopped after {stop_after} tables")
-        written = store.replace(sv.build_silver(table, bronze[table], as_of), "silver", table)
-        rows.append(("silver", table, written.count(), "loaded"))
+        _, count = store.replace_counted(sv.build_silver(table, bronze[table], as_of), "silver", table)
+        rows.append(("silver", table, count, "loaded"))
     return _report(spark, rows)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +112,13 @@ class TableStore:
         self.commit(layer, table, version)
         return self.spark.read.parquet(path)
 
+    def replace_counted(self, df: DataFrame, layer: str, table: str) -> tuple[DataFrame, int]:
+        """``replace`` that also returns the number of rows written, counted during the write."""
+        rows = Observation()
+        version, path = self.write_version(df.observe(rows, F.count(F.lit(1)).alias("rows")), layer, table)
+        self.commit(layer, table, version)
+        return self.spark.read.parquet(path), rows.get["rows"]
+
     def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> tuple[str, str]:
         """Write rows as a new, not yet visible version; returns (version, folder). Publish with ``commit``."""
         version = version or _new_version()

@@ -70,4 +70,6 @@ JOBS_WITH_SQL = {
     "fact_sales_stream": (sales.fact_sales_stream_job, gold.FACT_SALES_SQL),
     "customer_latest_stream": (customers.customer_latest_stream_job, silver.SILVER_CUSTOMERS_SQL),
     "extract_stream_ingest": (extracts.extract_stream_ingest_job, extracts.EXTRACT_STREAM_INGEST_SQL),
+    "product_version_overlaps": (checks.product_version_overlaps_job, checks.PRODUCT_VERSION_OVERLAPS_SQL),
+    "sales_by_month": (checks.sales_by_month_job, checks.SALES_BY_MONTH_SQL),
 }
