@@ -45,12 +45,19 @@ def scratch_root(spark: SparkSession) -> str:
     Uses the checkpoint folder the session names (``spark.checkpoint.dir`` or the
     SparkContext's), falling back to the warehouse root only where none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         root = warehouse_root(spark) + "/_scratch"
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle (Spark Connect) use the conf only
+        return None
+
+
 def fresh_path(base: str, label: str) -> str:
     """A new, unused folder name under ``base`` for one run of one job."""
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
@@ -63,7 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     partitions, and so a lost executor never forces recomputation of the
     upstream plan.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(scratch_root(df.sparkSession) + "/rdd")
+    spark = df.sparkSession
+    if _context_checkpoint_dir(spark) is None and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(scratch_root(spark) + "/rdd")
     return df.checkpoint(eager=True)

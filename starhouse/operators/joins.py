@@ -60,10 +60,13 @@ def null_aware_unmatched(df: DataFrame, key: str, other: DataFrame, other_key: s
     """Distinct keys ``k`` with ``k NOT IN (other_key)`` true under three-valued logic.
 
     A single NULL in ``other`` makes the result empty, and NULL keys of ``df``
-    never qualify. Spark plans this as a null-aware anti join.
+    never qualify. The NULL test is an existence check that stops at the first
+    NULL; the rest is a hash anti join, so neither side has to be broadcast
+    (a ``NOT IN`` subquery falls back to a nested-loop join when the parent
+    side is too large to broadcast).
     """
-    left = df.select(F.col(key).alias("_sh_k")).distinct()
-    right = other.select(F.col(other_key).alias("_sh_p"))
-    return df.sparkSession.sql(
-        "SELECT _sh_k FROM {left} WHERE _sh_k NOT IN (SELECT _sh_p FROM {right})", left=left, right=right
-    ).withColumnRenamed("_sh_k", key)
+    candidates = df.select(key).where(F.col(key).isNotNull()).distinct()
+    if not other.where(F.col(other_key).isNull()).isEmpty():
+        return candidates.limit(0)
+    parents = other.select(F.col(other_key).alias("_sh_parent"))
+    return candidates.join(parents, candidates[key] == parents["_sh_parent"], "left_anti")

@@ -190,3 +190,13 @@ def test_amount_consistency(bronze, silver):
     assert offenders(silver["crm_sales_details"]) == ["SO4", "SO6", "SO7", "SO8", "SO9"]
     report = ck.check_amount_consistency(bronze["crm_sales_details"], "sls_sales", "sls_quantity", "sls_price")
     assert (50, 2, 0, 0, 25, 1) in rows(report)
+
+
+def test_not_in_semantics(spark):
+    from starhouse.operators.joins import null_aware_unmatched
+
+    child = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k long")
+    with_null = spark.createDataFrame([(1,), (None,)], "p long")
+    without_null = spark.createDataFrame([(1,), (3,)], "p long")
+    assert null_aware_unmatched(child, "k", with_null, "p").count() == 0
+    assert [r.k for r in null_aware_unmatched(child, "k", without_null, "p").collect()] == [2]
