@@ -12,6 +12,8 @@ every version of its product number, so a sale repeats once per version; the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,8 +196,11 @@ def publish_star(
     store = store or TableStore(spark)
     dim_p_name = "dim_products_current" if current_only else "dim_products"
     fact_name = "fact_sales_current" if current_only else "fact_sales"
-    customers = store.replace(build_dim_customers(spark, source_dir, as_of), "gold", "dim_customers")
-    products = store.replace(build_dim_products(spark, source_dir, as_of, current_only), "gold", dim_p_name)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # The dimensions are independent: build and publish them concurrently.
+        c = pool.submit(lambda: store.replace(build_dim_customers(spark, source_dir, as_of), "gold", "dim_customers"))
+        p = pool.submit(lambda: store.replace(build_dim_products(spark, source_dir, as_of, current_only), "gold", dim_p_name))
+        customers, products = c.result(), p.result()
     sales = sv.build_silver("crm_sales_details", _bronze(spark, source_dir, "crm_sales_details"), as_of)
     fact = store.replace(fact_sales(sales, products, customers), "gold", fact_name)
     return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}

@@ -11,6 +11,7 @@ contents, and a rerun with the same as-of instant produces the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,41 +42,56 @@ def load_silver(
     store: TableStore,
     as_of: dt.datetime,
     stop_after: int | None = None,
+    parallel: bool = True,
 ) -> DataFrame:
     """Replace the six silver tables from ``bronze`` and return the load report.
 
     Each table is conformed to the silver layout, stamped with ``as_of`` and
-    published only after its write succeeded; a failure stops the batch and
-    propagates. ``stop_after`` interrupts the batch after that many tables
-    (used to exercise restarts).
+    published only after its write succeeded. The six tables are independent,
+    so by default their jobs are submitted concurrently and share the
+    cluster; the first failure is raised once the running writes finish.
+    ``stop_after`` loads that many tables in order and then interrupts the
+    batch (used to exercise restarts).
     """
-    rows = []
-    for i, table in enumerate(BRONZE_TABLES):
-        if stop_after is not None and i >= stop_after:
-            raise RefreshInterrupted(f"silver refresh stopped after {stop_after} tables")
+
+    def load(table: str) -> tuple:
         _, count = store.replace_counted(sv.build_silver(table, bronze[table], as_of), "silver", table)
-        rows.append(("silver", table, count, "loaded"))
-    return _report(spark, rows)
+        return ("silver", table, count, "loaded")
+
+    if stop_after is not None:
+        for table in BRONZE_TABLES[:stop_after]:
+            load(table)
+        raise RefreshInterrupted(f"silver refresh stopped after {stop_after} tables")
+    return _report(spark, run_jobs(load, BRONZE_TABLES, parallel))
+
+
+def run_jobs(fn, items, parallel: bool = True) -> list:
+    """Run ``fn`` for every item, concurrently when ``parallel``; results keep the order of ``items``."""
+    if not parallel:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]
 
 
 def silver_tables(store: TableStore) -> dict[str, DataFrame]:
     return {t: store.read("silver", t) for t in BRONZE_TABLES}
 
 
-def publish_gold(store: TableStore, silver: dict[str, DataFrame], current_only: bool = False) -> dict[str, DataFrame]:
+def publish_gold(store: TableStore, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Build the star schema from silver tables and publish it under the gold layer.
 
-    Dimensions are published first and the fact is keyed against the
-    published dimensions, so surrogate keys are identical on every read.
-    Each object is also registered as a temporary view ``gold_<name>``.
+    The two dimensions are built concurrently and published first; the fact
+    is keyed against the published dimensions, so surrogate keys are
+    identical on every read. Each object is also published as the catalog
+    view ``gold.<name>``.
     """
     products = silver["crm_prd_info"]
-    if current_only:
-        raise ValueError("publish the current-version star with gold.publish_star(current_only=True)")
-    customers = store.replace(
-        gd.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "gold", "dim_customers"
-    )
-    dim_p = store.replace(gd.dim_products(products, silver["erp_px_cat_g1v2"]), "gold", "dim_products")
+    builders = {
+        "dim_customers": lambda: gd.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": lambda: gd.dim_products(products, silver["erp_px_cat_g1v2"]),
+    }
+    customers, dim_p = run_jobs(lambda name: store.replace(builders[name](), "gold", name), list(builders))
     fact = store.replace(gd.fact_sales(silver["crm_sales_details"], dim_p, customers), "gold", "fact_sales")
     out = {"dim_customers": customers, "dim_products": dim_p, "fact_sales": fact}
     for name in out:
