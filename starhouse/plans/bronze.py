@@ -10,6 +10,7 @@ reason instead of being lost.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,21 +52,30 @@ def load_bronze(
 ) -> BronzeLoad:
     """Load every source file into its bronze table, replacing the table, and quarantine rejected lines.
 
-    The lines are staged once, partitioned by target table. For each table the
-    good rows are written as a new version while ``observe`` counts loaded and
-    rejected lines in the same pass; the version is committed only when the
-    rejects are within ``max_errors`` (None: no limit), so a failing table keeps
-    its previous contents. At the first failing table the batch stops, the
-    report and quarantine are written, and ``BronzeLoadError`` is raised unless
+    The lines are staged once, partitioned by target table. The six tables'
+    good rows are then written concurrently as new, not yet visible versions,
+    with ``observe`` counting loaded and rejected lines in the same pass.
+    Versions are committed in a fixed table order; at the first table whose
+    rejects exceed ``max_errors`` (None: no limit) the batch stops, so that
+    table and the ones after it keep their previous contents. The report and
+    quarantine are written, and ``BronzeLoadError`` is raised unless
     ``raise_on_failure`` is False.
     """
     staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
-    report_rows, tables, rejects, failed = [], {}, [], None
-    for table in SOURCE_FILES.values():
+
+    def write(table: str) -> tuple[str, str, int, int]:
+        # Written as a new version but not yet visible; loaded and rejected lines are counted during the write.
         table_lines = staged.where(F.col("target_table") == F.lit(table))
         parsed, counts = ex.parse_lines_observed(table_lines, BRONZE[table])
         version, path = store.write_version(ex.good_rows(parsed, BRONZE[table]), "bronze", table)
-        loaded, n_rejected = counts.get["loaded"], counts.get["rejected"]
+        return version, path, counts.get["loaded"], counts.get["rejected"]
+
+    tables_in_order = list(SOURCE_FILES.values())
+    with ThreadPoolExecutor(max_workers=len(tables_in_order)) as pool:
+        written = list(pool.map(write, tables_in_order))
+    report_rows, tables, rejects, failed = [], {}, [], None
+    for table, (version, path, loaded, n_rejected) in zip(tables_in_order, written):
+        table_lines = staged.where(F.col("target_table") == F.lit(table))
         rejects.append(ex.rejected_lines(ex.parse_lines(table_lines, BRONZE[table])))
         if max_errors is not None and n_rejected > max_errors:
             report_rows.append(("bronze", table, 0, n_rejected, "failed"))
