@@ -80,7 +80,8 @@ class TableStore:
         log = self._commits(layer, table)
         if log is None:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version").first()
+        # Commit time decides; a retried commit of the same version only repeats it.
+        row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
         return None if row is None else f"{self.table_path(layer, table)}/{row.version}"
 
     def has_version(self, layer: str, table: str, version: str) -> bool:

@@ -50,3 +50,10 @@ def test_conform_schema_rejects_wide_text_on_write(spark, tmp_path):
 def test_missing_table_raises(store):
     with pytest.raises(FileNotFoundError):
         store.read("silver", "absent")
+
+
+def test_latest_commit_wins_whatever_the_version_name(spark, store):
+    store.replace(spark.createDataFrame([(1,)], "a int"), "silver", "t")
+    store.replace(spark.createDataFrame([(2,)], "a int"), "silver", "t", version="b000000000001")
+    assert store.read("silver", "t").first().a == 2
+    assert store.has_version("silver", "t", "b000000000001")
