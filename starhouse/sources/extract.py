@@ -14,10 +14,11 @@ with ``spark.read.text`` from the delivery folder feeds the same functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
+from starhouse.config import materialize
 from starhouse.schemas import BRONZE, SOURCE_FILES, SOURCE_HEADERS, TEXT_WIDTH
 
 BOM = "﻿"
@@ -229,8 +230,6 @@ def read_delivery_files(spark, folder: str, file_glob: str = "*.csv") -> DataFra
     the chunk's first line number, and a line adds its position inside the
     chunk (rows of a chunk are read in order).
     """
-    from pyspark.sql import Window
-
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -256,3 +255,24 @@ def read_delivery_files(spark, folder: str, file_glob: str = "*.csv") -> DataFra
         (F.col("_sh_offset") + F.col("_sh_pos") - F.col("_sh_first") + F.lit(1)).cast("long").alias("line_no"),
         "line",
     )
+
+
+class RejectLimitExceeded(ValueError):
+    """More lines were rejected than the read allows."""
+
+
+def csv_ingest_file(spark, path: str, schema: StructType, max_errors: int = 0, width: int = TEXT_WIDTH) -> DataFrame:
+    """Typed rows of one delivered CSV file (or folder of files) with a fixed schema; never inferred.
+
+    Line 1 of each file is the header; empty lines are ignored. Lines that do
+    not parse are rejected; more than ``max_errors`` rejects raise
+    ``RejectLimitExceeded`` before any row is returned. The rows are written to
+    the checkpoint folder once, so the reject count and the returned rows come
+    from the same parse.
+    """
+    lines = read_delivery_files(spark, path, file_glob="*")
+    parsed = materialize(parse_lines(lines.where(_is_data_line()), schema, width))
+    rejected = parsed.where(F.col("reason").isNotNull()).count()
+    if rejected > max_errors:
+        raise RejectLimitExceeded(f"{rejected} lines of {path} were rejected; at most {max_errors} allowed")
+    return good_rows(parsed, schema)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from starhouse.sources import extract as ex
 
 
@@ -88,3 +90,15 @@ def test_delivery_files_split_into_chunks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_csv_ingest_file_with_reject_limit(spark, tmp_path):
+    from starhouse.schemas import BRONZE
+
+    # Made-up location file; one line has a quoted comma and is rejected.
+    path = tmp_path / "LOC_A101.csv"
+    path.write_text("﻿CID,CNTRY\nCR-1,DE\n\nCR-2,\"Bonn, DE\"\nCR-3, usa \n")
+    with pytest.raises(ex.RejectLimitExceeded):
+        ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"])
+    rows = ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"], max_errors=1).collect()
+    assert sorted(tuple(r) for r in rows) == [("CR-1", "DE"), ("CR-3", " usa ")]
