@@ -801,3 +801,58 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS
        count(DISTINCT customer_key) AS customers
 FROM ({gold.FACT_SALES_CURRENT_SQL}) f GROUP BY 1
 """
+
+
+def sales_date_sequence_check_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Cleaned order lines shipped or due before they were ordered, one row per broken rule.
+
+    Dates are compared after the silver conversion; a NULL date never offends.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    sales = sv.build_silver("crm_sales_details", _bronze(spark, source_dir, "crm_sales_details"), as_of)
+    rules = F.array(
+        F.when(F.col("sls_ship_dt") < F.col("sls_order_dt"), F.lit("ship_before_order")),
+        F.when(F.col("sls_due_dt") < F.col("sls_order_dt"), F.lit("due_before_order")),
+    )
+    cols = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt"]
+    broken = sales.select(*cols, F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("violation"))
+    return broken.select("violation", *cols)
+
+
+SALES_DATE_SEQUENCE_CHECK_SQL = f"""
+WITH s AS ({sv.SILVER_SALES_SQL})
+SELECT 'ship_before_order' AS violation, sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt
+FROM s WHERE sls_ship_dt < sls_order_dt
+UNION ALL
+SELECT 'due_before_order', sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt
+FROM s WHERE sls_due_dt < sls_order_dt
+"""
+
+
+def sales_by_category_country_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Order lines, amount and distinct customers per product category and customer country.
+
+    Reads the current-version star, so each sale counts once; lines whose
+    product or customer is unknown fall in the NULL category or country.
+    """
+    star = gold.publish_star(spark, source_dir, as_of, current_only=True)
+    fact = star["fact_sales"].alias("f")
+    products = star["dim_products"].select("product_key", "category").alias("p")
+    customers = star["dim_customers"].select("customer_key", "country").alias("c")
+    joined = fact.join(products, F.col("f.product_key") == F.col("p.product_key"), "left").join(
+        customers, F.col("f.customer_key") == F.col("c.customer_key"), "left"
+    )
+    return joined.groupBy(F.col("p.category").alias("category"), F.col("c.country").alias("country")).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum(F.col("f.sales_amount").cast("long")).alias("sales_amount"),
+        F.count_distinct(F.col("f.customer_key")).alias("customers"),
+    )
+
+
+SALES_BY_CATEGORY_COUNTRY_SQL = f"""
+WITH f AS ({gold.FACT_SALES_CURRENT_SQL}), p AS ({gold.DIM_PRODUCTS_CURRENT_SQL}), c AS ({gold.DIM_CUSTOMERS_SQL})
+SELECT p.category, c.country, count(*) AS order_lines, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount,
+       count(DISTINCT f.customer_key) AS customers
+FROM f LEFT JOIN p ON f.product_key = p.product_key LEFT JOIN c ON f.customer_key = c.customer_key
+GROUP BY p.category, c.country
+"""

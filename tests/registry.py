@@ -72,4 +72,6 @@ JOBS_WITH_SQL = {
     "extract_stream_ingest": (extracts.extract_stream_ingest_job, extracts.EXTRACT_STREAM_INGEST_SQL),
     "product_version_overlaps": (checks.product_version_overlaps_job, checks.PRODUCT_VERSION_OVERLAPS_SQL),
     "sales_by_month": (checks.sales_by_month_job, checks.SALES_BY_MONTH_SQL),
+    "sales_date_sequence_check": (checks.sales_date_sequence_check_job, checks.SALES_DATE_SEQUENCE_CHECK_SQL),
+    "sales_by_category_country": (checks.sales_by_category_country_job, checks.SALES_BY_CATEGORY_COUNTRY_SQL),
 }
