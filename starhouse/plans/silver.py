@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse import functions as fn
 from starhouse.config import resolve_as_of
+from starhouse.operators.numbering import rank_within
 from starhouse.operators.versions import derive_end_dates, keep_latest
 from starhouse.schemas import AUDIT_COLUMN, BRONZE, SILVER
 from starhouse.sources.tables import TableStore, conform_schema, read_source
@@ -306,3 +307,64 @@ CURRENT_PRODUCT_VERSIONS_SQL = f"""
 SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, derived_end_dt AS prd_end_dt
 FROM ({PRODUCT_VERSIONS_WITH_ENDS_SQL}) e WHERE derived_end_dt IS NULL
 """
+
+
+def customer_history(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every cleaned CRM customer version with its validity range (history kept instead of only the latest).
+
+    Versions of one non-NULL ``cst_id`` are ordered oldest first (undated
+    versions first, then the text tie-breakers); a version is valid from its
+    create date until one day before the next version's create date. The
+    last version is current and open-ended. Repeated rows stay separate
+    versions.
+    """
+    oldest_first = [F.col("cst_create_date").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in CUSTOMER_TIE_COLUMNS
+    ]
+    rank = "_sh_version"
+    ranked = rank_within(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], oldest_first, rank)
+    following = ranked.select(
+        F.col("cst_id").alias("_sh_id"), (F.col(rank) - 1).alias("_sh_prev"), F.col("cst_create_date").alias("_sh_next")
+    )
+    joined = ranked.join(
+        following, (ranked["cst_id"] == following["_sh_id"]) & (ranked[rank] == following["_sh_prev"]), "left"
+    )
+    return joined.select(
+        "cst_id",
+        "cst_key",
+        fn.trim_spaces("cst_firstname").alias("cst_firstname"),
+        fn.trim_spaces("cst_lastname").alias("cst_lastname"),
+        marital_status_label("cst_marital_status").alias("cst_marital_status"),
+        customer_gender_label("cst_gndr").alias("cst_gndr"),
+        F.col(rank).alias("version"),
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(F.col("_sh_next"), 1).alias("valid_to"),
+        F.col("_sh_id").isNull().alias("is_current"),
+        _stamp(as_of),
+    )
+
+
+def customer_history_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """Write silver ``customer_history`` (every customer version with validity dates) and return it."""
+    as_of = resolve_as_of(spark, as_of)
+    raw = read_source(spark, source_dir, "crm_cust_info", BRONZE["crm_cust_info"])
+    return (store or TableStore(spark)).replace(customer_history(raw, as_of), "silver", "customer_history")
+
+
+CUSTOMER_HISTORY_SQL = f"""
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(rtrim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'N/A' END
+         AS cst_marital_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'N/A' END AS cst_gndr,
+       CAST(version AS INTEGER) AS version, cst_create_date AS valid_from,
+       CAST(next_created - INTERVAL 1 DAY AS DATE) AS valid_to, version = versions AS is_current,
+       {AS_OF_SQL} AS dwh_create_date
+FROM (
+  SELECT *,
+    row_number() OVER w AS version, count(*) OVER (PARTITION BY cst_id) AS versions,
+    lead(cst_create_date) OVER w AS next_created
+  FROM crm_cust_info WHERE cst_id IS NOT NULL
+  WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_key ASC NULLS FIRST,
+               cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
+               cst_gndr ASC NULLS FIRST)) t
+"""

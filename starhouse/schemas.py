@@ -1,4 +1,4 @@
-"""Table names, column layouts and the source-file contract of every layer."""
+"""Table names, column layouts and the source-file layout of every layer."""
 
 from __future__ import annotations
 
