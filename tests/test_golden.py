@@ -200,3 +200,32 @@ def test_not_in_semantics(spark):
     without_null = spark.createDataFrame([(1,), (3,)], "p long")
     assert null_aware_unmatched(child, "k", with_null, "p").count() == 0
     assert [r.k for r in null_aware_unmatched(child, "k", without_null, "p").collect()] == [2]
+
+
+def test_dimension_grain_and_orphan_facts(silver):
+    from starhouse.plans.checks import orphan_facts
+
+    customers = gd.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = gd.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    assert [r.product_number for r in ck.check_dimension_grain(products, "product_number").collect()] == ["PX-100"]
+    fact = gd.fact_sales(silver["crm_sales_details"], products, customers)
+    orphans = sorted((r.missing, r.order_number) for r in orphan_facts(fact, products, customers).collect())
+    assert orphans == [("customer", "SO8"), ("product", "SO7")]
+
+
+def test_erp_ids_without_crm_customer(silver):
+    from starhouse import functions as fn
+    from starhouse.operators.joins import unmatched_rows
+
+    cust = silver["crm_cust_info"]
+    found = set()
+    for table in ("erp_cust_az12", "erp_loc_a101"):
+        erp = silver[table]
+        orphans = unmatched_rows(erp, fn.fold_key(erp["cid"]), cust, fn.fold_key(cust["cst_key"]))
+        found |= {r.cid for r in orphans.collect()}
+    assert found == {"CU777", "CU888"}
+
+
+def test_no_inverted_dates_after_deriving_ends(bronze):
+    derived = sv.silver_products(bronze["crm_prd_info"], AS_OF, derive_end=True)
+    assert ck.check_date_order(derived, "prd_start_dt", "prd_end_dt").count() == 0
