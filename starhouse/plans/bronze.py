@@ -91,7 +91,7 @@ def load_bronze(
             all_rejects = all_rejects.unionByName(r)
         quarantined = store.replace(all_rejects, QUARANTINE_LAYER, QUARANTINE_TABLE)
     report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
-    store.append(report.withColumn("recorded_at", F.current_timestamp()), "audit", "bronze_load_report")
+    store.append_log(report.withColumn("recorded_at", F.current_timestamp()), "audit", "bronze_load_report")
     if failed and raise_on_failure:
         raise BronzeLoadError(f"bronze load stopped: {failed} rejected more than {max_errors} lines")
     return BronzeLoad(report, tables, quarantined, failed)

@@ -139,6 +139,13 @@ class TableStore:
         df.select(*existing.columns).write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
 
+    def append_log(self, df: DataFrame, layer: str, table: str) -> None:
+        """Append rows to an append-only log table (no versions), creating it on first use."""
+        df.write.mode("append").parquet(self.table_path(layer, table))
+
+    def read_log(self, layer: str, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_path(layer, table))
+
     def create_empty(self, schema: StructType, layer: str, table: str) -> DataFrame:
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 

@@ -66,32 +66,27 @@ def clean(records: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def upsert_batch(store: TableStore, layer: str, table: str, as_of: dt.datetime):
-    """foreachBatch function: merge changed customers into the table, keyed by ``cst_id``."""
+    """foreachBatch function: merge changed customers into the (existing) table, keyed by ``cst_id``."""
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id:012d}"
         if store.has_version(layer, table, version):
             return  # this batch was already committed before a restart
         updates = clean(changed, as_of)
-        current_path = store.current_version(layer, table)
-        if current_path is None:
-            merged = updates
-        else:
-            current = store.spark.read.parquet(current_path)
-            merged = current.join(updates.select("cst_id"), "cst_id", "left_anti").unionByName(updates)
+        current = store.read(layer, table)
+        merged = current.join(updates.select("cst_id"), "cst_id", "left_anti").unionByName(updates)
         store.replace(merged, layer, table, version=version)
 
     return merge
 
 
-def customer_latest_stream_job(spark: SparkSession, source_dir: str, as_of=None, max_files_per_trigger=None) -> DataFrame:
-    """Maintain silver customers from a stream of customer records; return the table once caught up."""
-    as_of = resolve_as_of(spark, as_of)
-    store = TableStore(spark, fresh_path(warehouse_root(spark) + "/streams", "latest-customers"))
-    checkpoint = fresh_path(scratch_root(spark) + "/streams", "latest-customers")
-    records = table_stream(spark, source_dir, "crm_cust_info", BRONZE["crm_cust_info"],
-                           max_files_per_trigger=max_files_per_trigger)
-    query = (
+def start_latest_customers(records: DataFrame, store: TableStore, checkpoint: str, as_of: dt.datetime):
+    """Start maintaining the existing silver customer table of ``store`` from a stream of raw records.
+
+    Restarting with the same ``checkpoint`` resumes with the saved state and
+    progress; batches already committed to the table are skipped.
+    """
+    return (
         best_records(records)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -99,6 +94,17 @@ def customer_latest_stream_job(spark: SparkSession, source_dir: str, as_of=None,
         .trigger(availableNow=True)
         .start()
     )
+
+
+def customer_latest_stream_job(spark: SparkSession, source_dir: str, as_of=None, max_files_per_trigger=None) -> DataFrame:
+    """Maintain a new silver customer table from a stream of customer records; return it once caught up."""
+    as_of = resolve_as_of(spark, as_of)
+    store = TableStore(spark, fresh_path(warehouse_root(spark) + "/streams", "latest-customers"))
+    checkpoint = fresh_path(scratch_root(spark) + "/streams", "latest-customers")
+    store.create_empty(SILVER["crm_cust_info"], "silver", "crm_cust_info")
+    records = table_stream(spark, source_dir, "crm_cust_info", BRONZE["crm_cust_info"],
+                           max_files_per_trigger=max_files_per_trigger)
+    query = start_latest_customers(records, store, checkpoint, as_of)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -23,7 +23,7 @@ def test_failed_bronze_load_keeps_previous_tables(spark, store):
     with pytest.raises(bz.BronzeLoadError):
         bz.load_bronze(spark, lines, store, max_errors=0)
     assert {t: store.read("bronze", t).count() for t in before} == before
-    recorded = store.read("audit", "bronze_load_report").where(F.col("status") == "failed").count()
+    recorded = store.read_log("audit", "bronze_load_report").where(F.col("status") == "failed").count()
     assert recorded == 1
 
 
