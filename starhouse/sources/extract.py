@@ -7,9 +7,9 @@ layout allows; otherwise it is rejected with a reason and kept for
 quarantine. Quotes are ordinary characters, so a quoted comma splits a field
 (and the line is rejected for its field count).
 
-Everything happens in one projection per table over the line table, so
-parsing is a narrow, fully parallel map with no shuffle; reading the lines
-with ``spark.read.text`` from the delivery folder feeds the same functions.
+Parsing is a staged projection per table over the line table: a narrow,
+fully parallel map with no shuffle. Lines come from a table of delivered
+lines or from the delivery folder itself (``read_delivery_files``).
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from starhouse.config import materialize
 from starhouse.schemas import BRONZE, SOURCE_FILES, SOURCE_HEADERS, TEXT_WIDTH
 
-BOM = "﻿"
+# Byte-order mark some source systems put before the header line.
+BOM = "\ufeff"
+# Reject reasons, in the order they are tested.
 REASONS = ("field_count", "type", "width")
 
 _INTEGER = r"^ *[+-]?[0-9]+ *$"

@@ -14,7 +14,7 @@ def lines(spark, file, texts):
 def test_customer_lines(spark):
     # Made-up delivery lines, some deliberately damaged.
     texts = [
-        "﻿cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+        "\ufeffcst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
         "1,CR01, Ann ,Lee,M,F,2024-02-29",
         "",
         " 2 ,CR02,Bo,Ek,S,,\r",
@@ -50,7 +50,7 @@ def test_product_timestamps_accept_dates(spark):
 
 
 def test_header_report(spark):
-    df = lines(spark, "e/source_erp/LOC_A101.csv", ["﻿CID,CNTRY\r", "a,b", ""]).unionByName(
+    df = lines(spark, "e/source_erp/LOC_A101.csv", ["\ufeffCID,CNTRY\r", "a,b", ""]).unionByName(
         lines(spark, "e/source_erp/CUST_AZ12.csv", ["cid,gen", "x,y,z"])
     )
     got = {r.extract_file: tuple(r)[1:] for r in ex.header_report(df).collect()}
@@ -97,7 +97,7 @@ def test_csv_ingest_file_with_reject_limit(spark, tmp_path):
 
     # Made-up location file; one line has a quoted comma and is rejected.
     path = tmp_path / "LOC_A101.csv"
-    path.write_text("﻿CID,CNTRY\nCR-1,DE\n\nCR-2,\"Bonn, DE\"\nCR-3, usa \n")
+    path.write_text("\ufeffCID,CNTRY\nCR-1,DE\n\nCR-2,\"Bonn, DE\"\nCR-3, usa \n")
     with pytest.raises(ex.RejectLimitExceeded):
         ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"])
     rows = ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"], max_errors=1).collect()
