@@ -215,16 +215,20 @@ def warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of=None, stor
     return warehouse_refresh(spark, bz.extract_lines(spark, source_dir), store or TableStore(spark), as_of)
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row with ``matches``: true when ``a`` and ``b`` hold the same rows as multisets.
+def compare_tables(name: str, got: DataFrame, want: DataFrame) -> DataFrame:
+    """One row: ``name``, the rows of ``got``, and whether ``got`` and ``want`` hold the same rows as multisets.
 
     Rows are tagged +1 and -1 and summed per distinct row; any nonzero sum is a
-    difference. One shuffle, no collection of rows.
+    difference. One shuffle and one aggregation; no rows are collected.
     """
-    tagged = a.withColumn("_sh_side", F.lit(1)).unionByName(b.withColumn("_sh_side", F.lit(-1)))
-    diff = tagged.groupBy(*a.columns).agg(F.sum("_sh_side").alias("_sh_balance"))
-    return diff.agg(F.count_if(F.col("_sh_balance") != 0).alias("differences")).select(
-        (F.col("differences") == 0).alias("matches")
+    tagged = got.withColumn("_sh_side", F.lit(1)).unionByName(want.withColumn("_sh_side", F.lit(-1)))
+    per_row = tagged.groupBy(*got.columns).agg(
+        F.sum("_sh_side").alias("_sh_balance"), F.count_if(F.col("_sh_side") == 1).alias("_sh_got")
+    )
+    return per_row.agg(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum("_sh_got"), F.lit(0)).cast("long").alias("row_count"),
+        (F.count_if(F.col("_sh_balance") != 0) == 0).alias("matches_clean_run"),
     )
 
 
@@ -240,15 +244,7 @@ def refresh_restart_job(spark: SparkSession, source_dir: str, as_of=None, interr
         pass
     load_silver(spark, bronze, resumed, as_of)
     load_silver(spark, bronze, clean, as_of)
-    parts = []
-    for t in BRONZE_TABLES:
-        got, want = resumed.read("silver", t), clean.read("silver", t)
-        counts = got.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        parts.append(
-            counts.join(same_rows(got, want).withColumn("table_name", F.lit(t)), "table_name").select(
-                "table_name", "row_count", F.col("matches").alias("matches_clean_run")
-            )
-        )
+    parts = [compare_tables(t, resumed.read("silver", t), clean.read("silver", t)) for t in BRONZE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,3 +23,5 @@ def test_job_matches_reference_sql(spark, connections, scale, name):
     job, sql = JOBS_WITH_SQL[name]
     result = job(spark, table_dir(scale))
     assert_same_rows(result, connections[scale], sql)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
