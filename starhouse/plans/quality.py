@@ -73,10 +73,18 @@ def count_key_rule(layer: str, table: str, df: DataFrame, key: str, rule: str =
     )
 
 
-def layer_report(layer: str, tables: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
-    """Quality rows of the bronze or silver layer."""
+def layer_report(
+    layer: str, tables: dict[str, DataFrame], as_of: dt.datetime, extra_rules: dict | None = None
+) -> DataFrame:
+    """Quality rows of the bronze or silver layer.
+
+    ``extra_rules`` adds rules: {table: {rule name: as_of -> offending-row Column}}.
+    """
+    rules_by_table = row_rules(layer)
+    for table, rules in (extra_rules or {}).items():
+        rules_by_table[table] = {**rules_by_table.get(table, {}), **rules}
     parts = [count_key_rule(layer, "crm_cust_info", tables["crm_cust_info"], "cst_id")]
-    for table, rules in row_rules(layer).items():
+    for table, rules in rules_by_table.items():
         parts.append(count_row_rules(layer, table, tables[table], rules, as_of))
     return _union(parts)
 
@@ -106,12 +114,19 @@ def quality_report(
     silver: dict[str, DataFrame],
     gold: dict[str, DataFrame],
     as_of: dt.datetime,
+    extra_rules: dict[str, dict] | None = None,
 ) -> DataFrame:
-    """Violations of every rule per (layer, table_name, rule); zero violations are listed too."""
+    """Violations of every rule per (layer, table_name, rule); zero violations are listed too.
+
+    ``extra_rules`` maps a layer ('bronze' or 'silver') to additional row rules
+    in the form taken by ``layer_report``; each is counted in the same pass as
+    the built-in rules of its table.
+    """
+    extra_rules = extra_rules or {}
     return _union(
         [
-            layer_report("bronze", bronze, as_of),
-            layer_report("silver", silver, as_of),
+            layer_report("bronze", bronze, as_of, extra_rules.get("bronze")),
+            layer_report("silver", silver, as_of, extra_rules.get("silver")),
             gold_report(gold["dim_products"], gold["dim_customers"], gold["fact_sales"]),
         ]
     )

@@ -229,3 +229,18 @@ def test_erp_ids_without_crm_customer(silver):
 def test_no_inverted_dates_after_deriving_ends(bronze):
     derived = sv.silver_products(bronze["crm_prd_info"], AS_OF, derive_end=True)
     assert ck.check_date_order(derived, "prd_start_dt", "prd_end_dt").count() == 0
+
+
+def test_quality_report_with_added_rule(bronze, silver):
+    from starhouse.plans.quality import quality_report
+
+    customers = gd.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = gd.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    fact = gd.fact_sales(silver["crm_sales_details"], products, customers)
+    gold = {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+    extra = {"silver": {"erp_loc_a101": {"country_unknown": lambda as_of: F.col("cntry") == "N/A"}}}
+    report = {(r.layer, r.table_name, r.rule): r.violations for r in quality_report(bronze, silver, gold, AS_OF, extra).collect()}
+    assert report[("silver", "erp_loc_a101", "country_unknown")] == 2
+    assert report[("bronze", "crm_cust_info", "key_duplicate_or_null")] == 5
+    assert report[("gold", "dim_products", "product_grain")] == 1
+    assert report[("gold", "fact_sales", "fact_missing_product")] == 1
