@@ -176,32 +176,32 @@ def _silver_job(table: str, spark: SparkSession, source_dir: str, as_of=None, st
 
 
 def silver_customers_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``crm_cust_info`` (replacing its contents) and return it."""
+    """Latest cleaned version per customer id (names trimmed, codes decoded); replaces silver ``crm_cust_info``."""
     return _silver_job("crm_cust_info", spark, source_dir, as_of, store)
 
 
 def silver_products_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``crm_prd_info`` (replacing its contents) and return it."""
+    """Product versions with split key, default cost and decoded line; replaces silver ``crm_prd_info``."""
     return _silver_job("crm_prd_info", spark, source_dir, as_of, store)
 
 
 def silver_sales_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``crm_sales_details`` (replacing its contents) and return it."""
+    """Order lines with real dates and repaired amount and price; replaces silver ``crm_sales_details``."""
     return _silver_job("crm_sales_details", spark, source_dir, as_of, store)
 
 
 def silver_demographics_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``erp_cust_az12`` (replacing its contents) and return it."""
+    """ERP birth dates and genders with prefix stripped and future dates voided; replaces silver ``erp_cust_az12``."""
     return _silver_job("erp_cust_az12", spark, source_dir, as_of, store)
 
 
 def silver_locations_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``erp_loc_a101`` (replacing its contents) and return it."""
+    """ERP countries standardised, ids without hyphens; replaces silver ``erp_loc_a101``."""
     return _silver_job("erp_loc_a101", spark, source_dir, as_of, store)
 
 
 def silver_categories_job(spark: SparkSession, source_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
-    """Write silver ``erp_px_cat_g1v2`` (replacing its contents) and return it."""
+    """Category lookup copied unchanged with the load stamp; replaces silver ``erp_px_cat_g1v2``."""
     return _silver_job("erp_px_cat_g1v2", spark, source_dir, as_of, store)
 
 
