@@ -14,7 +14,7 @@ from starhouse.functions.text import (
     text_length,
 )
 from starhouse.functions.decode import decode, decode_with_fallback, prefer_source
-from starhouse.functions.dates import int_to_date, int_date_in_range, not_after, date_as_int, minus_one_day
+from starhouse.functions.dates import int_to_date, int_date_in_range, not_after, date_as_int, minus_one_day, as_of_timestamp
 from starhouse.functions.measures import repaired_sales, repaired_price, amount_inconsistent, truncated_quotient
 
 __all__ = [
@@ -32,6 +32,7 @@ __all__ = [
     "not_after",
     "date_as_int",
     "minus_one_day",
+    "as_of_timestamp",
     "repaired_sales",
     "repaired_price",
     "amount_inconsistent",

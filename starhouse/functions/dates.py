@@ -44,3 +44,12 @@ def date_as_int(c: ColumnOrName) -> Column:
 def minus_one_day(c: ColumnOrName) -> Column:
     """Exactly one day earlier, keeping the time of day."""
     return as_col(c) - F.expr("INTERVAL 1 DAY")
+
+
+def as_of_timestamp(as_of: dt.datetime) -> Column:
+    """The run's as-of instant as a timestamp without time zone.
+
+    Built from its text form, so neither the session time zone nor the time
+    zone of the Python process can shift it.
+    """
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -98,7 +98,7 @@ def repair_measures(df: DataFrame, sales: str, qty: str, price: str) -> DataFram
 
 def audit_stamp(df: DataFrame, as_of: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
     """Stamp every row with the run's as-of instant (timestamp without time zone)."""
-    return df.withColumn(col, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(col, fn.as_of_timestamp(as_of))
 
 
 def filter_in_list(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:

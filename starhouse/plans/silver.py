@@ -45,7 +45,7 @@ def product_version_order():
 
 
 def _stamp(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz").alias(AUDIT_COLUMN)
+    return fn.as_of_timestamp(as_of).alias(AUDIT_COLUMN)
 
 
 def marital_status_label(c) -> "F.Column":

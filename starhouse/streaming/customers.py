@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path, resolve_as_of, scratch_root, warehouse_root
+from starhouse.functions.dates import as_of_timestamp
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE, SILVER
 from starhouse.sources.tables import TableStore, conform_schema
@@ -58,7 +59,7 @@ def clean(records: DataFrame, as_of: dt.datetime) -> DataFrame:
             sv.marital_status_label("cst_marital_status").alias("cst_marital_status"),
             sv.customer_gender_label("cst_gndr").alias("cst_gndr"),
             "cst_create_date",
-            F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date"),
+            as_of_timestamp(as_of).alias("dwh_create_date"),
         ),
         SILVER["crm_cust_info"],
         enforce_width=False,

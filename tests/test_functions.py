@@ -60,3 +60,14 @@ def test_not_after_uses_as_of_date(spark):
     df = spark.createDataFrame([(dt.date(2026, 7, 1),), (dt.date(2026, 7, 2),)], "d date")
     got = [r[0] for r in df.select(fn.not_after("d", dt.datetime(2026, 7, 1, 12, 0))).collect()]
     assert got == [dt.date(2026, 7, 1), None]
+
+
+def test_as_of_stamp_ignores_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = spark.range(1).select(fn.as_of_timestamp(dt.datetime(2026, 7, 1)).cast("string")).first()[0]
+            assert got == "2026-07-01 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
