@@ -856,3 +856,39 @@ SELECT p.category, c.country, count(*) AS order_lines, CAST(sum(f.sales_amount)
 FROM f LEFT JOIN p ON f.product_key = p.product_key LEFT JOIN c ON f.customer_key = c.customer_key
 GROUP BY p.category, c.country
 """
+
+
+def top_customers_by_sales_job(spark: SparkSession, source_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest sales amount (ties by customer key), with lines and orders.
+
+    Aggregates the current-version fact per customer key (map-side partial
+    aggregation), then keeps the top ``k`` with a per-partition top-k merged
+    once; customer attributes come from the published dimension.
+    """
+    star = gold.publish_star(spark, source_dir, as_of, current_only=True)
+    per_customer = (
+        star["fact_sales"]
+        .where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
+            F.count(F.lit(1)).alias("order_lines"),
+            F.count_distinct("order_number").alias("orders"),
+        )
+    )
+    top = per_customer.orderBy(F.col("sales_amount").desc_nulls_last(), F.col("customer_key").asc()).limit(k)
+    customers = star["dim_customers"].select("customer_key", "customer_id", "customer_number", "country")
+    return top.join(customers, "customer_key", "left").select(
+        "customer_key", "customer_id", "customer_number", "country", "sales_amount", "order_lines", "orders"
+    )
+
+
+TOP_CUSTOMERS_BY_SALES_SQL = f"""
+WITH f AS ({gold.FACT_SALES_CURRENT_SQL}), c AS ({gold.DIM_CUSTOMERS_SQL}),
+t AS (SELECT customer_key, CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS order_lines,
+             count(DISTINCT order_number) AS orders
+      FROM f WHERE customer_key IS NOT NULL GROUP BY customer_key
+      ORDER BY sales_amount DESC NULLS LAST, customer_key ASC LIMIT 10)
+SELECT t.customer_key, c.customer_id, c.customer_number, c.country, t.sales_amount, t.order_lines, t.orders
+FROM t LEFT JOIN c ON c.customer_key = t.customer_key
+"""

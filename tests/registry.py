@@ -75,4 +75,5 @@ JOBS_WITH_SQL = {
     "sales_date_sequence_check": (checks.sales_date_sequence_check_job, checks.SALES_DATE_SEQUENCE_CHECK_SQL),
     "sales_by_category_country": (checks.sales_by_category_country_job, checks.SALES_BY_CATEGORY_COUNTRY_SQL),
     "customer_history": (silver.customer_history_job, silver.CUSTOMER_HISTORY_SQL),
+    "top_customers_by_sales": (checks.top_customers_by_sales_job, checks.TOP_CUSTOMERS_BY_SALES_SQL),
 }
