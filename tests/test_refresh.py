@@ -63,3 +63,22 @@ def test_warehouse_refresh_creates_layers_and_views(spark, store):
     assert layers == {"bronze", "silver", "gold", "quarantine", "report"}
     assert {r.namespace for r in spark.sql("SHOW DATABASES").collect()} >= {"bronze", "silver", "gold"}
     assert spark.table("gold.fact_sales").count() > 0
+
+
+def test_bronze_from_files_equals_bronze_from_lines(spark, tmp_path):
+    """Source lines written out as delivery files load to the same bronze tables."""
+    table = spark.read.parquet(f"{table_dir('sf0.001')}/raw_extract_lines.parquet")
+    by_file = {}
+    for r in table.collect():
+        by_file.setdefault(r.extract_file, {})[r.line_no] = r.line
+    folder = tmp_path / "deliveries"
+    for name, lines in by_file.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(("\n".join(lines[i] for i in sorted(lines)) + "\n").encode("utf-8"))
+    from_files = bz.load_bronze_files(spark, str(folder), TableStore(spark, str(tmp_path / "a")), max_errors=None)
+    from_lines = bz.load_bronze(spark, table, TableStore(spark, str(tmp_path / "b")), max_errors=None)
+    for name, df in from_lines.tables.items():
+        other = from_files.tables[name]
+        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
+    assert from_files.rejected.count() == from_lines.rejected.count()
