@@ -111,6 +111,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_colum
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents without those that are near copies of one with a smaller id. Rows without an id stay."""
+    copies = near_duplicates(docs, percent, width, id_column, text_column).where("NOT kept").select(id_column)
+    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+
+
 def _links(docs: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (a, b) between representatives that join exactly the groups that all links would."""
     members = classes.select("rep", "n", "sum_a", "bands", F.posexplode("bands").alias("band", "bucket"))

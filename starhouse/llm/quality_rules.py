@@ -99,24 +99,15 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Measure every text and judge it by two tables of thresholds.
-
-    Returns one row per input row: the id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed (a base rule is broken), kept (no rule is broken) and
-    broken_rules. Words are runs without white space. Repeated words are those inside
-    windows of eight words that occur more than once in the text.
-
-    Null and empty texts have zero words and fail. Repeated rows are judged alike, rows
-    with a null id like others; further columns are ignored.
-    """
+def _judged(docs: DataFrame, rules: Sequence[Rule], base_rules: Sequence[Rule], text_column: str) -> DataFrame:
+    """Each row as the struct `doc`, with its measures and the rules it breaks."""
     text = F.col("text")
-    out = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    out = out.select("id", *[c.alias(k) for k, c in text_measures(text).items()])
+    out = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"))
+    out = out.select("doc", *[c.alias(k) for k, c in text_measures(text).items()])
     words, lines = F.col("_words"), F.col("_lines")
     stop_words = F.array(*[F.lit(w) for w in STOP_WORDS])
     out = out.select(
-        "id",
+        "doc",
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -140,15 +131,33 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
             "dup_line_share": F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1)),
         }
     )
-    out = out.withColumns({"_base": _broken(base_rules), "_more": _broken(rules)})
-    return out.select(
-        F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return out.withColumns({"_base": _broken(base_rules), "_more": _broken(rules)})
+
+
+def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Measure every text and judge it by two tables of thresholds.
+
+    Returns one row per input row: the id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed (a base rule is broken), kept (no rule is broken) and
+    broken_rules. Words are runs without white space. Repeated words are those inside
+    windows of eight words that occur more than once in the text.
+
+    Null and empty texts have zero words and fail. Repeated rows are judged alike, rows
+    with a null id like others; further columns are ignored.
+    """
+    return _judged(docs, rules, base_rules, text_column).select(
+        F.col("doc").getField(id_column).alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.size("_base") > 0).alias("base_failed"),
         ((F.size("_base") == 0) & (F.size("_more") == 0)).alias("kept"),
         F.concat("_base", "_more").alias("broken_rules"),
     )
 
 
+def drop_poor(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, text_column: str = "text") -> DataFrame:
+    """The rows whose text breaks no rule, with all their columns."""
+    return _judged(docs, rules, base_rules, text_column).where("size(_base) = 0 AND size(_more) = 0").select("doc.*")
+
+
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text measures and verdicts of the quality rules for every document."""
     return quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet"))
