@@ -155,7 +155,10 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
 
 def drop_poor(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, text_column: str = "text") -> DataFrame:
     """The rows whose text breaks no rule, with all their columns."""
-    return _judged(docs, rules, base_rules, text_column).where("size(_base) = 0 AND size(_more) = 0").select("doc.*")
+    good = (F.size("_base") == 0) & (F.size("_more") == 0)
+    # A plain filter would be moved below the projections, with a copy of every measure for each use.
+    kept = _judged(docs, rules, base_rules, text_column).select(F.explode_outer(F.when(good, F.array("doc"))).alias("doc"))
+    return kept.where("doc IS NOT NULL").select("doc.*")
 
 
 def quality_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
