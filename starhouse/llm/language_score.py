@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.words import Words, grams
 
 #: Characters of text in a block, and so the distinct n-grams that a task holds.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 BACKOFF = 0.4
 _ALL = np.uint64(0)
 

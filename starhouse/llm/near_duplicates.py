@@ -119,7 +119,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_
 
 def _links(docs: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (a, b) between representatives that join exactly the groups that all links would."""
-    members = classes.select("rep", "n", "sum_a", "bands", F.posexplode("bands").alias("band", "bucket"))
+    members = classes.select("rep", "n", "sum_a", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     members = materialize(members.join(crowded, "bucket"))
     candidates = members.select("rep", F.col("sum_a").alias("own_sum")).distinct()
@@ -151,7 +151,7 @@ def _links(docs: DataFrame, classes: DataFrame, percent: int, width: int) -> Dat
         .join(group.select(F.col("id").alias("centre"), F.col("component").alias("main")), "centre", "left")
         .join(spokes.select(F.col("a").alias("rep"), F.col("b").alias("centre"), "overlap"), ["rep", "centre"], "left")
         .select(
-            "bucket", "band", "bands", "rep", "n", "common",
+            "bucket", "rep", "n", "common",
             F.coalesce("own", "rep").alias("own"), F.coalesce("main", "centre").alias("main"),
             F.coalesce("overlap", "n").alias("overlap"),
         )
