@@ -16,20 +16,20 @@ def repaired_sales(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName)
     """quantity x |price| when the amount is NULL, not positive or differs from it; else the amount.
 
     Comparisons follow three-valued logic: when quantity x |price| is NULL and
-    the amount is positive, the amount stays.
+    the amount is positive, the amount stays. A product beyond the integer range gives NULL.
     """
     s, q, p = as_col(sales), as_col(qty), as_col(price)
-    expected = q * F.abs(p)
-    return F.when(s.isNull() | (s <= 0) | (s != expected), expected).otherwise(s)
+    expected = q.cast("long") * F.abs(p.cast("long"))
+    return F.when(s.isNull() | (s <= 0) | (s != expected), expected.try_cast("int")).otherwise(s)
 
 
 def truncated_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Integer quotient truncated toward zero; NULL when the denominator is 0 or NULL."""
-    n = as_col(numerator)
-    d = F.nullif(as_col(denominator), F.lit(0))
+    n = as_col(numerator).cast("long")
+    d = F.nullif(as_col(denominator), F.lit(0)).cast("long")
     # n - n % d is an exact multiple of d (the remainder keeps the sign of n),
     # so the division below is exact.
-    return ((n - n % d) / d).cast("int")
+    return ((n - n % d) / d).try_cast("int")
 
 
 def repaired_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
@@ -41,5 +41,5 @@ def repaired_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName)
 def amount_inconsistent(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
     """True where any measure is NULL or not positive, or amount differs from quantity x price (no abs)."""
     s, q, p = as_col(sales), as_col(qty), as_col(price)
-    bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+    bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("long") * p.cast("long"))
     return F.coalesce(bad, F.lit(False))

@@ -1,51 +1,22 @@
 """Joins of the warehouse: enrichment, surrogate-key lookups and referential checks.
 
 Text keys are compared in folded form (trailing spaces removed, upper-cased).
-Joins are plain equi-joins; Spark picks the strategy. A lookup side is
-broadcast explicitly only after its row count was checked against a limit, and
-adaptive execution converts small shuffled sides to broadcasts and splits
-skewed partitions at run time.
+Joins are plain equi-joins; Spark picks the strategy from the sizes, converts small
+shuffled sides to broadcasts and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import fold_key
 
-# Largest lookup, in rows, that is broadcast to every task without further thought.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows; otherwise leave it to the planner."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def folded_equal(left: Column, right: Column) -> Column:
     return fold_key(left) == fold_key(right)
 
 
-def lookup_enrich(
-    df: DataFrame, lookup: DataFrame, df_key: str, lookup_key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Left-join lookup attributes on folded keys; misses keep NULL attributes, repeats multiply rows."""
-    lk = size_checked_broadcast(lookup, max_broadcast_rows)
-    return df.join(lk, folded_equal(df[df_key], lk[lookup_key]), "left")
-
-
-def integrate_sources(master: DataFrame, master_key: str, sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Left-join each source on its folded key. Repeated source keys multiply master rows."""
-    out = master
-    for src, key in sources:
-        out = out.join(src, folded_equal(out[master_key], src[key]), "left")
-    return out
-
-
 def referenced_rows(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other`` (EXISTS): never multiplied; NULL keys never match."""
     return df.join(other, key == other_key, "left_semi")

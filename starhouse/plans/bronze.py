@@ -57,8 +57,8 @@ def load_bronze(
     with ``observe`` counting loaded and rejected lines in the same pass.
     Versions are committed in a fixed table order; at the first table whose
     rejects exceed ``max_errors`` (None: no limit) the batch stops, so that
-    table and the ones after it keep their previous contents. The report and
-    quarantine are written, and ``BronzeLoadError`` is raised unless
+    table and the ones after it keep their previous contents. The quarantine still
+    gets the rejected lines of all files. It and the report are written, and ``BronzeLoadError`` is raised unless
     ``raise_on_failure`` is False.
     """
     staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
@@ -77,10 +77,12 @@ def load_bronze(
     for table, (version, path, loaded, n_rejected) in zip(tables_in_order, written):
         table_lines = staged.where(F.col("target_table") == F.lit(table))
         rejects.append(ex.rejected_lines(ex.parse_lines(table_lines, BRONZE[table])))
+        if failed:
+            continue
         if max_errors is not None and n_rejected > max_errors:
             report_rows.append(("bronze", table, 0, n_rejected, "failed"))
             failed = table
-            break
+            continue
         store.commit("bronze", table, version)
         tables[table] = spark.read.parquet(path)
         report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))

@@ -471,8 +471,9 @@ def products_with_sales_job(spark: SparkSession, source_dir: str, as_of=None) ->
     """Silver product versions whose product number appears in at least one sales line."""
     as_of = resolve_as_of(spark, as_of)
     products = sv.build_silver("crm_prd_info", _bronze(spark, source_dir, "crm_prd_info"), as_of)
-    sales = _bronze(spark, source_dir, "crm_sales_details").select("sls_prd_key")
-    return referenced_rows(products, fn.fold_key(products["prd_key"]), sales, fn.fold_key(sales["sls_prd_key"]))
+    # Distinct keys first, so that a product with very many sales is one row of the join.
+    sold = _bronze(spark, source_dir, "crm_sales_details").select(fn.fold_key("sls_prd_key").alias("key")).distinct()
+    return referenced_rows(products, fn.fold_key(products["prd_key"]), sold, sold["key"])
 
 
 PRODUCTS_WITH_SALES_SQL = f"""
@@ -780,26 +781,50 @@ WHERE next_start_dt IS NOT NULL AND (prd_end_dt IS NULL OR prd_end_dt >= next_st
 
 
 def sales_by_month_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Per order month of the current-version fact: lines, amount, quantity and distinct customers.
+    """Per order month: cleaned order lines, amount, quantity and distinct customers.
 
-    Uses the fact keyed to current product versions, so a sale counts once.
-    Lines without a valid order date form the NULL month.
+    Reads the order lines alone, so each counts once. Lines without a valid order date
+    form the NULL month.
     """
-    fact = gold.fact_sales_current_job(spark, source_dir, as_of)
-    month = F.trunc("order_date", "month").alias("order_month")
-    return fact.groupBy(month).agg(
+    sales = _silver_sales(spark, source_dir, as_of)
+    return sales.groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
-        F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
-        F.sum(F.col("quantity").cast("long")).alias("quantity"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.sum(F.col("sls_sales").cast("long")).alias("sales_amount"),
+        F.sum(F.col("sls_quantity").cast("long")).alias("quantity"),
+        F.count_distinct("sls_cust_id").alias("customers"),
     )
 
 
+def _silver_sales(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return sv.build_silver("crm_sales_details", _bronze(spark, source_dir, "crm_sales_details"), resolve_as_of(spark, as_of))
+
+
+def customer_attributes(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per customer id: number and country, the first in the alphabet where sources repeat."""
+    c, lo = customers.alias("c"), locations.alias("l")
+    joined = c.join(lo, folded_equal(F.col("c.cst_key"), F.col("l.cid")), "left")
+    return joined.groupBy(F.col("c.cst_id").alias("customer_id")).agg(
+        F.min("c.cst_key").alias("customer_number"), F.min("l.cntry").alias("country")
+    )
+
+
+def _customer_attributes(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return customer_attributes(*[sv.build_silver(t, _bronze(spark, source_dir, t), as_of) for t in ("crm_cust_info", "erp_loc_a101")])
+
+
 SALES_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS order_lines,
-       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
-       count(DISTINCT customer_key) AS customers
-FROM ({gold.FACT_SALES_CURRENT_SQL}) f GROUP BY 1
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS order_lines,
+       CAST(sum(sls_sales) AS BIGINT) AS sales_amount, CAST(sum(sls_quantity) AS BIGINT) AS quantity,
+       count(DISTINCT sls_cust_id) AS customers
+FROM ({sv.SILVER_SALES_SQL}) s GROUP BY 1
+"""
+
+CUSTOMER_ATTRIBUTES_SQL = f"""
+SELECT c.cst_id AS customer_id, min(c.cst_key) AS customer_number, min(l.cntry) AS country
+FROM ({sv.SILVER_CUSTOMERS_SQL}) c
+LEFT JOIN ({sv.SILVER_LOCATIONS_SQL}) l ON {_fold_sql('l.cid')} = {_fold_sql('c.cst_key')}
+GROUP BY c.cst_id
 """
 
 
@@ -829,66 +854,75 @@ FROM s WHERE sls_due_dt < sls_order_dt
 """
 
 
-def sales_by_category_country_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def sales_by_category_country(sales: DataFrame, products: DataFrame, categories: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines, amount and distinct customers per product category and customer country.
 
-    Reads the current-version star, so each sale counts once; lines whose
-    product or customer is unknown fall in the NULL category or country.
+    Lines are summed per product and customer before attributes are attached, and each
+    product number has one category (the first in the alphabet where sources repeat), so
+    every sale counts once. Unknown products and customers form the NULL group.
     """
-    star = gold.publish_star(spark, source_dir, as_of, current_only=True)
-    fact = star["fact_sales"].alias("f")
-    products = star["dim_products"].select("product_key", "category").alias("p")
-    customers = star["dim_customers"].select("customer_key", "country").alias("c")
-    joined = fact.join(products, F.col("f.product_key") == F.col("p.product_key"), "left").join(
-        customers, F.col("f.customer_key") == F.col("c.customer_key"), "left"
+    per_pair = sales.groupBy(fn.fold_key("sls_prd_key").alias("product"), F.col("sls_cust_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("long")).alias("amount")
     )
-    return joined.groupBy(F.col("p.category").alias("category"), F.col("c.country").alias("country")).agg(
-        F.count(F.lit(1)).alias("order_lines"),
-        F.sum(F.col("f.sales_amount").cast("long")).alias("sales_amount"),
-        F.count_distinct(F.col("f.customer_key")).alias("customers"),
+    p, k = products.alias("p"), categories.alias("k")
+    category = (
+        p.join(k, folded_equal(F.col("p.cat_id"), F.col("k.id")), "left")
+        .groupBy(fn.fold_key("p.prd_key").alias("product"))
+        .agg(F.min("k.cat").alias("category"))
+    )
+    joined = per_pair.join(category, "product", "left").join(customers, "customer_id", "left")
+    return joined.groupBy("category", "country").agg(
+        F.sum("lines").alias("order_lines"), F.sum("amount").alias("sales_amount"), F.count_distinct("customer_id").alias("customers")
+    )
+
+
+def sales_by_category_country_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Sales per product category and customer country, each sale counted once."""
+    as_of = resolve_as_of(spark, as_of)
+    products, categories = (sv.build_silver(t, _bronze(spark, source_dir, t), as_of) for t in ("crm_prd_info", "erp_px_cat_g1v2"))
+    return sales_by_category_country(
+        _silver_sales(spark, source_dir, as_of), products, categories, _customer_attributes(spark, source_dir, as_of)
     )
 
 
 SALES_BY_CATEGORY_COUNTRY_SQL = f"""
-WITH f AS ({gold.FACT_SALES_CURRENT_SQL}), p AS ({gold.DIM_PRODUCTS_CURRENT_SQL}), c AS ({gold.DIM_CUSTOMERS_SQL})
-SELECT p.category, c.country, count(*) AS order_lines, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount,
-       count(DISTINCT f.customer_key) AS customers
-FROM f LEFT JOIN p ON f.product_key = p.product_key LEFT JOIN c ON f.customer_key = c.customer_key
-GROUP BY p.category, c.country
+WITH s AS ({sv.SILVER_SALES_SQL}), a AS ({CUSTOMER_ATTRIBUTES_SQL}),
+p AS (SELECT {_fold_sql('p.prd_key')} AS product, min(k.cat) AS category
+      FROM ({sv.SILVER_PRODUCTS_SQL}) p
+      LEFT JOIN ({sv.SILVER_CATEGORIES_SQL}) k ON {_fold_sql('k.id')} = {_fold_sql('p.cat_id')} GROUP BY 1)
+SELECT p.category, a.country, count(*) AS order_lines, CAST(sum(s.sls_sales) AS BIGINT) AS sales_amount,
+       count(DISTINCT s.sls_cust_id) AS customers
+FROM s LEFT JOIN p ON p.product = {_fold_sql('s.sls_prd_key')} LEFT JOIN a ON a.customer_id = s.sls_cust_id
+GROUP BY p.category, a.country
 """
 
 
 def top_customers_by_sales_job(spark: SparkSession, source_dir: str, as_of=None, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the largest sales amount (ties by customer key), with lines and orders.
+    """The ``k`` customers with the largest sales amount (ties by id), with lines, orders and attributes.
 
-    Aggregates the current-version fact per customer key (map-side partial
-    aggregation), then keeps the top ``k`` with a per-partition top-k merged
-    once; customer attributes come from the published dimension.
+    Each order line counts once; ids that the CRM lacks appear without attributes.
     """
-    star = gold.publish_star(spark, source_dir, as_of, current_only=True)
     per_customer = (
-        star["fact_sales"]
-        .where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
+        _silver_sales(spark, source_dir, as_of)
+        .where(F.col("sls_cust_id").isNotNull())
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
-            F.sum(F.col("sales_amount").cast("long")).alias("sales_amount"),
+            F.sum(F.col("sls_sales").cast("long")).alias("sales_amount"),
             F.count(F.lit(1)).alias("order_lines"),
-            F.count_distinct("order_number").alias("orders"),
+            F.count_distinct("sls_ord_num").alias("orders"),
         )
     )
-    top = per_customer.orderBy(F.col("sales_amount").desc_nulls_last(), F.col("customer_key").asc()).limit(k)
-    customers = star["dim_customers"].select("customer_key", "customer_id", "customer_number", "country")
-    return top.join(customers, "customer_key", "left").select(
-        "customer_key", "customer_id", "customer_number", "country", "sales_amount", "order_lines", "orders"
+    top = per_customer.orderBy(F.col("sales_amount").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
+    return top.join(_customer_attributes(spark, source_dir, as_of), "customer_id", "left").select(
+        "customer_id", "customer_number", "country", "sales_amount", "order_lines", "orders"
     )
 
 
 TOP_CUSTOMERS_BY_SALES_SQL = f"""
-WITH f AS ({gold.FACT_SALES_CURRENT_SQL}), c AS ({gold.DIM_CUSTOMERS_SQL}),
-t AS (SELECT customer_key, CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS order_lines,
-             count(DISTINCT order_number) AS orders
-      FROM f WHERE customer_key IS NOT NULL GROUP BY customer_key
-      ORDER BY sales_amount DESC NULLS LAST, customer_key ASC LIMIT 10)
-SELECT t.customer_key, c.customer_id, c.customer_number, c.country, t.sales_amount, t.order_lines, t.orders
-FROM t LEFT JOIN c ON c.customer_key = t.customer_key
+WITH t AS (SELECT sls_cust_id, CAST(sum(sls_sales) AS BIGINT) AS sales_amount, count(*) AS order_lines,
+                  count(DISTINCT sls_ord_num) AS orders
+           FROM ({sv.SILVER_SALES_SQL}) s WHERE sls_cust_id IS NOT NULL GROUP BY 1
+           ORDER BY sales_amount DESC NULLS LAST, sls_cust_id LIMIT 10)
+SELECT t.sls_cust_id AS customer_id, a.customer_number, a.country, t.sales_amount, t.order_lines, t.orders
+FROM t LEFT JOIN ({CUSTOMER_ATTRIBUTES_SQL}) a ON a.customer_id = t.sls_cust_id
 """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starhouse import functions as fn
 from starhouse.config import resolve_as_of
-from starhouse.operators.joins import folded_equal, size_checked_broadcast
+from starhouse.operators.joins import folded_equal
 from starhouse.operators.numbering import sequence_number
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE, GOLD
@@ -88,7 +88,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     NULL attributes.
     """
     p = products.alias("p")
-    cat = size_checked_broadcast(categories).alias("k")
+    cat = categories.alias("k")
     joined = p.join(cat, folded_equal(F.col("p.cat_id"), F.col("k.id")), "left")
     rows = joined.select(
         F.col("p.prd_id").alias("product_id"),
@@ -106,11 +106,6 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select(*GOLD["dim_products"].fieldNames())
 
 
-def current_products(silver_products_with_derived_end: DataFrame) -> DataFrame:
-    """Versions that no later version of the same raw key supersedes (derived end is NULL)."""
-    return silver_products_with_derived_end.where(F.col("prd_end_dt").isNull())
-
-
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver order lines with product and customer surrogate keys.
 
@@ -154,9 +149,8 @@ def build_dim_customers(spark: SparkSession, source_dir: str, as_of) -> DataFram
 
 
 def build_dim_products(spark: SparkSession, source_dir: str, as_of, current_only: bool = False) -> DataFrame:
-    products = sv.silver_products(_bronze(spark, source_dir, "crm_prd_info"), as_of, derive_end=current_only)
-    if current_only:
-        products = current_products(products)
+    raw = _bronze(spark, source_dir, "crm_prd_info")
+    products = sv.silver_products(sv.current_product_versions(raw) if current_only else raw, as_of)
     categories = sv.build_silver("erp_px_cat_g1v2", _bronze(spark, source_dir, "erp_px_cat_g1v2"), as_of)
     return dim_products(products, categories)
 

@@ -11,9 +11,10 @@ contents, and a rerun with the same as-of instant produces the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path, resolve_as_of, warehouse_root
@@ -32,6 +33,10 @@ class RefreshInterrupted(RuntimeError):
     """Raised when a refresh is stopped on purpose after a given number of tables."""
 
 
+class SilverLoadError(RuntimeError):
+    """Raised when a silver table could not be written; the tables after it were not loaded either."""
+
+
 def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
@@ -46,23 +51,39 @@ def load_silver(
 ) -> DataFrame:
     """Replace the six silver tables from ``bronze`` and return the load report.
 
-    Each table is conformed to the silver layout, stamped with ``as_of`` and
-    published only after its write succeeded. The six tables are independent,
-    so by default their jobs are submitted concurrently and share the
-    cluster; the first failure is raised once the running writes finish.
-    ``stop_after`` loads that many tables in order and then interrupts the
-    batch (used to exercise restarts).
+    All tables are written first, at the same time if `parallel`, as versions that
+    readers don't see yet. They are then committed in order. At the first table whose
+    write failed the batch stops: it and the ones after it keep their contents, and
+    ``SilverLoadError`` is raised. Every run adds status, rows, seconds and error of each
+    table to the log ``audit.silver_load_report``. ``stop_after`` loads that many tables
+    and then interrupts the batch (used to exercise restarts).
     """
 
-    def load(table: str) -> tuple:
-        _, count = store.replace_counted(sv.build_silver(table, bronze[table], as_of), "silver", table)
-        return ("silver", table, count, "loaded")
-
+    def write(table: str) -> tuple[str | None, int, float, str | None]:
+        began, rows = time.monotonic(), Observation()
+        try:
+            built = sv.build_silver(table, bronze[table], as_of).observe(rows, F.count(F.lit(1)).alias("rows"))
+            version, _ = store.write_version(built, "silver", table)
+            return version, rows.get["rows"], time.monotonic() - began, None
+        except Exception as exc:  # recorded and raised below
+            return None, 0, time.monotonic() - began, str(exc)[:2000]
+
+    tables = BRONZE_TABLES[:stop_after]
+    log, failed = [], None
+    for table, (version, count, seconds, error) in zip(tables, run_jobs(write, tables, parallel)):
+        if failed is None and error is None:
+            store.commit("silver", table, version)
+            log.append(("silver", table, count, "loaded", seconds, None))
+        else:
+            log.append(("silver", table, 0, "failed" if error else "skipped", seconds, error))
+            failed = failed or table
+    entries = spark.createDataFrame(log, f"{LOAD_REPORT_SCHEMA}, seconds double, error string")
+    store.append_log(entries.withColumn("recorded_at", F.current_timestamp()), "audit", "silver_load_report")
+    if failed:
+        raise SilverLoadError(f"silver load stopped at {failed}: {next(row[5] for row in log if row[1] == failed)}")
     if stop_after is not None:
-        for table in BRONZE_TABLES[:stop_after]:
-            load(table)
         raise RefreshInterrupted(f"silver refresh stopped after {stop_after} tables")
-    return _report(spark, run_jobs(load, BRONZE_TABLES, parallel))
+    return _report(spark, [row[:4] for row in log])
 
 
 def run_jobs(fn, items, parallel: bool = True) -> list:

@@ -44,6 +44,13 @@ def product_version_order():
     return [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER_COLUMNS]
 
 
+def current_product_versions(raw: DataFrame) -> DataFrame:
+    """The last version of each raw product key, open-ended: exactly one row per key."""
+    last_first = [F.col(c).desc_nulls_last() for c in PRODUCT_ORDER_COLUMNS]
+    latest = keep_latest(raw, [fn.fold_key("prd_key")], last_first)
+    return latest.withColumn("prd_end_dt", F.lit(None).cast(raw.schema["prd_end_dt"].dataType))
+
+
 def _stamp(as_of: dt.datetime):
     return fn.as_of_timestamp(as_of).alias(AUDIT_COLUMN)
 
@@ -303,9 +310,13 @@ SELECT prd_id, prd_key, prd_start_dt, prd_end_dt, derived_end_dt FROM ({PRODUCT_
 """
 
 # Bronze product rows that no later version supersedes, their end replaced by the derived one.
-CURRENT_PRODUCT_VERSIONS_SQL = f"""
-SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, derived_end_dt AS prd_end_dt
-FROM ({PRODUCT_VERSIONS_WITH_ENDS_SQL}) e WHERE derived_end_dt IS NULL
+CURRENT_PRODUCT_VERSIONS_SQL = """
+SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, CAST(NULL AS TIMESTAMP) AS prd_end_dt
+FROM crm_prd_info
+QUALIFY row_number() OVER (
+  PARTITION BY upper(rtrim(prd_key, ' '))
+  ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST, prd_nm DESC NULLS LAST, prd_cost DESC NULLS LAST,
+           prd_line DESC NULLS LAST, prd_end_dt DESC NULLS LAST) = 1
 """
 
 

@@ -26,9 +26,9 @@ BOM = "\ufeff"
 # Reject reasons, in the order they are tested.
 REASONS = ("field_count", "type", "width")
 
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def file_name(path: Column) -> Column:

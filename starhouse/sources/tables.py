@@ -59,6 +59,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        #: Tables of the session's own warehouse are also views; those of a private store are not.
+        self.named = root is None
 
     # -- locations -----------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
@@ -69,12 +71,16 @@ class TableStore:
 
     def _commits(self, layer: str, table: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._log_path(layer, table))
+            return self._read_parts(self._log_path(layer, table))
         except Exception as exc:  # a table never committed has no log yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
+    def _read_parts(self, path: str) -> DataFrame:
+        """All rows below a folder to which every writer adds a folder of its own."""
+        return self.spark.read.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true").parquet(path)
+
     def current_version(self, layer: str, table: str) -> str | None:
         """Folder of the newest committed version, or None for a table never written."""
         log = self._commits(layer, table)
@@ -130,7 +136,8 @@ class TableStore:
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add rows to the current version without truncating, matching columns by name.
 
-        A table never written is created. A rerun adds the rows again.
+        A table never written is created. A rerun adds the rows again. Appends to one
+        table must not run at the same time.
         """
         path = self.current_version(layer, table)
         if path is None:
@@ -140,20 +147,30 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def append_log(self, df: DataFrame, layer: str, table: str) -> None:
-        """Append rows to an append-only log table (no versions), creating it on first use."""
-        df.write.mode("append").parquet(self.table_path(layer, table))
+        """Append rows to an append-only log table (no versions), creating it on first use.
+
+        Each call writes a folder of its own, so calls may run at the same time.
+        """
+        df.write.parquet(f"{self.table_path(layer, table)}/{_new_version()}")
 
     def read_log(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(layer, table))
+        return self._read_parts(self.table_path(layer, table))
 
     def create_empty(self, schema: StructType, layer: str, table: str) -> DataFrame:
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 
     def commit(self, layer: str, table: str, version: str) -> None:
-        """Make a written version the table's current contents."""
+        """Make a written version the table's current contents.
+
+        The commit row goes to a folder of its own, so that parallel refreshes of a table
+        don't share Spark's temporary files. In the session's warehouse the view
+        ``<layer>.<table>`` then shows the new contents.
+        """
         row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         log = self.spark.createDataFrame(row, "version string, committed_at timestamp_ntz")
-        log.coalesce(1).write.mode("append").parquet(self._log_path(layer, table))
+        log.coalesce(1).write.parquet(f"{self._log_path(layer, table)}/{_new_version()}")
+        if self.named:
+            self.publish_view(layer, table)
 
     def publish_view(self, layer: str, table: str) -> DataFrame:
         """Publish the current version as the view ``<layer>.<table>``, creating the namespace if missing.

@@ -9,13 +9,16 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, TimestampNTZType
 
+from starhouse import functions as fn
 from starhouse.operators import checks as ck
 from starhouse.operators import profile as pf
 from starhouse.operators.versions import superseded_rows
 from starhouse.plans import gold as gd
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE
+from starhouse.sources import extract as ex
 
 AS_OF = dt.datetime(2025, 1, 1)
 D = dt.date.fromisoformat
@@ -130,7 +133,7 @@ def test_derived_end_dates_and_current_versions(bronze, silver):
     derived = sv.silver_products(bronze["crm_prd_info"], AS_OF, derive_end=True)
     ends = {r.prd_id: r.prd_end_dt for r in derived.collect()}
     assert ends == {10: T("2022-06-30"), 11: None, 12: None, 13: None}
-    current = gd.dim_products(gd.current_products(derived), silver["erp_px_cat_g1v2"])
+    current = gd.dim_products(sv.silver_products(sv.current_product_versions(bronze["crm_prd_info"]), AS_OF), silver["erp_px_cat_g1v2"])
     assert {(r.product_key, r.product_id) for r in current.collect()} == {(1, 12), (2, 13), (3, 11)}
     customers = gd.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     assert gd.fact_sales(silver["crm_sales_details"], current, customers).count() == 9
@@ -244,3 +247,21 @@ def test_quality_report_with_added_rule(bronze, silver):
     assert report[("bronze", "crm_cust_info", "key_duplicate_or_null")] == 5
     assert report[("gold", "dim_products", "product_grain")] == 1
     assert report[("gold", "fact_sales", "fact_missing_product")] == 1
+
+
+def test_one_current_version_per_key_with_null_start_dates(spark):
+    rows = [(1, "AC-HE-HL-1", "old", 1, "M", None, None), (2, "AC-HE-HL-1", "new", 1, "M", None, None)]
+    raw = spark.createDataFrame(rows, BRONZE["crm_prd_info"])
+    assert [r.prd_id for r in sv.current_product_versions(raw).collect()] == [2]
+
+
+def test_measures_beyond_the_integer_range(spark):
+    row = spark.createDataFrame([(5, 2_000_000_000, 2)], "s int, q int, p int")
+    got = row.select(fn.repaired_sales("s", "q", "p").alias("r"), fn.amount_inconsistent("s", "q", "p").alias("bad")).first()
+    assert got.r is None and got.bad
+
+
+def test_stray_carriage_returns_are_type_errors(spark):
+    fields = ex.parse_field(F.col("v"), IntegerType())[1], ex.parse_field(F.col("v"), TimestampNTZType())[1]
+    lines = spark.createDataFrame([("1\r",), ("2024-01-01 00:00:00\r",)], "v string")
+    assert [tuple(r) for r in lines.select(*fields).collect()] == [(False, False), (False, False)]

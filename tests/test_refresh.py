@@ -82,3 +82,26 @@ def test_bronze_from_files_equals_bronze_from_lines(spark, tmp_path):
         other = from_files.tables[name]
         assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
     assert from_files.rejected.count() == from_lines.rejected.count()
+
+
+def test_failed_silver_table_stops_the_batch_and_is_recorded(spark, store):
+    bronze = rf._given_bronze(spark, table_dir("sf0.001"))
+    as_of = resolve_as_of(spark)
+    rf.load_silver(spark, bronze, store, as_of)
+    versions = {t: store.current_version("silver", t) for t in bronze}
+    third = list(bronze)[2]
+    key = bronze[third].columns[0]
+    broken = bronze[third].withColumn(key, F.when(F.lit(True), F.raise_error(F.lit("made-up fault"))).cast(bronze[third].schema[key].dataType))
+    with pytest.raises(rf.SilverLoadError, match="made-up fault"):
+        rf.load_silver(spark, {**bronze, third: broken}, store, as_of)
+    changed = [t for t in bronze if store.current_version("silver", t) != versions[t]]
+    assert changed == list(bronze)[:2]
+    log = store.read_log("audit", "silver_load_report").where("status <> 'loaded'").collect()
+    assert {r.table_name: r.status for r in log} == {third: "failed", **{t: "skipped" for t in list(bronze)[3:]}}
+    assert all("made-up fault" in r.error for r in log if r.status == "failed")
+
+
+def test_quarantine_is_complete_after_a_failed_load(spark, store):
+    lines = bz.extract_lines(spark, table_dir("sf0.001"))
+    every = bz.load_bronze(spark, lines, store, max_errors=None).rejected.count()
+    assert bz.load_bronze(spark, lines, store, max_errors=0, raise_on_failure=False).rejected.count() == every

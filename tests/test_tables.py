@@ -1,5 +1,7 @@
 """The table store: atomic replacement, appends by name, and views."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,18 @@ def test_latest_commit_wins_whatever_the_version_name(spark, store):
     store.replace(spark.createDataFrame([(2,)], "a int"), "silver", "t", version="b000000000001")
     assert store.read("silver", "t").first().a == 2
     assert store.has_version("silver", "t", "b000000000001")
+
+
+def test_parallel_replaces_of_one_table(spark, store):
+    """Eight threads replace one table; none fails and the last contents are complete."""
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda n: store.replace(spark.range(n, n + 5), "gold", "t"), range(16)))
+    ids = sorted(r.id for r in store.read("gold", "t").collect())
+    assert len(ids) == 5 and ids == list(range(ids[0], ids[0] + 5))
+
+
+def test_named_tables_follow_each_replace(spark):
+    store = TableStore(spark)
+    for value in (1, 2):
+        store.replace(spark.createDataFrame([(value,)], "a int"), "silver", "follows")
+        assert spark.table("silver.follows").first().a == value
