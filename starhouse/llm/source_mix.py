@@ -11,6 +11,8 @@ CYCLE = 500
 BLOCK = 16
 #: Documents of a source that are numbered together.
 BUCKET = 20_000
+#: Keys per source in joins.
+SALTS = 64
 
 
 def slot_cycle(shares: DataFrame) -> DataFrame:
@@ -74,16 +76,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_column: st
     shares = weighed.join(F.broadcast(total)).select(
         "source", "docs", F.greatest(F.lit(1), F.coalesce(F.round(F.lit(CYCLE) * F.try_divide("weight", "total")), F.lit(1))).cast("long").alias("share")
     )
-    buckets = shares.select(F.col("source").alias("_source"), F.ceil(F.col("docs") / BUCKET).alias("_buckets"))
-    rows = rows.join(buckets, "_source").withColumn("_bucket", F.pmod("_hash", "_buckets"))
+    # One source may hold a third of all rows, so its facts are joined under SALTS keys.
+    facts = shares.select(
+        F.col("source").alias("_source"), F.ceil(F.col("docs") / BUCKET).alias("_buckets"), F.col("share").alias("_share"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
+    )
+    rows = rows.withColumn("_salt", F.pmod(F.shiftright("_hash", 32), F.lit(SALTS)).cast("int")).join(facts, ["_source", "_salt"])
+    rows = rows.withColumn("_bucket", F.pmod("_hash", "_buckets"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_n")).select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     inside = Window.partitionBy("_source", "_bucket").orderBy(F.col(id_column))
     placed = rows.withColumn("_number", F.row_number().over(inside) - 1).join(offsets, ["_source", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
     slots = slot_cycle(shares).select(F.col("source").alias("_source"), F.col("nth").alias("_nth"), "share", "size", "slot")
-    share = shares.select(F.col("source").alias("_source"), F.col("share").alias("_share"))
     block = F.floor(F.col("_number") / BLOCK)
-    placed = placed.join(share, "_source").withColumns({"_nth": block % F.col("_share"), "_round": F.floor(block / F.col("_share"))})
+    placed = placed.withColumns({"_nth": block % F.col("_share"), "_round": F.floor(block / F.col("_share"))})
     position = (F.col("_round") * F.col("size") + F.col("slot")) * BLOCK + F.col("_number") % BLOCK
     return placed.join(slots, ["_source", "_nth"]).select(*[F.col(f"`{c}`") for c in names], position.alias("position"))
 
