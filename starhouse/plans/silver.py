@@ -326,14 +326,16 @@ def customer_history(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     Versions of one non-NULL ``cst_id`` are ordered oldest first (undated
     versions first, then the text tie-breakers); a version is valid from its
     create date until one day before the next version's create date. The
-    last version is current and open-ended. Repeated rows stay separate
-    versions.
+    last version is current and open-ended. Of several versions with one create
+    date, and of repeated rows, only the last in that order is kept.
     """
     oldest_first = [F.col("cst_create_date").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in CUSTOMER_TIE_COLUMNS
     ]
+    last_first = [F.col(c).desc_nulls_last() for c in CUSTOMER_TIE_COLUMNS]
+    one_a_day = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id", "cst_create_date"], last_first)
     rank = "_sh_version"
-    ranked = rank_within(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], oldest_first, rank)
+    ranked = rank_within(one_a_day, ["cst_id"], oldest_first, rank)
     following = ranked.select(
         F.col("cst_id").alias("_sh_id"), (F.col(rank) - 1).alias("_sh_prev"), F.col("cst_create_date").alias("_sh_next")
     )
@@ -374,7 +376,10 @@ FROM (
   SELECT *,
     row_number() OVER w AS version, count(*) OVER (PARTITION BY cst_id) AS versions,
     lead(cst_create_date) OVER w AS next_created
-  FROM crm_cust_info WHERE cst_id IS NOT NULL
+  FROM (SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY cst_id, cst_create_date
+          ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
+                   cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) = 1) d
   WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_key ASC NULLS FIRST,
                cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
                cst_gndr ASC NULLS FIRST)) t

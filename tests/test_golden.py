@@ -265,3 +265,10 @@ def test_stray_carriage_returns_are_type_errors(spark):
     fields = ex.parse_field(F.col("v"), IntegerType())[1], ex.parse_field(F.col("v"), TimestampNTZType())[1]
     lines = spark.createDataFrame([("1\r",), ("2024-01-01 00:00:00\r",)], "v string")
     assert [tuple(r) for r in lines.select(*fields).collect()] == [(False, False), (False, False)]
+
+
+def test_customer_history_has_one_version_a_day(spark):
+    day, later = D("2024-01-01"), D("2024-02-01")
+    rows = [(1, "K", "A", "X", "M", "F", day), (1, "K", "B", "X", "M", "F", day), (1, "K", "B", "X", "M", "F", day), (1, "K", "C", "X", "M", "F", later)]
+    got = sv.customer_history(spark.createDataFrame(rows, BRONZE["crm_cust_info"]), AS_OF).orderBy("version").collect()
+    assert [(r.cst_firstname, r.valid_from, r.valid_to, r.is_current) for r in got] == [("B", day, D("2024-01-31"), False), ("C", later, None, True)]
