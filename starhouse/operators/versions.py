@@ -57,3 +57,38 @@ def derive_end_dates(
 def current_versions(df: DataFrame, end: ColumnOrName) -> DataFrame:
     """Keep versions with no end (open-ended)."""
     return df.where(as_col(end).isNull())
+
+
+def attach_valid_version(
+    df: DataFrame, key: Column, day: Column, versions: DataFrame, version_key: str, start: str, number: str
+) -> DataFrame:
+    """Add ``number`` of the version of each row's ``key`` that was valid on ``day``; rows are never multiplied.
+
+    The version with the latest ``start`` not after the day counts. A day before all
+    starts takes the earliest version, a NULL day the latest. A NULL start is earlier than
+    any other; of equal starts the smallest ``number`` counts. Rows whose key is NULL or
+    has no version get NULL.
+
+    Starts are distinct per key, so the window that turns them into ranges of days holds
+    at most one row per start, however often a version is repeated.
+    """
+    named = versions.select(
+        F.col(version_key).alias("_sh_key"), F.col(start).alias("_sh_start"), F.col(number).alias(number)
+    ).where(F.col("_sh_key").isNotNull())
+    starts = named.groupBy("_sh_key", "_sh_start").agg(F.min(number).alias(number))
+    by_start = Window.partitionBy("_sh_key").orderBy(F.col("_sh_start").asc_nulls_first())
+    ranges = starts.select(
+        "_sh_key",
+        number,
+        # The earliest version also covers the days before it.
+        F.when(F.row_number().over(by_start) > 1, F.to_date("_sh_start")).alias("_sh_from"),
+        F.to_date(F.lead("_sh_start").over(by_start)).alias("_sh_until"),
+    )
+    on_day = F.coalesce(day, F.lit("9999-12-31").cast("date"))
+    asked = df.withColumn("_sh_asked", key).withColumn("_sh_day", on_day)
+    valid = (
+        (F.col("_sh_asked") == F.col("_sh_key"))
+        & (F.col("_sh_from").isNull() | (F.col("_sh_day") >= F.col("_sh_from")))
+        & (F.col("_sh_until").isNull() | (F.col("_sh_day") < F.col("_sh_until")))
+    )
+    return asked.join(ranges, valid, "left").select(*df.columns, number)

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse import functions as fn
 from starhouse.config import resolve_as_of
-from starhouse.operators.numbering import rank_within
 from starhouse.operators.versions import derive_end_dates, keep_latest
 from starhouse.schemas import AUDIT_COLUMN, BRONZE, SILVER
 from starhouse.sources.tables import TableStore, conform_schema, read_source
@@ -323,36 +322,28 @@ QUALIFY row_number() OVER (
 def customer_history(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every cleaned CRM customer version with its validity range (history kept instead of only the latest).
 
-    Versions of one non-NULL ``cst_id`` are ordered oldest first (undated
-    versions first, then the text tie-breakers); a version is valid from its
-    create date until one day before the next version's create date. The
-    last version is current and open-ended. Of several versions with one create
-    date, and of repeated rows, only the last in that order is kept.
+    A version of a non-NULL ``cst_id`` is valid from its create date (undated versions
+    come first) until one day before the next one's. The last version is current and
+    open-ended; it is the row that ``silver_customers`` keeps. Of several versions with
+    one create date only the one that ``silver_customers`` prefers is kept, so a customer
+    has at most one version a day and the window over a customer's versions stays small.
     """
-    oldest_first = [F.col("cst_create_date").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in CUSTOMER_TIE_COLUMNS
-    ]
-    last_first = [F.col(c).desc_nulls_last() for c in CUSTOMER_TIE_COLUMNS]
-    one_a_day = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id", "cst_create_date"], last_first)
-    rank = "_sh_version"
-    ranked = rank_within(one_a_day, ["cst_id"], oldest_first, rank)
-    following = ranked.select(
-        F.col("cst_id").alias("_sh_id"), (F.col(rank) - 1).alias("_sh_prev"), F.col("cst_create_date").alias("_sh_next")
+    one_a_day = keep_latest(
+        raw.where(F.col("cst_id").isNotNull()), ["cst_id", "cst_create_date"], customer_version_order()
     )
-    joined = ranked.join(
-        following, (ranked["cst_id"] == following["_sh_id"]) & (ranked[rank] == following["_sh_prev"]), "left"
-    )
-    return joined.select(
+    oldest_first = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_first())
+    following = F.lead("cst_create_date").over(oldest_first)
+    return one_a_day.select(
         "cst_id",
         "cst_key",
         fn.trim_spaces("cst_firstname").alias("cst_firstname"),
         fn.trim_spaces("cst_lastname").alias("cst_lastname"),
         marital_status_label("cst_marital_status").alias("cst_marital_status"),
         customer_gender_label("cst_gndr").alias("cst_gndr"),
-        F.col(rank).alias("version"),
+        F.row_number().over(oldest_first).alias("version"),
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(F.col("_sh_next"), 1).alias("valid_to"),
-        F.col("_sh_id").isNull().alias("is_current"),
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
         _stamp(as_of),
     )
 
@@ -378,8 +369,8 @@ FROM (
     lead(cst_create_date) OVER w AS next_created
   FROM (SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY cst_id, cst_create_date
-          ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
-                   cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) = 1) d
+          ORDER BY cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
+                   cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) = 1) d
   WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_key ASC NULLS FIRST,
                cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
                cst_gndr ASC NULLS FIRST)) t

@@ -1,6 +1,6 @@
 """Jobs of the library paired with their reference SQL, for the comparison tests."""
 
-from starhouse.plans import bronze, checks, gold, quality, refresh, silver
+from starhouse.plans import behaviour, bronze, checks, gold, history, quality, refresh, silver
 from starhouse.streaming import customers, extracts, sales
 
 JOBS_WITH_SQL = {
@@ -76,4 +76,12 @@ JOBS_WITH_SQL = {
     "sales_by_category_country": (checks.sales_by_category_country_job, checks.SALES_BY_CATEGORY_COUNTRY_SQL),
     "customer_history": (silver.customer_history_job, silver.CUSTOMER_HISTORY_SQL),
     "top_customers_by_sales": (checks.top_customers_by_sales_job, checks.TOP_CUSTOMERS_BY_SALES_SQL),
+    "dim_customers_history": (history.dim_customers_history_job, history.DIM_CUSTOMERS_HISTORY_SQL),
+    "fact_sales_history": (history.fact_sales_history_job, history.FACT_SALES_HISTORY_SQL),
+    "product_margin": (history.product_margin_job, history.PRODUCT_MARGIN_SQL),
+    "customer_retention_cohorts": (
+        behaviour.customer_retention_cohorts_job,
+        behaviour.CUSTOMER_RETENTION_COHORTS_SQL,
+    ),
+    "products_bought_together": (behaviour.products_bought_together_job, behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }

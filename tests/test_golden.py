@@ -271,4 +271,14 @@ def test_customer_history_has_one_version_a_day(spark):
     day, later = D("2024-01-01"), D("2024-02-01")
     rows = [(1, "K", "A", "X", "M", "F", day), (1, "K", "B", "X", "M", "F", day), (1, "K", "B", "X", "M", "F", day), (1, "K", "C", "X", "M", "F", later)]
     got = sv.customer_history(spark.createDataFrame(rows, BRONZE["crm_cust_info"]), AS_OF).orderBy("version").collect()
-    assert [(r.cst_firstname, r.valid_from, r.valid_to, r.is_current) for r in got] == [("B", day, D("2024-01-31"), False), ("C", later, None, True)]
+    assert [(r.cst_firstname, r.valid_from, r.valid_to, r.is_current) for r in got] == [("A", day, D("2024-01-31"), False), ("C", later, None, True)]
+
+
+def test_current_history_versions_are_the_latest_customers(spark):
+    """Also where several versions share the newest date."""
+    day = D("2024-01-01")
+    rows = [(1, "K", "B", "X", "M", "F", day), (1, "K", "A", "X", "M", "F", day), (2, "L", "C", "X", "M", "F", None)]
+    raw = spark.createDataFrame(rows, BRONZE["crm_cust_info"])
+    current = sv.customer_history(raw, AS_OF).where("is_current").select("cst_id", "cst_firstname").collect()
+    latest = sv.silver_customers(raw, AS_OF).select("cst_id", "cst_firstname").collect()
+    assert sorted(current) == sorted(latest) == [(1, "A"), (2, "C")]
