@@ -10,13 +10,16 @@ reason instead of being lost.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path, scratch_root
+from starhouse.plans import load_log
 from starhouse.schemas import BRONZE, SOURCE_FILES
 from starhouse.sources import extract as ex
 from starhouse.sources.tables import TableStore, read_source
@@ -27,7 +30,7 @@ REPORT_SCHEMA = "layer string, table_name string, rows_loaded bigint, rows_rejec
 
 
 class BronzeLoadError(RuntimeError):
-    """A source file had more rejected lines than the load allows."""
+    """A bronze table could not be written, or its file had more rejected lines than the load allows."""
 
 
 @dataclass
@@ -47,60 +50,67 @@ def load_bronze(
     spark: SparkSession,
     lines: DataFrame,
     store: TableStore,
-    max_errors: int | None = 100,
+    max_errors: int | None = None,
     raise_on_failure: bool = True,
+    run_number: int | None = None,
 ) -> BronzeLoad:
     """Load every source file into its bronze table, replacing the table, and quarantine rejected lines.
 
     The lines are staged once, partitioned by target table. The six tables'
     good rows are then written concurrently as new, not yet visible versions,
     with ``observe`` counting loaded and rejected lines in the same pass.
-    Versions are committed in a fixed table order; at the first table whose
-    rejects exceed ``max_errors`` (None: no limit) the batch stops, so that
-    table and the ones after it keep their previous contents. The quarantine still
-    gets the rejected lines of all files. It and the report are written, and ``BronzeLoadError`` is raised unless
-    ``raise_on_failure`` is False.
+    Versions are committed in a fixed table order. The batch stops at the first table
+    that could not be written or has more than ``max_errors`` rejects (None: no limit), so
+    that table and the ones after it keep their previous contents. The quarantine still
+    gets the rejected lines of all files. Every table's outcome goes to the load log, and
+    ``BronzeLoadError`` is raised unless ``raise_on_failure`` is False.
     """
+    began = time.monotonic()
     staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
 
-    def write(table: str) -> tuple[str, str, int, int]:
+    def write(table: str) -> tuple[str | None, str | None, int, int, float, str | None]:
         # Written as a new version but not yet visible; loaded and rejected lines are counted during the write.
-        table_lines = staged.where(F.col("target_table") == F.lit(table))
-        parsed, counts = ex.parse_lines_observed(table_lines, BRONZE[table])
-        version, path = store.write_version(ex.good_rows(parsed, BRONZE[table]), "bronze", table)
-        return version, path, counts.get["loaded"], counts.get["rejected"]
+        started = time.monotonic()
+        try:
+            table_lines = staged.where(F.col("target_table") == F.lit(table))
+            parsed, counts = ex.parse_lines_observed(table_lines, BRONZE[table])
+            version, path = store.write_version(ex.good_rows(parsed, BRONZE[table]), "bronze", table)
+            loaded, rejected, error = counts.get["loaded"], counts.get["rejected"], None
+        except Exception as exc:  # recorded and raised below
+            return None, None, 0, 0, time.monotonic() - started, str(exc)[:2000]
+        if max_errors is not None and rejected > max_errors:
+            error = f"{rejected} lines rejected, more than {max_errors}"
+        return version, path, loaded, rejected, time.monotonic() - started, error
 
     tables_in_order = list(SOURCE_FILES.values())
     with ThreadPoolExecutor(max_workers=len(tables_in_order)) as pool:
         written = list(pool.map(write, tables_in_order))
-    report_rows, tables, rejects, failed = [], {}, [], None
-    for table, (version, path, loaded, n_rejected) in zip(tables_in_order, written):
-        table_lines = staged.where(F.col("target_table") == F.lit(table))
-        rejects.append(ex.rejected_lines(ex.parse_lines(table_lines, BRONZE[table])))
+    report_rows, log, tables, failed, reason = [], [], {}, None, None
+    for table, (version, path, loaded, n_rejected, seconds, error) in zip(tables_in_order, written):
         if failed:
-            continue
-        if max_errors is not None and n_rejected > max_errors:
+            log.append(load_log.Entry("bronze", table, "skipped"))
+        elif error:
+            failed, reason = table, error
             report_rows.append(("bronze", table, 0, n_rejected, "failed"))
-            failed = table
-            continue
-        store.commit("bronze", table, version)
-        tables[table] = spark.read.parquet(path)
-        report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))
-    quarantined = None
-    if rejects:
-        all_rejects = rejects[0]
-        for r in rejects[1:]:
-            all_rejects = all_rejects.unionByName(r)
-        quarantined = store.replace(all_rejects, QUARANTINE_LAYER, QUARANTINE_TABLE)
-    report = spark.createDataFrame(report_rows, REPORT_SCHEMA)
-    store.append_log(report.withColumn("recorded_at", F.current_timestamp()), "audit", "bronze_load_report")
+            log.append(load_log.Entry("bronze", table, "failed", 0, seconds, error))
+        else:
+            store.commit("bronze", table, version)
+            tables[table] = spark.read.parquet(path)
+            report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))
+            log.append(load_log.Entry("bronze", table, "loaded", loaded, seconds))
+    load_log.record(store, log, time.monotonic() - began, run_number)
+    rejects = [
+        ex.rejected_lines(ex.parse_lines(staged.where(F.col("target_table") == F.lit(table)), BRONZE[table]))
+        for table in tables_in_order
+    ]
+    quarantined = store.replace(reduce(DataFrame.unionByName, rejects), QUARANTINE_LAYER, QUARANTINE_TABLE)
     if failed and raise_on_failure:
-        raise BronzeLoadError(f"bronze load stopped: {failed} rejected more than {max_errors} lines")
-    return BronzeLoad(report, tables, quarantined, failed)
+        raise BronzeLoadError(f"bronze load stopped at {failed}: {reason}")
+    return BronzeLoad(spark.createDataFrame(report_rows, REPORT_SCHEMA), tables, quarantined, failed)
 
 
 def load_bronze_files(
-    spark: SparkSession, folder: str, store: TableStore, max_errors: int | None = 100, raise_on_failure: bool = True
+    spark: SparkSession, folder: str, store: TableStore, max_errors: int | None = None, raise_on_failure: bool = True
 ) -> BronzeLoad:
     """Load the delivered CSV files found under ``folder`` (any extract sub-folders) into bronze."""
     return load_bronze(spark, ex.read_delivery_files(spark, folder), store, max_errors, raise_on_failure)
@@ -109,9 +119,11 @@ def load_bronze_files(
 # -- jobs -------------------------------------------------------------------------------------
 
 
-def load_bronze_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load the delivered files into six bronze tables (100 rejected lines allowed per table); return the report."""
-    return load_bronze(spark, extract_lines(spark, source_dir), store or TableStore(spark), max_errors=100).report
+def load_bronze_job(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, max_errors: int | None = None
+) -> DataFrame:
+    """Load the delivered files into six bronze tables and return the report; rejected lines are quarantined."""
+    return load_bronze(spark, extract_lines(spark, source_dir), store or TableStore(spark), max_errors).report
 
 
 def csv_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,16 +13,19 @@ from __future__ import annotations
 import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse import functions as fn
 from starhouse.config import fresh_path, resolve_as_of, warehouse_root
 from starhouse.plans import bronze as bz
 from starhouse.plans import gold as gd
+from starhouse.plans import load_log
 from starhouse.plans import quality as qy
 from starhouse.plans import silver as sv
-from starhouse.schemas import BRONZE, BRONZE_TABLES
+from starhouse.schemas import BRONZE, BRONZE_TABLES, GOLD, SILVER
 from starhouse.sources.tables import TableStore, read_source
 
 LOAD_REPORT_SCHEMA = "layer string, table_name string, row_count bigint, status string"
@@ -48,16 +51,18 @@ def load_silver(
     as_of: dt.datetime,
     stop_after: int | None = None,
     parallel: bool = True,
+    run_number: int | None = None,
 ) -> DataFrame:
     """Replace the six silver tables from ``bronze`` and return the load report.
 
     All tables are written first, at the same time if `parallel`, as versions that
     readers don't see yet. They are then committed in order. At the first table whose
     write failed the batch stops: it and the ones after it keep their contents, and
-    ``SilverLoadError`` is raised. Every run adds status, rows, seconds and error of each
-    table to the log ``audit.silver_load_report``. ``stop_after`` loads that many tables
-    and then interrupts the batch (used to exercise restarts).
+    ``SilverLoadError`` is raised. Every table's outcome goes to the load log.
+    ``stop_after`` loads that many tables and then interrupts the batch (used to
+    exercise restarts).
     """
+    batch_began = time.monotonic()
 
     def write(table: str) -> tuple[str | None, int, float, str | None]:
         began, rows = time.monotonic(), Observation()
@@ -71,19 +76,20 @@ def load_silver(
     tables = BRONZE_TABLES[:stop_after]
     log, failed = [], None
     for table, (version, count, seconds, error) in zip(tables, run_jobs(write, tables, parallel)):
-        if failed is None and error is None:
-            store.commit("silver", table, version)
-            log.append(("silver", table, count, "loaded", seconds, None))
+        if failed:
+            log.append(load_log.Entry("silver", table, "skipped"))
+        elif error:
+            failed = load_log.Entry("silver", table, "failed", 0, seconds, error)
+            log.append(failed)
         else:
-            log.append(("silver", table, 0, "failed" if error else "skipped", seconds, error))
-            failed = failed or table
-    entries = spark.createDataFrame(log, f"{LOAD_REPORT_SCHEMA}, seconds double, error string")
-    store.append_log(entries.withColumn("recorded_at", F.current_timestamp()), "audit", "silver_load_report")
+            store.commit("silver", table, version)
+            log.append(load_log.Entry("silver", table, "loaded", count, seconds))
+    load_log.record(store, log, time.monotonic() - batch_began, run_number)
     if failed:
-        raise SilverLoadError(f"silver load stopped at {failed}: {next(row[5] for row in log if row[1] == failed)}")
+        raise SilverLoadError(f"silver load stopped at {failed.table_name}: {failed.error}")
     if stop_after is not None:
         raise RefreshInterrupted(f"silver refresh stopped after {stop_after} tables")
-    return _report(spark, [row[:4] for row in log])
+    return _report(spark, [(e.layer, e.table_name, e.row_count, e.status) for e in log])
 
 
 def run_jobs(fn, items, parallel: bool = True) -> list:
@@ -236,6 +242,66 @@ def warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of=None, stor
     return warehouse_refresh(spark, bz.extract_lines(spark, source_dir), store or TableStore(spark), as_of)
 
 
+def layer_catalog(spark: SparkSession, tables: dict[str, list[str]]) -> DataFrame:
+    """Columns of published tables (names per layer) with place, type and number of filled rows.
+
+    The tables are read by name; each is scanned once for all its columns.
+    """
+    parts = []
+    for layer, names in tables.items():
+        for name in names:
+            df = spark.table(f"{layer}.{name}")
+            columns = [
+                F.struct(
+                    F.lit(field.name).alias("column_name"),
+                    F.lit(place).alias("position"),
+                    F.lit(field.dataType.simpleString()).alias("data_type"),
+                    F.count(field.name).alias("filled_rows"),
+                )
+                for place, field in enumerate(df.schema, 1)
+            ]
+            listed = df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+            parts.append(listed.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def layer_catalog_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Refresh all layers for the day before and for ``as_of``, then list the columns of all published tables."""
+    as_of = resolve_as_of(spark, as_of)
+    store = TableStore(spark)
+    given = _given_bronze(spark, source_dir)
+    for stamp in (as_of - dt.timedelta(days=1), as_of):
+        written = run_jobs(lambda table: store.replace(given[table], "bronze", table), BRONZE_TABLES)
+        load_silver(spark, dict(zip(BRONZE_TABLES, written)), store, stamp)
+        publish_gold(store, silver_tables(store))
+    return layer_catalog(spark, {"bronze": BRONZE_TABLES, "silver": BRONZE_TABLES, "gold": GOLD_OBJECTS})
+
+
+def version_retention_job(spark: SparkSession, source_dir: str, as_of=None, keep: int = 2, refreshes: int = 3) -> DataFrame:
+    """Refresh silver on consecutive days in a store of its own, free all but the newest versions, list what is left."""
+    as_of = resolve_as_of(spark, as_of)
+    store = TableStore(spark, fresh_path(warehouse_root(spark), "retention"))
+    bronze = _given_bronze(spark, source_dir)
+    stamps = {}
+    for days in reversed(range(refreshes)):
+        stamp = as_of - dt.timedelta(days=days)
+        load_silver(spark, bronze, store, stamp)
+        stamps |= {store.current_version("silver", table): stamp for table in BRONZE_TABLES}
+    parts = []
+    for table in BRONZE_TABLES:
+        store.free_old_versions("silver", table, keep)
+        for place, path in enumerate(store.versions("silver", table)):
+            parts.append(
+                spark.read.parquet(path).agg(
+                    F.lit(table).alias("table_name"),
+                    fn.as_of_timestamp(stamps[path]).alias("as_of"),
+                    F.count(F.lit(1)).alias("row_count"),
+                    F.lit(place == 0).alias("is_current"),
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compare_tables(name: str, got: DataFrame, want: DataFrame) -> DataFrame:
     """One row: ``name``, the rows of ``got``, and whether ``got`` and ``want`` hold the same rows as multisets.
 
@@ -329,6 +395,29 @@ REFRESH_RESTART_SQL = " UNION ALL ".join(
     for t, q in _SILVER_SQL.items()
 )
 
+
+
+def _catalog_sql(layer: str, name: str, schema, relation: str) -> str:
+    columns = ", ".join(
+        f"{{column_name: '{f.name}', position: {i}, data_type: '{f.dataType.simpleString()}', filled_rows: count({f.name})}}"
+        for i, f in enumerate(schema, 1)
+    )
+    listed = f"SELECT [{columns}] AS listed FROM {relation}"
+    return f"SELECT '{layer}' AS layer, '{name}' AS table_name, unnest(listed, recursive := true) FROM ({listed}) c"
+
+
+LAYER_CATALOG_SQL = " UNION ALL ".join(
+    [_catalog_sql("bronze", t, BRONZE[t], t) for t in BRONZE_TABLES]
+    + [_catalog_sql("silver", t, SILVER[t], f"({q}) s") for t, q in _SILVER_SQL.items()]
+    + [_catalog_sql("gold", n, GOLD[n], f"({q}) g") for n, q in _GOLD_SQL.items()]
+)
+
+VERSION_RETENTION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, TIMESTAMP '{day}' AS as_of, count(*) AS row_count, {current} AS is_current FROM ({q}) s"
+    for t, q in _SILVER_SQL.items()
+    for day, current in (("2026-06-30", "false"), ("2026-07-01", "true"))
+)
+
 FULL_REFRESH_ATOMIC_SQL = "SELECT * FROM crm_sales_details"
 APPEND_LOAD_SQL = "SELECT * FROM crm_sales_details UNION ALL SELECT * FROM crm_sales_details"
 

@@ -61,6 +61,8 @@ class TableStore:
         self.root = (root or warehouse_root(spark)).rstrip("/")
         #: Tables of the session's own warehouse are also views; those of a private store are not.
         self.named = root is None
+        #: Version folders that this store wrote; it never deletes others.
+        self._written: set[str] = set()
 
     # -- locations -----------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
@@ -90,6 +92,36 @@ class TableStore:
         row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
         return None if row is None else f"{self.table_path(layer, table)}/{row.version}"
 
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Folders of the committed versions that still exist, newest (the current one) first."""
+        log = self._commits(layer, table)
+        if log is None:
+            return []
+        latest = log.groupBy("version").agg(F.max("committed_at").alias("at")).orderBy(F.desc("at"), F.desc("version"))
+        paths = [f"{self.table_path(layer, table)}/{row.version}" for row in latest.collect()]
+        return [path for path in paths if self._files(path).exists(self._hadoop_path(path))]
+
+    def free_old_versions(self, layer: str, table: str, keep: int) -> list[str]:
+        """Delete the data of all but the newest ``keep`` committed versions; returns the deleted folders.
+
+        Only versions that this store object wrote are deleted. Versions not yet committed
+        are left alone, and so is the current one (``keep`` is at least 1). Doing it
+        again deletes nothing.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1: the current version stays")
+        old = [path for path in self.versions(layer, table)[keep:] if path in self._written]
+        for path in old:
+            self._files(path).delete(self._hadoop_path(path), True)
+        return old
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        """The file system that holds ``path``, local or remote."""
+        return self._hadoop_path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def has_version(self, layer: str, table: str, version: str) -> bool:
         """True when ``version`` of the table has been committed."""
         log = self._commits(layer, table)
@@ -131,6 +163,7 @@ class TableStore:
         version = version or _new_version()
         path = f"{self.table_path(layer, table)}/{version}"
         df.write.mode("overwrite").parquet(path)
+        self._written.add(path)
         return version, path
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.config import resolve_as_of
 from starhouse.plans import bronze as bz
+from starhouse.plans import load_log
 from starhouse.plans import refresh as rf
 from starhouse.sources.tables import TableStore
 from tests.conftest import table_dir
@@ -23,7 +24,7 @@ def test_failed_bronze_load_keeps_previous_tables(spark, store):
     with pytest.raises(bz.BronzeLoadError):
         bz.load_bronze(spark, lines, store, max_errors=0)
     assert {t: store.read("bronze", t).count() for t in before} == before
-    recorded = store.read_log("audit", "bronze_load_report").where(F.col("status") == "failed").count()
+    recorded = load_log.read(store).where(F.col("status") == "failed").count()
     assert recorded == 1
 
 
@@ -96,9 +97,10 @@ def test_failed_silver_table_stops_the_batch_and_is_recorded(spark, store):
         rf.load_silver(spark, {**bronze, third: broken}, store, as_of)
     changed = [t for t in bronze if store.current_version("silver", t) != versions[t]]
     assert changed == list(bronze)[:2]
-    log = store.read_log("audit", "silver_load_report").where("status <> 'loaded'").collect()
+    log = load_log.read(store).where("status <> 'loaded'").collect()
     assert {r.table_name: r.status for r in log} == {third: "failed", **{t: "skipped" for t in list(bronze)[3:]}}
     assert all("made-up fault" in r.error for r in log if r.status == "failed")
+    assert all(r.seconds is None for r in log if r.status == "skipped")
 
 
 def test_quarantine_is_complete_after_a_failed_load(spark, store):

@@ -74,3 +74,18 @@ def test_named_tables_follow_each_replace(spark):
     for value in (1, 2):
         store.replace(spark.createDataFrame([(value,)], "a int"), "silver", "follows")
         assert spark.table("silver.follows").first().a == value
+
+
+def test_only_old_versions_of_this_store_are_freed(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    TableStore(spark, root).replace(spark.range(1), "silver", "t")
+    store = TableStore(spark, root)
+    for n in (2, 3, 4):
+        store.replace(spark.range(n), "silver", "t")
+    store.write_version(spark.range(5), "silver", "t")  # still being written
+    uncommitted = store._written - set(store.versions("silver", "t"))
+    assert len(store.free_old_versions("silver", "t", keep=2)) == 1
+    assert [spark.read.parquet(p).count() for p in store.versions("silver", "t")] == [4, 3, 1]
+    assert all(spark.read.parquet(p).count() == 5 for p in uncommitted)
+    assert store.free_old_versions("silver", "t", keep=2) == []
+    assert store.read("silver", "t").count() == 4
