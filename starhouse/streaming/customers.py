@@ -5,9 +5,10 @@ A streaming aggregation keeps, per ``cst_id``, the best raw record seen so far
 newest date first, then the text tie-breakers). Spark keeps that state in its
 state store, checkpointed with the query, so the result is independent of
 arrival order and a restart resumes with the same state. Each micro-batch
-emits only the ids whose best record changed ("update" mode); they are
-upserted into the silver customer table, which is replaced atomically under a
-version named after the batch id, so a retried batch rewrites its own version.
+emits only the ids whose best record changed ("update" mode) and writes them to
+a folder named after the batch id, so a repeated batch rewrites its own rows. Once
+the stream has caught up, the changes are merged into the silver customer table in
+one atomic replacement.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from starhouse.config import fresh_path, resolve_as_of, scratch_root, warehouse_root
+from starhouse.config import resolve_as_of
 from starhouse.functions.dates import as_of_timestamp
+from starhouse.operators.versions import keep_latest
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE, SILVER
 from starhouse.sources.tables import TableStore, conform_schema
+from starhouse.streaming.sales import run_to_end, stream_paths
 from starhouse.streaming.sources import table_stream
 
 RAW_COLUMNS = BRONZE["crm_cust_info"].fieldNames()
@@ -66,47 +71,57 @@ def clean(records: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def upsert_batch(store: TableStore, layer: str, table: str, as_of: dt.datetime):
-    """foreachBatch function: merge changed customers into the (existing) table, keyed by ``cst_id``."""
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        version = f"b{batch_id:012d}"
-        if store.has_version(layer, table, version):
-            return  # this batch was already committed before a restart
-        updates = clean(changed, as_of)
-        current = store.read(layer, table)
-        merged = current.join(updates.select("cst_id"), "cst_id", "left_anti").unionByName(updates)
-        store.replace(merged, layer, table, version=version)
-
-    return merge
+def write_changes(records: DataFrame, changes: str, checkpoint: str, as_of: dt.datetime) -> StreamingQuery:
+    """Start writing the customers that each micro-batch changes to ``changes``, one folder per batch.
 
+    Both folders belong together: a restart with them resumes with the saved state and progress.
+    """
 
-def start_latest_customers(records: DataFrame, store: TableStore, checkpoint: str, as_of: dt.datetime):
-    """Start maintaining the existing silver customer table of ``store`` from a stream of raw records.
+    def write(changed: DataFrame, batch_id: int) -> None:
+        clean(changed, as_of).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
-    Restarting with the same ``checkpoint`` resumes with the saved state and
-    progress; batches already committed to the table are skipped.
-    """
     return (
         best_records(records)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batch(store, "silver", "crm_cust_info", as_of))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def customer_latest_stream_job(spark: SparkSession, source_dir: str, as_of=None, max_files_per_trigger=None) -> DataFrame:
-    """Maintain a new silver customer table from a stream of customer records; return it once caught up."""
+def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """``current`` customers with ``changes`` applied; doing it again changes nothing.
+
+    Per id the row with the newest create date counts, of equal dates the one of the last batch.
+    """
+    rows = changes.unionByName(current.withColumn("batch_id", F.lit(-1)))
+    newest = [F.col("cst_create_date").desc_nulls_last(), F.col("batch_id").desc()]
+    return keep_latest(rows, ["cst_id"], newest).select(current.columns)
+
+
+def customer_latest_stream_job(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=None,
+    max_files_per_trigger=None,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Maintain a silver customer table from a stream of customer records; return it once caught up.
+
+    ``sink`` is the root of the table's store. Called again with the same ``sink`` and
+    ``checkpoint`` it reads only what has arrived since; a new checkpoint reads all
+    records again and keeps the customers that the table already holds.
+    """
     as_of = resolve_as_of(spark, as_of)
-    store = TableStore(spark, fresh_path(warehouse_root(spark) + "/streams", "latest-customers"))
-    checkpoint = fresh_path(scratch_root(spark) + "/streams", "latest-customers")
-    store.create_empty(SILVER["crm_cust_info"], "silver", "crm_cust_info")
+    sink, checkpoint = stream_paths(spark, "latest-customers", sink, checkpoint)
+    store, changes = TableStore(spark, sink), f"{checkpoint}/changes"
+    if not store.exists("silver", "crm_cust_info"):
+        store.create_empty(SILVER["crm_cust_info"], "silver", "crm_cust_info")
     records = table_stream(spark, source_dir, "crm_cust_info", BRONZE["crm_cust_info"],
                            max_files_per_trigger=max_files_per_trigger)
-    query = start_latest_customers(records, store, checkpoint, as_of)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return store.read("silver", "crm_cust_info")
+    run_to_end(write_changes(records, changes, f"{checkpoint}/progress", as_of))
+    layout = StructType([*SILVER["crm_cust_info"], StructField("batch_id", LongType())])
+    merged = merge_changes(store.read("silver", "crm_cust_info"), spark.read.schema(layout).parquet(changes))
+    return store.replace(merged, "silver", "crm_cust_info")

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starhouse.config import fresh_path, scratch_root, warehouse_root
 from starhouse.plans.bronze import QUARANTINE_TABLE
 from starhouse.schemas import BRONZE, SOURCE_FILES
 from starhouse.sources import extract as ex
+from starhouse.streaming.sales import run_to_end, stream_paths
 from starhouse.streaming.sources import table_stream
 
 LINE_SCHEMA = StructType(
@@ -55,20 +55,17 @@ def read_target(spark: SparkSession, sink: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/{table}").drop("batch_id")
 
 
-def extract_stream_ingest_job(spark: SparkSession, source_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Ingest source lines as they arrive; once caught up, report the rows held by each target."""
-    sink = fresh_path(warehouse_root(spark) + "/streams", "bronze-ingest")
-    checkpoint = fresh_path(scratch_root(spark) + "/streams", "bronze-ingest")
+def extract_stream_ingest_job(
+    spark: SparkSession, source_dir: str, max_files_per_trigger=None, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Ingest source lines as they arrive; once caught up, report the rows held by each target.
+
+    Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived since.
+    """
+    sink, checkpoint = stream_paths(spark, "bronze-ingest", sink, checkpoint)
     lines = table_stream(spark, source_dir, "raw_extract_lines", LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    query = (
-        lines.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(ingest_batch(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch(sink))
+    run_to_end(writer.trigger(availableNow=True).start())
     parts = [
         read_target(spark, sink, t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for t in targets()
@@ -79,8 +76,6 @@ def extract_stream_ingest_job(spark: SparkSession, source_dir: str, max_files_pe
     return out
 
 
-
-
 def _extract_stream_ingest_sql() -> str:
     from starhouse.plans import bronze as bz
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,8 @@ from starhouse.schemas import BRONZE
 from starhouse.sources.tables import TableStore
 from starhouse.streaming.sources import table_stream
 
+SALES = "crm_sales_details"
+
 
 def start_append(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append a stream to the Parquet folder ``sink`` exactly once, tracking progress in ``checkpoint``."""
@@ -49,15 +51,18 @@ def fact_sales_stream(sales: DataFrame, as_of: dt.datetime, products: DataFrame,
     return gd.fact_sales(silver_sales_stream(sales, as_of), products, customers)
 
 
-def interrupt_after(stream: DataFrame, file_marker: str, one_in: int = 97) -> DataFrame:
+def stopping_rows(rows: DataFrame, one_in: int) -> Column:
+    """True for about one row in ``one_in``, chosen by content."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0
+
+
+def interrupt_at(stream: DataFrame, file_marker: str, one_in: int) -> DataFrame:
     """Make tasks reading files whose path contains ``file_marker`` fail part-way through their write.
 
-    A task stops at its first row whose content hash falls in a 1-in-``one_in``
-    slot, after writing the rows before it. Used by the restart drill to stop a
-    load in the middle of a micro-batch.
+    A task stops at its first row that ``stopping_rows`` marks, after writing the rows
+    before it. Used by the restart drill to stop a load in the middle of a micro-batch.
     """
-    slot = F.pmod(F.xxhash64(*stream.columns), F.lit(one_in)) == 0
-    hit = F.input_file_name().contains(file_marker) & slot
+    hit = F.input_file_name().contains(file_marker) & stopping_rows(stream, one_in)
     first = stream.columns[0]
     # The check sits inside a column that is written, so it cannot be pruned away.
     guarded = F.when(hit, F.raise_error(F.lit("load interrupted"))).otherwise(F.col(first))
@@ -67,57 +72,75 @@ def interrupt_after(stream: DataFrame, file_marker: str, one_in: int = 97) -> Da
 # -- jobs -------------------------------------------------------------------------------------
 
 
-def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, label: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The given sink and checkpoint folders, or two new ones where none are given."""
+    if (sink is None) != (checkpoint is None):
+        raise ValueError("sink and checkpoint belong together: give both or none")
+    if sink and checkpoint:
+        return sink, checkpoint
     return fresh_path(warehouse_root(spark) + "/streams", label), fresh_path(scratch_root(spark) + "/streams", label)
 
 
-def sales_stream_to_silver_job(spark: SparkSession, source_dir: str, as_of=None, max_files_per_trigger=None) -> DataFrame:
-    """Clean order lines continuously into a silver sales folder; return the folder's rows once caught up."""
+def sales_stream_to_silver_job(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=None,
+    max_files_per_trigger=None,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Clean order lines continuously into a silver sales folder; return the folder's rows once caught up.
+
+    Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived since.
+    """
     as_of = resolve_as_of(spark, as_of)
-    sink, checkpoint = _paths(spark, "silver-sales")
-    sales = table_stream(spark, source_dir, "crm_sales_details", BRONZE["crm_sales_details"],
-                         max_files_per_trigger=max_files_per_trigger)
+    sink, checkpoint = stream_paths(spark, "silver-sales", sink, checkpoint)
+    sales = table_stream(spark, source_dir, SALES, BRONZE[SALES], max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_append(silver_sales_stream(sales, as_of), sink, checkpoint))
     return spark.read.parquet(sink)
 
 
 def sales_stream_restart_job(
-    spark: SparkSession, source_dir: str, as_of=None, interrupt_file: str | None = None, max_files_per_trigger=None
+    spark: SparkSession, source_dir: str, as_of=None, interrupt_file: str = SALES, max_files_per_trigger=None
 ) -> DataFrame:
     """Restart drill: stop the streaming sales load during a write, restart it from its checkpoint.
 
-    The first run fails inside a micro-batch that reads ``interrupt_file``
-    (default: the first delivered sales file) after part of its rows were
-    written; the second run resumes from the saved progress. The sink then
-    holds every input row exactly once.
+    The first run fails inside a micro-batch that reads ``interrupt_file`` after part of
+    its rows were written (at its first row if the input is very small); the second run
+    resumes from the saved progress. The sink then holds every input row exactly once.
     """
     as_of = resolve_as_of(spark, as_of)
-    sink, checkpoint = _paths(spark, "silver-sales-restart")
-    schema = BRONZE["crm_sales_details"]
-
-    def sales():
-        return table_stream(spark, source_dir, "crm_sales_details", schema, max_files_per_trigger=max_files_per_trigger)
-
-    marker = interrupt_file or "crm_sales_details"
-    first = start_append(silver_sales_stream(interrupt_after(sales(), marker), as_of), sink, checkpoint)
+    sink, checkpoint = stream_paths(spark, "silver-sales-restart", None, None)
+    schema = BRONZE[SALES]
+    delivered = spark.read.schema(schema).option("pathGlobFilter", f"{SALES}*.parquet").parquet(source_dir)
+    of_file = delivered.where(F.input_file_name().contains(interrupt_file))
+    one_in = 1 if of_file.where(stopping_rows(delivered, 97)).isEmpty() else 97
+    sales = table_stream(spark, source_dir, SALES, schema, max_files_per_trigger=max_files_per_trigger)
     try:
-        first.awaitTermination()
-    except StreamingQueryException:
-        pass  # the planned stop
-    if first.exception() is None:
-        raise RuntimeError("the restart drill expected the first run to stop inside a batch")
-    run_to_end(start_append(silver_sales_stream(sales(), as_of), sink, checkpoint))
-    return spark.read.parquet(sink)
-
+        run_to_end(start_append(silver_sales_stream(interrupt_at(sales, interrupt_file, one_in), as_of), sink, checkpoint))
+    except StreamingQueryException as stop:
+        if "load interrupted" not in str(stop):
+            raise
+    return sales_stream_to_silver_job(spark, source_dir, as_of, max_files_per_trigger, sink, checkpoint)
+
+
+def fact_sales_stream_job(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=None,
+    max_files_per_trigger=None,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Build fact rows continuously from arriving order lines against the published dimensions.
 
-def fact_sales_stream_job(spark: SparkSession, source_dir: str, as_of=None, max_files_per_trigger=None) -> DataFrame:
-    """Build fact rows continuously from arriving order lines against the published dimensions."""
+    Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived since.
+    """
     as_of = resolve_as_of(spark, as_of)
     store = TableStore(spark)
     customers = store.replace(gd.build_dim_customers(spark, source_dir, as_of), "gold", "dim_customers")
     products = store.replace(gd.build_dim_products(spark, source_dir, as_of), "gold", "dim_products")
-    sink, checkpoint = _paths(spark, "fact-sales")
-    sales = table_stream(spark, source_dir, "crm_sales_details", BRONZE["crm_sales_details"],
-                         max_files_per_trigger=max_files_per_trigger)
+    sink, checkpoint = stream_paths(spark, "fact-sales", sink, checkpoint)
+    sales = table_stream(spark, source_dir, SALES, BRONZE[SALES], max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_append(fact_sales_stream(sales, as_of, products, customers), sink, checkpoint))
     return spark.read.parquet(sink)

@@ -1,5 +1,8 @@
 """Streaming loads over several deliveries, one file per micro-batch, against the batch results."""
 
+import shutil
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,3 +62,37 @@ def test_extract_stream_matches_batch_parse(spark, deliveries):
     want = {t: ex.csv_ingest(lines, f).count() for f, t in ex.SOURCE_FILES.items()}
     want["rejected_lines"] = ex.quarantine(lines).count()
     assert got == want
+
+
+def test_streams_resume_in_given_folders(spark, deliveries, tmp_path):
+    """A second call with the same folders adds only the deliveries that came in between."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    jobs = {
+        "sales": (sales.sales_stream_to_silver_job, "crm_sales_details"),
+        "customers": (customers.customer_latest_stream_job, "crm_cust_info"),
+    }
+    for part in ("00[01]", "00[23]"):
+        for file in Path(deliveries).glob(f"*-{part}.parquet"):
+            shutil.copy(file, landing)
+        got = {
+            name: job(spark, str(landing), sink=str(tmp_path / name), checkpoint=str(tmp_path / f"{name}-progress"))
+            for name, (job, _) in jobs.items()
+        }
+    for name, (_, table) in jobs.items():
+        assert same(got[name], sv.build_silver(table, read_source(spark, table_dir("sf0.001"), table), resolve_as_of(spark)))
+
+
+def test_customers_survive_a_new_checkpoint_and_a_repeated_batch(spark, deliveries, tmp_path):
+    sink, first, again = str(tmp_path / "table"), tmp_path / "first", str(tmp_path / "again")
+    want = customers.customer_latest_stream_job(spark, deliveries, sink=sink, checkpoint=str(first), max_files_per_trigger=2)
+    # As after a stop between a batch's write and the note that it is done: the batch runs again.
+    for note in (first / "progress" / "commits").glob("*1*"):
+        note.unlink()
+    assert same(customers.customer_latest_stream_job(spark, deliveries, sink=sink, checkpoint=str(first)), want)
+    assert same(customers.customer_latest_stream_job(spark, deliveries, sink=sink, checkpoint=again), want)
+
+
+def test_restart_drill_stops_on_a_single_row(spark, tmp_path):
+    pq.write_table(pq.read_table(f"{table_dir('sf0.001')}/crm_sales_details.parquet").slice(0, 1), tmp_path / "crm_sales_details.parquet")
+    assert sales.sales_stream_restart_job(spark, str(tmp_path)).count() == 1
