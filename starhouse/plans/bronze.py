@@ -13,7 +13,6 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +98,7 @@ def load_bronze(
             report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))
             log.append(load_log.Entry("bronze", table, "loaded", loaded, seconds))
     load_log.record(store, log, time.monotonic() - began, run_number)
-    rejects = [
-        ex.rejected_lines(ex.parse_lines(staged.where(F.col("target_table") == F.lit(table)), BRONZE[table]))
-        for table in tables_in_order
-    ]
-    quarantined = store.replace(reduce(DataFrame.unionByName, rejects), QUARANTINE_LAYER, QUARANTINE_TABLE)
+    quarantined = store.replace(ex.quarantine(staged), QUARANTINE_LAYER, QUARANTINE_TABLE)
     if failed and raise_on_failure:
         raise BronzeLoadError(f"bronze load stopped at {failed}: {reason}")
     return BronzeLoad(spark.createDataFrame(report_rows, REPORT_SCHEMA), tables, quarantined, failed)

@@ -192,12 +192,44 @@ def csv_ingest(lines: DataFrame, source_file: str) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
-    """Every line a strict load rejects, across all source files, with its reason."""
-    parts = [rejected_lines(parse_lines(data_lines(lines, f), BRONZE[t], width)) for f, t in SOURCE_FILES.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every line a strict load rejects, across all source files, with its reason.
+
+    The lines are read once: which type a field must have depends on its place and on
+    the table that its file feeds. Reasons are those of ``parse_lines``.
+    """
+    table = F.col("target_table")
+    keep = ["extract_file", "line_no", "line", "target_table"]
+    field_counts = F.create_map(*[x for t in SOURCE_FILES.values() for x in (F.lit(t), F.lit(len(BRONZE[t])))])
+    split = (
+        lines.where(_is_data_line())
+        .withColumn("target_table", target_table(F.col("extract_file")))
+        .where(table.isNotNull())
+        .select(*keep, F.split(line_body(F.col("line")), ",", -1).alias("_sh_fields"))
+    )
+    places = range(max(len(BRONZE[t]) for t in SOURCE_FILES.values()))
+    values = split.select(
+        *keep,
+        (F.size("_sh_fields") == F.try_element_at(field_counts, table)).alias("_sh_count_ok"),
+        *[F.get("_sh_fields", F.lit(i)).alias(_value_col(i)) for i in places],
+    )
+    wrong_type, too_wide = F.lit(False), F.lit(False)
+    for i in places:
+        tables_by_type = {}
+        for name in SOURCE_FILES.values():
+            if i < len(BRONZE[name]):
+                tables_by_type.setdefault(BRONZE[name][i].dataType, []).append(name)
+        for kind, names in tables_by_type.items():
+            value = F.col(_value_col(i))
+            if isinstance(kind, StringType):
+                too_wide = too_wide | (table.isin(names) & (F.coalesce(F.char_length(value), F.lit(0)) > width))
+            else:
+                wrong_type = wrong_type | (table.isin(names) & ~parse_field(value, kind)[1])
+    reason = (
+        F.when(~F.col("_sh_count_ok"), F.lit("field_count")).when(wrong_type, F.lit("type")).when(too_wide, F.lit("width"))
+    )
+    judged = values.select(*keep, reason.alias("reason"))
+    # Counting the lines keeps the filter on the reason above the projections, so they aren't repeated inside it.
+    return rejected_lines(judged.observe(Observation(), F.count(F.lit(1)).alias("lines")))
 
 
 def header_report(lines: DataFrame) -> DataFrame:

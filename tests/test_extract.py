@@ -1,10 +1,13 @@
 """Parsing delivered source lines into typed rows, with reasons for rejects."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from starhouse.sources import extract as ex
+from tests.conftest import table_dir
 
 
 def lines(spark, file, texts):
@@ -102,3 +105,13 @@ def test_csv_ingest_file_with_reject_limit(spark, tmp_path):
         ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"])
     rows = ex.csv_ingest_file(spark, str(path), BRONZE["erp_loc_a101"], max_errors=1).collect()
     assert sorted(tuple(r) for r in rows) == [("CR-1", "DE"), ("CR-3", " usa ")]
+
+
+def test_quarantine_agrees_with_the_parser_in_one_scan(spark):
+    lines = spark.read.parquet(f"{table_dir('odd')}/raw_extract_lines.parquet")
+    got = ex.quarantine(lines)
+    want = reduce(
+        DataFrame.unionByName, [ex.rejected_lines(ex.parse_source_file(lines, file)) for file in ex.SOURCE_FILES]
+    )
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
