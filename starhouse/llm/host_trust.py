@@ -101,3 +101,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_c
         F.coalesce("_rule.verdict", F.when(known[1] > RATIO * known[0], "block").otherwise("allow")).alias("verdict"),
         known[0].alias("trust"), known[1].alias("distrust"),
     )
+
+
+def host_trust_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Verdict on every page by rules and by the trust of its host."""
+    return judge_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"))
