@@ -17,7 +17,9 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-DAMPING, ROUNDS = 0.85, 8
+DAMPING = 0.85
+#: Ranks, which sum up to one, are settled when a round changes them by less than this in total.
+SETTLED = 1e-6
 #: A host is blocked if its distrust exceeds its trust this many times.
 RATIO = 2.0
 
@@ -49,6 +51,7 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     `seeds` has host, allowed and blocked (weights). `links` has source and target, which
     differ. Trust starts at allowed hosts and follows links; distrust starts at blocked
     hosts and goes from a target back to those that link to it. Each sums up to one at most.
+    Rounds go on until the ranks are settled.
     """
     kinds = [("trust", "allowed", "source", "target"), ("distrust", "blocked", "target", "source")]
     start, edges = None, None
@@ -61,10 +64,13 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     edges = materialize(edges.join(degree, ["kind", "host"]))
     start = materialize(start)
     ranks = start.withColumnRenamed("seed", "rank")
-    for _ in range(ROUNDS):
+    change = 1.0
+    while change >= SETTLED:
         given = edges.join(ranks, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("rank") / F.col("degree")).alias("rank"))
         kept = start.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
-        ranks = materialize(given.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        after = materialize(given.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        both = after.union(ranks.select("kind", "host", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
+        change, ranks = both.agg(F.sum("change")).first()[0] or 0.0, after
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
