@@ -34,13 +34,12 @@ def spread_lines(docs: DataFrame, min_sites: int, site_column: str = "source", t
     return sure.union(exact.where(F.col("sites") >= min_sites).select("line"))
 
 
-def drop_boilerplate(docs: DataFrame, min_sites: int = 5, most: float = 0.5, site_column: str = "source", text_column: str = "text") -> DataFrame:
+def drop_boilerplate(docs: DataFrame, min_sites: int = 5, site_column: str = "source", text_column: str = "text") -> DataFrame:
     """Remove lines that at least `min_sites` sites share from the texts.
 
-    All rows and columns stay; n_removed_lines says how many lines went. A text that
-    would lose more than the share `most` of its characters is a copy of a page, not a
-    page with boilerplate around it. It stays whole, so that duplicate detection still
-    recognises it.
+    All rows and columns stay; n_removed_lines says how many lines went. A text without
+    any line of its own is a copy of a page, not a page with boilerplate around it. It
+    stays whole, so that duplicate detection still recognises it.
 
     Lines compare without the white space around them; blank lines are never removed.
     Null and empty texts stay as they are. Rows with a null site lose lines but give no
@@ -59,7 +58,7 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 5, most: float = 0.5, sit
     left = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_spread", line_hash(line)), F.lit(False)))
     joined = keyed.join(found, key, "left").withColumn("_left", F.when(F.col("_spread").isNotNull(), left))
     cleaned = F.array_join("_left", "\n")
-    whole = F.col("_left").isNull() | (F.length(cleaned) < F.length(text) * (1 - most))
+    whole = F.col("_left").isNull() | ~F.exists("_left", lambda line: line_hash(line).isNotNull())
     return joined.select(
         *[(F.when(whole, text).otherwise(cleaned).alias(c) if c == text_column else F.col(f"`{c}`")) for c in docs.columns if c != "n_removed_lines"],
         F.when(whole, 0).otherwise(F.size(F.split(text, "\n")) - F.size("_left")).alias("n_removed_lines"),
@@ -67,6 +66,6 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 5, most: float = 0.5, sit
 
 
 def line_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with the lines that five or more sources share removed."""
+    """Every document without the lines that five or more sources share."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return drop_boilerplate(docs).select("doc_id", "n_removed_lines", "text")
