@@ -106,10 +106,15 @@ def later_occurrences(docs: DataFrame, find: Finder) -> DataFrame:
     return dealt.mapInArrow(_across, "id long, start int, end int, other long")
 
 
-def _cut(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+#: Gives for a block of words a test whether the range from one word up to another may be cut.
+Enough = Callable[[Words], Callable[[int, int], bool]]
+
+
+def _cut(enough: Enough) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
             words, out = Words(batch.column("text")), []
+            may_go = enough(words)
             for i, ranges in enumerate(batch.column("ranges").to_pylist()):
                 first, end = (x[words.bounds[i] : words.bounds[i + 1]] for x in (words.first, words.end))
                 merged: list[list] = []
@@ -119,7 +124,7 @@ def _cut(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                         merged[-1][2].add(r["other"])
                     else:
                         merged.append([r["start"], r["end"], {r["other"]}])
-                merged = [m for m in merged if m[1] - m[0] >= least_words]
+                merged = [m for m in merged if may_go(words.bounds[i] + m[0], words.bounds[i] + m[1])]
                 if merged:
                     parts, at = [], words.offsets[i]
                     for a, b, _ in merged:
@@ -134,12 +139,12 @@ def _cut(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def without_ranges(docs: DataFrame, ranges: DataFrame, least_words: int) -> DataFrame:
-    """Documents (id, text) that lose ranges of at least `least_words` words, touching ranges taken together.
+def without_ranges(docs: DataFrame, ranges: DataFrame, enough: Enough) -> DataFrame:
+    """Documents (id, text) that lose the ranges which `enough` accepts, touching ranges taken together.
 
     Returns id, n_removed_words, removed (word ranges), first_in (where they occurred before) and the text left.
     """
     per_id = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end", "other")).alias("ranges"))
     return docs.join(per_id, "id").mapInArrow(
-        _cut(least_words), "id long, n_removed_words long, removed array<struct<start:int,end:int>>, first_in array<long>, text string"
+        _cut(enough), "id long, n_removed_words long, removed array<struct<start:int,end:int>>, first_in array<long>, text string"
     )

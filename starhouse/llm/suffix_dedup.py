@@ -72,7 +72,7 @@ def suffix_dedup(docs: DataFrame, length: int = 50, id_column: str = "doc_id", t
     255 is taken as equal.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return without_ranges(rows, later_occurrences(rows, _suffixes(length)), length).withColumnRenamed("id", id_column)
+    return without_ranges(rows, later_occurrences(rows, _suffixes(length)), lambda words: lambda start, end: end - start >= length).withColumnRenamed("id", id_column)
 
 
 def suffix_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
