@@ -50,18 +50,28 @@ def _cuts(key: np.ndarray, slices: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(key, edges), [len(key)]])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers as all their lowest bytes, then all the next ones: the zeros of small numbers compress well."""
+    return np.ascontiguousarray(numbers.astype(np.uint64, copy=False)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _asked(order: int, slices: int) -> Callable[[pa.Table], pa.Table]:
     """The distinct n-grams of a block and their counts in it, a row for each slice of the hash space."""
 
     def run(block: pa.Table) -> pa.Table:
         key, count, _ = _block_grams(Words(block["text"]), order)
-        bounds = pa.array(_cuts(key, slices), pa.int32())
+        bounds = _cuts(key, slices)
+        parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
         return pa.table(
             {
                 "slice": pa.array(np.arange(slices), pa.int32()),
                 "block": pa.array(np.full(slices, block["block"][0].as_py()), pa.int32()),
-                "grams": pa.ListArray.from_arrays(bounds, pa.array(key.view(np.int64))),
-                "counts": pa.ListArray.from_arrays(bounds, pa.array(count.astype(np.int32))),
+                "grams": pa.array([_packed(np.diff(key[part], prepend=_ALL)) for part in parts], pa.binary()),
+                "counts": pa.array([_packed(count[part]) for part in parts], pa.binary()),
             }
         )
 
@@ -70,18 +80,19 @@ def _asked(order: int, slices: int) -> Callable[[pa.Table], pa.Table]:
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Corpus counts of a slice's n-grams, in the order in which each block asked."""
-    asked = rows["grams"].combine_chunks()
-    key, inverse = np.unique(np.asarray(asked.flatten()), return_inverse=True)
-    total = np.bincount(inverse, np.asarray(rows["counts"].combine_chunks().flatten()), len(key)).astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum(np.asarray(asked.value_lengths()))])
-    return pa.table({"block": rows["block"], "slice": rows["slice"], "totals": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(total[inverse]))})
+    # Sorted n-grams travel as differences.
+    asked = [np.cumsum(_unpacked(x.as_py()), dtype=np.uint64) for x in rows["grams"]]
+    key, inverse = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(inverse, np.concatenate([_unpacked(x.as_py()) for x in rows["counts"]]), len(key)).astype(np.int64)
+    answers = np.split(total[inverse], np.cumsum([len(x) for x in asked])[:-1])
+    return pa.table({"block": rows["block"], "slice": rows["slice"], "totals": pa.array([_packed(x) for x in answers], pa.binary())})
 
 
 def _scored(order: int, least_count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(block["text"])
         key, _, places = _block_grams(words, order)
-        totals = np.asarray(answers.sort_by("slice")["totals"].combine_chunks().flatten())
+        totals = np.concatenate([_unpacked(x.as_py()) for x in answers.sort_by("slice")["totals"]]).astype(np.int64)
         if len(totals) != len(key):
             raise ValueError("counts do not fit the block that asked for them")
         # An n-gram's probability is its count over that of the words before it; rarer ones back off.
@@ -121,9 +132,9 @@ def language_scores(docs: DataFrame, order: int = 2, least_count: int = 2, id_co
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     counts = (
         blocked.groupBy("block")
-        .applyInArrow(_asked(order, blocks), "slice int, block int, grams array<long>, counts array<int>")
+        .applyInArrow(_asked(order, blocks), "slice int, block int, grams binary, counts binary")
         .groupBy("slice")
-        .applyInArrow(_counted, "block int, slice int, totals array<long>")
+        .applyInArrow(_counted, "block int, slice int, totals binary")
     )
     scored = blocked.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_scored(order, least_count), "id long, n_words long, log_score double")
     some = F.col("n_words") > 0
@@ -131,5 +142,5 @@ def language_scores(docs: DataFrame, order: int = 2, least_count: int = 2, id_co
 
 
 def language_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Language-model score of every document against the corpus."""
-    return language_scores(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Score of every document by the runs of up to three words in the corpus."""
+    return language_scores(spark.read.parquet(f"{sf_dir}/documents.parquet"), order=3)
