@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.tokens import token_bytes
+from starhouse.llm.tokens import encoding, read_vocabulary, token_bytes
 from starhouse.llm.words import groups
 
 #: Partly filled windows that a task keeps (8 MB of ids at 2,048 per window).
@@ -109,15 +109,15 @@ class Packer:
         return pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], [part.split()[0] for part in SCHEMA.split(", ")])
 
 
-def _packed(definition: str, end_id: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(vocabulary: str, special: dict[str, int], end_id: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_bytes(definition)
+        encoder = encoding(vocabulary, special)
         packer = Packer(size, TaskContext.get().partitionId() << 40)
         for batch in groups(batches):
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                packer.add(doc_id, encode(text.as_py() or "") + end)
+                packer.add(doc_id, token_bytes(encoder, text.as_py() or "") + end)
             if packer.rows:
                 yield packer.take()
         packer.string_together(last=True)
@@ -127,11 +127,20 @@ def _packed(definition: str, end_id: int, size: int) -> Callable[[Iterator[pa.Re
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 2048, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    vocabulary_path: str,
+    end_id: int,
+    special: dict[str, int] | None = None,
+    size: int = 2048,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
     """Pack whole documents, each ended by `end_id`, into sequences of `size` tokens.
 
-    `tokenizer_path` names the JSON file of a byte-level BPE tokenizer, which the driver
-    reads; `size` is a power of two. Documents fill windows of their own as long as they
+    `vocabulary_path` names a file with the tokens of a byte-level BPE tokenizer in base64
+    and their ids; `special` has the ids of its special tokens, which count as such where a
+    text holds them. `size` is a power of two. Documents fill windows of their own as long as they
     can. What is left of them is placed online: into the window where the sum of squared
     counts of equally filled windows becomes smallest. Each task packs its own partition
     with at most OPEN windows open; if there are more, and at the end, those are strung
@@ -148,15 +157,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     """
     if size < 1 or size & (size - 1):
         raise ValueError("size must be a power of two")
-    definition = docs.sparkSession.read.text(tokenizer_path, wholetext=True).first()[0]
+    vocabulary = read_vocabulary(docs.sparkSession, vocabulary_path)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(_packed(definition, end_id, size), SCHEMA).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(_packed(vocabulary, special or {}, end_id, size), SCHEMA).withColumnRenamed("id", id_column)
 
 
 def packed_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids.
 
-    The tokenizer file is read from the folder that TOKENIZER_DIR names.
+    The vocabulary is read from the folder that TOKENIZER_DIR names.
     """
-    pieces = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    pieces = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", end_id=1, special={"<|endoftext|>": 50256})
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

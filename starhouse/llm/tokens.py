@@ -1,56 +1,33 @@
-"""Token ids of whole texts by a byte-level BPE tokenizer."""
+"""Token ids of whole texts by a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
-import re
+import base64
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
+from pyspark.sql import SparkSession
 
-#: Distinct pieces of text whose ids a worker remembers (about 100 MB).
-REMEMBERED = 400_000
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Pieces that such a tokenizer never joins: bare words, other runs without white space, white space.
-_PIECES = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W_])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: How such vocabularies split a text before they join bytes: endings, words, numbers, other signs, white space.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+_ready: dict[tuple, tiktoken.Encoding] = {}
 
-def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
 
+def read_vocabulary(spark: SparkSession, path: str) -> str:
+    """A vocabulary file with a token in base64 and its id on each line, about 1 MB, from any path that Spark reads."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
-class TokenBytes:
-    """Ids of texts as unsigned 32-bit little-endian integers.
 
-    `definition` is the JSON text of a byte-level BPE tokenizer that splits texts by the
-    usual pattern and adds no space in front. Equal pieces of text are encoded once.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        if any(token in text for token in self.special):  # these part a text in their own way
-            return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = _PIECES.findall(text)
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-                new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = _bytes(found.ids)
-        return b"".join(map(self.known.__getitem__, pieces))
-
-
-_ready: dict[int, TokenBytes] = {}
-
-
-def token_bytes(definition: str) -> TokenBytes:
-    """The encoder of a definition, kept between the tasks of a worker."""
-    key = hash(definition)
+def encoding(vocabulary: str, special: dict[str, int]) -> tiktoken.Encoding:
+    """The encoder of a vocabulary, kept between the tasks of a worker."""
+    key = (hash(vocabulary), *sorted(special.items()))
     if key not in _ready:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(str.split, vocabulary.splitlines())}
         _ready.clear()
-        _ready[key] = TokenBytes(definition)
+        _ready[key] = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return _ready[key]
+
+
+def token_bytes(encoder: tiktoken.Encoding, text: str) -> bytes:
+    """Ids of the text as unsigned 32-bit little-endian integers; special tokens in it count as such."""
+    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()

@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starhouse.llm.packing import OPEN, Packer, pack_documents
-from starhouse.llm.tokens import TokenBytes
+from starhouse.llm.tokens import encoding, read_vocabulary, token_bytes
 
-PATH = f"{os.environ.get('TOKENIZER_DIR', '')}/byte_bpe_50k.json"
+FOLDER = os.environ.get("TOKENIZER_DIR", "")
+PATH, SPECIAL = f"{FOLDER}/byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256}
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(PATH)
+    return Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 
 
-def test_pieces_give_the_ids_of_the_whole_text(tokenizer):
+def test_ids_are_those_of_the_tokenizer(spark, tokenizer):
     pick = random.Random(5)
     alphabet = [*"ab 's't,.!1\u00b2\u00bd_-\n\t\r\x0b\x1c\x1f\x85\xa0\u2003\u3000\u00e9e\u0301\u0416\u4e2d\U0001f642\u00d7\u00aa", "  ", "don't", "'re", "<|endoftext|>"]
-    encode = TokenBytes(tokenizer.to_str())
+    encoder = encoding(read_vocabulary(spark, PATH), SPECIAL)
     for _ in range(20_000):
         text = "".join(pick.choices(alphabet, k=pick.randrange(12)))
-        assert np.frombuffer(encode(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(token_bytes(encoder, text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_every_id_lies_in_one_full_sequence(spark, tokenizer):
@@ -36,7 +37,7 @@ def test_every_id_lies_in_one_full_sequence(spark, tokenizer):
     texts = [" ".join(pick.choices(["alpha", "beta", "of", "the", "\n", "Größe"], k=pick.choice([1, 5, 40, 90, 700]))) for _ in range(300)]
     rows = [(i, x) for i, x in enumerate([*texts, None, "", "word " * 20_000, "same", "same"])] + [(7, "a second text under one id"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tokens", F.lit("x")).withColumn("id", F.lit("y"))
-    pieces = pack_documents(docs.repartition(3), PATH, end_id=1, size=256).collect()
+    pieces = pack_documents(docs.repartition(3), PATH, end_id=1, special=SPECIAL, size=256).collect()
     expected = sorted(tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows if _ not in (7, None))
     found = defaultdict(list)
     for p in pieces:
@@ -66,7 +67,7 @@ def test_every_id_lies_in_one_full_sequence(spark, tokenizer):
 
 
 def test_empty_table(spark):
-    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH, end_id=1).count() == 0
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH, end_id=1, special=SPECIAL).count() == 0
 
 
 def test_pieces_that_never_fit_together_stay_bounded():
