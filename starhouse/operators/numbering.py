@@ -34,6 +34,8 @@ _GROUP = "_sh_group"
 _PIECE = "_sh_piece_rank"
 _N = "_sh_n"
 _OFFSET = "_sh_offset"
+_VALUE = "_sh_value"
+_AFTER = "_sh_after"
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -85,14 +87,23 @@ def sequence_number(
     return numbered.select(*df.columns, out)
 
 
-def _rank_keeping_group(
+def _group_key(groups: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*[as_col(g).alias(f"k{i}") for i, g in enumerate(groups)])
+
+
+def rank_within(
     df: DataFrame,
     groups: Sequence[ColumnOrName],
     order: Sequence[Column],
     out: str,
-    num_buckets: int | None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
-    keyed = df.withColumn(_GROUP, F.struct(*[as_col(g).alias(f"k{i}") for i, g in enumerate(groups)]))
+    """Number the rows of each group 1..n in ``order``; NULL group keys form one group.
+
+    Equals ``row_number().over(Window.partitionBy(*groups).orderBy(*order))``,
+    but a group holding a large share of all rows is split over many tasks.
+    """
+    keyed = df.withColumn(_GROUP, _group_key(groups))
     r = _ranged(keyed, [F.col(_GROUP).asc(), *order], _bucket_count(df, num_buckets))
     # Rank within each (bucket, group) piece; hashing on the bucket spreads a hot group.
     pieces = r.withColumn(_PIECE, F.row_number().over(Window.partitionBy(_BUCKET, _GROUP).orderBy(_POS)))
@@ -112,22 +123,7 @@ def _rank_keeping_group(
     ranked = pieces.join(F.broadcast(carry), [_BUCKET, _GROUP], "left").withColumn(
         out, (F.col(_PIECE) + F.coalesce(F.col(_OFFSET), F.lit(0))).cast("int")
     )
-    return ranked.select(*df.columns, _GROUP, out)
-
-
-def rank_within(
-    df: DataFrame,
-    groups: Sequence[ColumnOrName],
-    order: Sequence[Column],
-    out: str,
-    num_buckets: int | None = None,
-) -> DataFrame:
-    """Number the rows of each group 1..n in ``order``; NULL group keys form one group.
-
-    Equals ``row_number().over(Window.partitionBy(*groups).orderBy(*order))``,
-    but a group holding a large share of all rows is split over many tasks.
-    """
-    return _rank_keeping_group(df, groups, order, out, num_buckets).drop(_GROUP)
+    return ranked.select(*df.columns, out)
 
 
 def next_in_group(
@@ -140,19 +136,16 @@ def next_in_group(
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same group in ``order`` (NULL for the last row).
 
-    Equals ``lead(value)`` over the group window. The next row is found by an
-    equi-join on (group, rank), whose keys spread even the largest group evenly.
+    Equals ``lead(value)`` over the group window, but a group holding a large share of all
+    rows is split over many tasks. The last row of a bucket takes the first one of the next
+    bucket, from a table with one row per bucket.
     """
-    rank = "_sh_rank"
-    ranked = _rank_keeping_group(df.withColumn("_sh_value", as_col(value)), groups, order, rank, num_buckets)
-    following = ranked.select(
-        F.col(_GROUP).alias("_sh_next_group"),
-        (F.col(rank) - F.lit(1)).alias("_sh_prev_rank"),
-        F.col("_sh_value").alias(out),
-    )
-    joined = ranked.join(
-        following,
-        (ranked[_GROUP] == following["_sh_next_group"]) & (ranked[rank] == following["_sh_prev_rank"]),
-        "left",
-    )
-    return joined.select(*df.columns, out)
+    keyed = df.withColumn(_GROUP, _group_key(groups)).withColumn(_VALUE, as_col(value))
+    r = _ranged(keyed, [F.col(_GROUP).asc(), *order], _bucket_count(df, num_buckets))
+    row = F.struct(_GROUP, _VALUE)
+    firsts = r.where(F.col(_LOCAL) == 0).select(_BUCKET, row.alias(_VALUE))
+    after = firsts.select(_BUCKET, F.lead(_VALUE).over(Window.orderBy(_BUCKET)).alias(_AFTER))
+    following = F.coalesce(F.lead(row).over(Window.partitionBy(_BUCKET).orderBy(_POS)), F.col(_AFTER))
+    found = r.join(F.broadcast(after), _BUCKET).withColumn(_AFTER, following)
+    same_group = F.col(_AFTER)[_GROUP].eqNullSafe(F.col(_GROUP))
+    return found.select(*df.columns, F.when(same_group, F.col(_AFTER)[_VALUE]).alias(out))

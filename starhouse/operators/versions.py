@@ -54,11 +54,6 @@ def derive_end_dates(
     return with_next.withColumn(out, minus_one_day(F.col(nxt))).drop(nxt)
 
 
-def current_versions(df: DataFrame, end: ColumnOrName) -> DataFrame:
-    """Keep versions with no end (open-ended)."""
-    return df.where(as_col(end).isNull())
-
-
 def attach_valid_version(
     df: DataFrame, key: Column, day: Column, versions: DataFrame, version_key: str, start: str, number: str
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Bronze layer: delivered source files loaded into six typed tables.
 
-Each source file's lines are parsed once into a staged copy (typed columns
-plus a reject reason) in the checkpoint folder. Rejects are counted from the
-staged copy; a table whose rejects exceed ``max_errors`` is not published, so
+All source lines are judged once, into a staged copy with their fields and reject
+reason in the checkpoint folder. Tables and quarantine are filled from that copy. A
+table whose rejects exceed ``max_errors`` is not published, so
 its previous version stays readable, the failure is recorded and the batch
 stops. Rejected lines go to a quarantine table with file, line number and
 reason instead of being lost.
@@ -14,7 +14,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path, scratch_root
@@ -25,6 +25,7 @@ from starhouse.sources.tables import TableStore, read_source
 
 QUARANTINE_LAYER = "quarantine"
 QUARANTINE_TABLE = "rejected_lines"
+STAGED_SCHEMA = "extract_file string, line_no bigint, line string, fields array<string>, reason string, target_table string"
 REPORT_SCHEMA = "layer string, table_name string, rows_loaded bigint, rows_rejected bigint, status string"
 
 
@@ -55,9 +56,8 @@ def load_bronze(
 ) -> BronzeLoad:
     """Load every source file into its bronze table, replacing the table, and quarantine rejected lines.
 
-    The lines are staged once, partitioned by target table. The six tables'
-    good rows are then written concurrently as new, not yet visible versions,
-    with ``observe`` counting loaded and rejected lines in the same pass.
+    The lines are judged once and staged by target table. The six tables'
+    good rows are then written concurrently as new, not yet visible versions.
     Versions are committed in a fixed table order. The batch stops at the first table
     that could not be written or has more than ``max_errors`` rejects (None: no limit), so
     that table and the ones after it keep their previous contents. The quarantine still
@@ -65,18 +65,21 @@ def load_bronze(
     ``BronzeLoadError`` is raised unless ``raise_on_failure`` is False.
     """
     began = time.monotonic()
-    staged = ex.stage_lines(lines, fresh_path(scratch_root(spark) + "/staging", "bronze-lines"))
+    path = fresh_path(scratch_root(spark) + "/staging", "bronze-lines")
+    ex.judge_lines(lines).write.partitionBy("target_table").parquet(path)
+    # Read with a layout of its own, so that no file has to be there if nothing was delivered.
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    rejects = dict(staged.where(F.col("reason").isNotNull()).groupBy("target_table").count().collect())
 
     def write(table: str) -> tuple[str | None, str | None, int, int, float, str | None]:
-        # Written as a new version but not yet visible; loaded and rejected lines are counted during the write.
-        started = time.monotonic()
+        # Written as a new version but not yet visible; rows are counted during the write.
+        started, rejected = time.monotonic(), rejects.get(table, 0)
         try:
-            table_lines = staged.where(F.col("target_table") == F.lit(table))
-            parsed, counts = ex.parse_lines_observed(table_lines, BRONZE[table])
-            version, path = store.write_version(ex.good_rows(parsed, BRONZE[table]), "bronze", table)
-            loaded, rejected, error = counts.get["loaded"], counts.get["rejected"], None
+            rows = Observation()
+            version, path = store.write_version(ex.typed_rows(staged, table).observe(rows, F.count(F.lit(1)).alias("loaded")), "bronze", table)
+            loaded, error = rows.get["loaded"], None
         except Exception as exc:  # recorded and raised below
-            return None, None, 0, 0, time.monotonic() - started, str(exc)[:2000]
+            return None, None, 0, rejected, time.monotonic() - started, str(exc)[:2000]
         if max_errors is not None and rejected > max_errors:
             error = f"{rejected} lines rejected, more than {max_errors}"
         return version, path, loaded, rejected, time.monotonic() - started, error
@@ -98,7 +101,7 @@ def load_bronze(
             report_rows.append(("bronze", table, loaded, n_rejected, "loaded"))
             log.append(load_log.Entry("bronze", table, "loaded", loaded, seconds))
     load_log.record(store, log, time.monotonic() - began, run_number)
-    quarantined = store.replace(ex.quarantine(staged), QUARANTINE_LAYER, QUARANTINE_TABLE)
+    quarantined = store.replace(ex.rejected_lines(staged), QUARANTINE_LAYER, QUARANTINE_TABLE)
     if failed and raise_on_failure:
         raise BronzeLoadError(f"bronze load stopped at {failed}: {reason}")
     return BronzeLoad(spark.createDataFrame(report_rows, REPORT_SCHEMA), tables, quarantined, failed)

@@ -9,12 +9,13 @@ views under their own names, as_of 2026-07-01) follows each job.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import functions as fn
-from starhouse.config import resolve_as_of
+from starhouse.config import fresh_path, resolve_as_of, warehouse_root
 from starhouse.operators import checks as ck
 from starhouse.operators import profile as pf
 from starhouse.operators.joins import folded_equal, null_aware_unmatched, referenced_rows, unmatched_rows
@@ -23,7 +24,7 @@ from starhouse.operators.versions import derive_end_dates, rank_versions, supers
 from starhouse.plans import gold
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE, TEXT_WIDTH, text_columns
-from starhouse.sources.tables import read_source
+from starhouse.sources.tables import TableStore, TooWide, read_source
 
 SALES_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -322,27 +323,24 @@ def approx_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame
     return pf.column_profile(_bronze(spark, source_dir, "crm_sales_details"))
 
 
-def conform_schema_width_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text columns of the bronze tables holding values wider than the 50-character layout."""
-    parts = []
-    for t, schema in BRONZE.items():
-        df = _bronze(spark, source_dir, t)
-        cols = text_columns(schema)
-        long = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), fn.text_length(c).alias("len")) for c in cols])
-            ).alias("w")
-        ).select("w.column_name", "w.len")
-        parts.append(
-            long.where(F.col("len") > TEXT_WIDTH)
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("offending_rows"), F.max("len").cast("int").alias("max_length"))
-            .select(F.lit(t).alias("table_name"), "column_name", "offending_rows", "max_length")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def conform_schema_width_check_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write each bronze table to a target that enforces the 50-character layout; report the columns that break it.
+
+    Tables with wider values are refused, and their targets keep what they held; the
+    others are written. Without a ``store`` the targets lie in a new one.
+    """
+    store = store or TableStore(spark, fresh_path(warehouse_root(spark), "width-check"))
+
+    def refused(table: str) -> list[tuple]:
+        try:
+            store.replace_fitting(_bronze(spark, source_dir, table), "bronze", table)
+        except TooWide as wide:
+            return [(table, column, rows, longest) for column, (rows, longest) in wide.columns.items()]
+        return []
+
+    with ThreadPoolExecutor(max_workers=len(BRONZE)) as pool:
+        rows = [row for found in pool.map(refused, BRONZE) for row in found]
+    return spark.createDataFrame(rows, "table_name string, column_name string, offending_rows bigint, max_length int")
 
 
 CONFORM_SCHEMA_WIDTH_CHECK_SQL = " UNION ALL ".join(
@@ -484,13 +482,17 @@ WHERE EXISTS (SELECT 1 FROM crm_sales_details s WHERE {_fold_sql('s.sls_prd_key'
 # -- versions ---------------------------------------------------------------------------------
 
 
-def product_end_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every product version with its given end and the end derived from the next version of its raw key."""
-    prd = _bronze(spark, source_dir, "crm_prd_info")
+def product_end_dates(prd: DataFrame) -> DataFrame:
+    """Product versions with their given end and the end derived from the next version of the same raw key."""
     derived = derive_end_dates(prd, [fn.fold_key("prd_key")], sv.product_version_order(), "prd_start_dt", "derived_end_dt")
     return derived.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "derived_end_dt")
 
 
+def product_end_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with its given and its derived end."""
+    return product_end_dates(_bronze(spark, source_dir, "crm_prd_info"))
+
+
 PRODUCT_END_DATES_SQL = sv.PRODUCT_END_DATES_SQL
 
 SPOT_CHECK_PRODUCT_NUMBERS = ("VX-0000000-M",)
@@ -506,17 +508,16 @@ def product_key_spot_check_job(
     """Version history, with given and derived ends, of listed raw keys.
 
     The list holds every raw key whose product number (characters 7 on) is
-    one of ``product_numbers``, plus ``raw_keys``; keys compare folded. Ends
-    are derived over the whole table before the filter.
+    one of ``product_numbers``, plus ``raw_keys``; keys compare folded. Only the
+    versions of these keys are read on to derive ends, which takes all versions of a key.
     """
-    history = product_end_dates_job(spark, source_dir)
     prd = _bronze(spark, source_dir, "crm_prd_info")
     listed = prd.where(F.substring("prd_key", 7, 2_147_483_647).isin(list(product_numbers))).select(
         fn.fold_key("prd_key").alias("k")
     )
     extra = spark.createDataFrame([(k.rstrip(" ").upper(),) for k in raw_keys], "k string")
     keys = listed.unionByName(extra).distinct()
-    return referenced_rows(history, fn.fold_key(history["prd_key"]), keys, keys["k"])
+    return product_end_dates(referenced_rows(prd, fn.fold_key(prd["prd_key"]), keys, keys["k"]))
 
 
 PRODUCT_KEY_SPOT_CHECK_SQL = f"""
@@ -559,6 +560,11 @@ def _dims(spark: SparkSession, source_dir: str, as_of) -> tuple[DataFrame, DataF
     return gold.build_dim_products(spark, source_dir, as_of), gold.build_dim_customers(spark, source_dir, as_of)
 
 
+def _dim_rows(spark: SparkSession, source_dir: str, as_of) -> tuple[DataFrame, DataFrame]:
+    """The rows of both dimensions without surrogate keys, for checks that only count them."""
+    return gold.product_rows_of(spark, source_dir, as_of), gold.customer_rows_of(spark, source_dir, as_of)
+
+
 def surrogate_key_integrity_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Per dimension: rows, distinct, minimum, maximum and NULL surrogate keys (a correct build runs 1..N)."""
     as_of = resolve_as_of(spark, as_of)
@@ -593,7 +599,7 @@ SURROGATE_KEY_INTEGRITY_SQL = (
 def dimension_grain_check_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Natural keys repeating in a gold dimension (product versions, customers multiplied by joins)."""
     as_of = resolve_as_of(spark, as_of)
-    products, customers = _dims(spark, source_dir, as_of)
+    products, customers = _dim_rows(spark, source_dir, as_of)
     p = ck.check_dimension_grain(products, "product_number").select(
         F.lit("dim_products").alias("dimension"), F.col("product_number").alias("natural_key"), "row_count"
     )
@@ -624,8 +630,10 @@ def orphan_facts(fact: DataFrame, products: DataFrame, customers: DataFrame) ->
 
 def orphan_facts_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Sales fact rows whose product or customer surrogate key found no dimension row."""
-    star = gold.publish_star(spark, source_dir, as_of)
-    return orphan_facts(star["fact_sales"], star["dim_products"], star["dim_customers"])
+    as_of = resolve_as_of(spark, as_of)
+    products, customers = _dims(spark, source_dir, as_of)
+    sales = sv.build_silver("crm_sales_details", _bronze(spark, source_dir, "crm_sales_details"), as_of)
+    return orphan_facts(gold.fact_sales(sales, products, customers), products, customers)
 
 
 ORPHAN_FACTS_SQL = f"""
@@ -640,7 +648,7 @@ def fact_version_inflation_job(spark: SparkSession, source_dir: str, as_of=None)
     """Per product number: sales lines, matching product versions and the fact rows the product join yields."""
     as_of = resolve_as_of(spark, as_of)
     sales = _bronze(spark, source_dir, "crm_sales_details")
-    products = gold.build_dim_products(spark, source_dir, as_of)
+    products = gold.product_rows_of(spark, source_dir, as_of)
     # Aggregate both sides first: one row per product number meets one row per folded key.
     lines = sales.where(F.col("sls_prd_key").isNotNull()).groupBy("sls_prd_key").agg(
         F.count(F.lit(1)).alias("sales_lines")
@@ -712,7 +720,7 @@ GOLD_ATTRIBUTES = {
 def gold_attribute_domains_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Values of the descriptive gold attributes with row counts, confirming decodes reached gold."""
     as_of = resolve_as_of(spark, as_of)
-    products, customers = _dims(spark, source_dir, as_of)
+    products, customers = _dim_rows(spark, source_dir, as_of)
     dims = {"dim_customers": customers, "dim_products": products}
     out = pf.value_domains({name: (dims[name], cols) for name, cols in GOLD_ATTRIBUTES.items()})
     return out.select(

@@ -55,8 +55,8 @@ def _asc(cols):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Silver customers enriched with ERP birth date, gender and country, numbered by ``customer_key``.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Silver customers enriched with ERP birth date, gender and country.
 
     Every matching ERP row joins (folded ids); a repeated ERP id multiplies the
     customer, and a miss leaves NULLs (a missing location gives a NULL country).
@@ -66,7 +66,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     joined = c.join(d, folded_equal(F.col("c.cst_key"), F.col("d.cid")), "left").join(
         lo, folded_equal(F.col("c.cst_key"), F.col("l.cid")), "left"
     )
-    rows = joined.select(
+    return joined.select(
         F.col("c.cst_id").alias("customer_id"),
         F.col("c.cst_key").alias("customer_number"),
         F.col("c.cst_firstname").alias("firstname"),
@@ -77,12 +77,20 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("d.bdate").alias("birthdate"),
         F.col("c.cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of ``customer_rows``, numbered by ``customer_key``."""
+    return number_customers(customer_rows(customers, demographics, locations))
+
+
+def number_customers(rows: DataFrame) -> DataFrame:
     keyed = sequence_number(rows, _asc(CUSTOMER_KEY_ORDER), "customer_key")
     return keyed.select(*GOLD["dim_customers"].fieldNames())
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Silver product versions with category attributes, numbered by ``product_key``.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Silver product versions with category attributes.
 
     Categories join on folded ids; a repeated id gives several rows and a miss
     NULL attributes.
@@ -90,7 +98,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     p = products.alias("p")
     cat = categories.alias("k")
     joined = p.join(cat, folded_equal(F.col("p.cat_id"), F.col("k.id")), "left")
-    rows = joined.select(
+    return joined.select(
         F.col("p.prd_id").alias("product_id"),
         F.col("p.prd_key").alias("product_number"),
         F.col("p.prd_nm").alias("product_name"),
@@ -102,6 +110,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("p.prd_line").alias("product_line"),
         F.col("p.prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of ``product_rows``, numbered by ``product_key``."""
+    return number_products(product_rows(products, categories))
+
+
+def number_products(rows: DataFrame) -> DataFrame:
     keyed = sequence_number(rows, _asc(PRODUCT_KEY_ORDER), "product_key")
     return keyed.select(*GOLD["dim_products"].fieldNames())
 
@@ -143,16 +159,23 @@ def silver_inputs(spark: SparkSession, source_dir: str, as_of, names) -> dict[st
     return {n: sv.build_silver(n, _bronze(spark, source_dir, n), as_of) for n in names}
 
 
-def build_dim_customers(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+def customer_rows_of(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     s = silver_inputs(spark, source_dir, as_of, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
-    return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
-def build_dim_products(spark: SparkSession, source_dir: str, as_of, current_only: bool = False) -> DataFrame:
+def product_rows_of(spark: SparkSession, source_dir: str, as_of, current_only: bool = False) -> DataFrame:
     raw = _bronze(spark, source_dir, "crm_prd_info")
     products = sv.silver_products(sv.current_product_versions(raw) if current_only else raw, as_of)
-    categories = sv.build_silver("erp_px_cat_g1v2", _bronze(spark, source_dir, "erp_px_cat_g1v2"), as_of)
-    return dim_products(products, categories)
+    return product_rows(products, sv.build_silver("erp_px_cat_g1v2", _bronze(spark, source_dir, "erp_px_cat_g1v2"), as_of))
+
+
+def build_dim_customers(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    return number_customers(customer_rows_of(spark, source_dir, as_of))
+
+
+def build_dim_products(spark: SparkSession, source_dir: str, as_of, current_only: bool = False) -> DataFrame:
+    return number_products(product_rows_of(spark, source_dir, as_of, current_only))
 
 
 # -- jobs -------------------------------------------------------------------------------------

@@ -110,7 +110,7 @@ def publish_gold(store: TableStore, silver: dict[str, DataFrame]) -> dict[str, D
 
     The two dimensions are built concurrently and published first; the fact
     is keyed against the published dimensions, so surrogate keys are
-    identical on every read. Each object is also published as the catalog
+    identical on every read. In the session's warehouse each object is also the
     view ``gold.<name>``.
     """
     products = silver["crm_prd_info"]
@@ -120,10 +120,7 @@ def publish_gold(store: TableStore, silver: dict[str, DataFrame]) -> dict[str, D
     }
     customers, dim_p = run_jobs(lambda name: store.replace(builders[name](), "gold", name), list(builders))
     fact = store.replace(gd.fact_sales(silver["crm_sales_details"], dim_p, customers), "gold", "fact_sales")
-    out = {"dim_customers": customers, "dim_products": dim_p, "fact_sales": fact}
-    for name in out:
-        store.publish_view("gold", name)
-    return out
+    return {"dim_customers": customers, "dim_products": dim_p, "fact_sales": fact}
 
 
 def gold_summary(gold: dict[str, DataFrame]) -> DataFrame:

@@ -161,17 +161,6 @@ def data_lines(lines: DataFrame, source_file: str) -> DataFrame:
     return lines.where((file_name(F.col("extract_file")) == F.lit(source_file)) & _is_data_line())
 
 
-def stage_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write the data lines once, partitioned by the bronze table they feed, and read them back.
-
-    Each table's parse then reads only its own partition instead of scanning
-    every delivered line again.
-    """
-    tagged = lines.where(_is_data_line()).withColumn("target_table", target_table(F.col("extract_file")))
-    tagged.where(F.col("target_table").isNotNull()).write.partitionBy("target_table").parquet(path)
-    return lines.sparkSession.read.parquet(path)
-
-
 def parse_source_file(lines: DataFrame, source_file: str) -> DataFrame:
     """Parsed lines of one source file (all extract folders) with the bronze layout of its table."""
     return parse_lines(data_lines(lines, source_file), BRONZE[SOURCE_FILES[source_file]])
@@ -191,26 +180,26 @@ def csv_ingest(lines: DataFrame, source_file: str) -> DataFrame:
     return good_rows(parse_source_file(lines, source_file), BRONZE[table])
 
 
-def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
-    """Every line a strict load rejects, across all source files, with its reason.
+def judge_lines(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
+    """All data lines with the table they feed, their fields and the reject reason (NULL if they load).
 
-    The lines are read once: which type a field must have depends on its place and on
-    the table that its file feeds. Reasons are those of ``parse_lines``.
+    The lines of all source files are read once: which type a field must have depends on
+    its place and on the table that its file feeds. Reasons are those of ``parse_lines``.
     """
     table = F.col("target_table")
-    keep = ["extract_file", "line_no", "line", "target_table"]
+    keep = ["extract_file", "line_no", "line", "target_table", "fields"]
     field_counts = F.create_map(*[x for t in SOURCE_FILES.values() for x in (F.lit(t), F.lit(len(BRONZE[t])))])
     split = (
         lines.where(_is_data_line())
         .withColumn("target_table", target_table(F.col("extract_file")))
         .where(table.isNotNull())
-        .select(*keep, F.split(line_body(F.col("line")), ",", -1).alias("_sh_fields"))
+        .withColumn("fields", F.split(line_body(F.col("line")), ",", -1))
     )
     places = range(max(len(BRONZE[t]) for t in SOURCE_FILES.values()))
     values = split.select(
         *keep,
-        (F.size("_sh_fields") == F.try_element_at(field_counts, table)).alias("_sh_count_ok"),
-        *[F.get("_sh_fields", F.lit(i)).alias(_value_col(i)) for i in places],
+        (F.size("fields") == F.try_element_at(field_counts, table)).alias("_sh_count_ok"),
+        *[F.get("fields", F.lit(i)).alias(_value_col(i)) for i in places],
     )
     wrong_type, too_wide = F.lit(False), F.lit(False)
     for i in places:
@@ -229,7 +218,18 @@ def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
     )
     judged = values.select(*keep, reason.alias("reason"))
     # Counting the lines keeps the filter on the reason above the projections, so they aren't repeated inside it.
-    return rejected_lines(judged.observe(Observation(), F.count(F.lit(1)).alias("lines")))
+    return judged.observe(Observation(), F.count(F.lit(1)).alias("lines"))
+
+
+def typed_rows(judged: DataFrame, table: str) -> DataFrame:
+    """The judged lines that load into ``table``, as its typed rows."""
+    good = judged.where((F.col("target_table") == F.lit(table)) & F.col("reason").isNull())
+    return good.select(*[parse_field(F.get("fields", F.lit(i)), f.dataType)[0].alias(f.name) for i, f in enumerate(BRONZE[table])])
+
+
+def quarantine(lines: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
+    """Every line a strict load rejects, across all source files, with its reason."""
+    return rejected_lines(judge_lines(lines, width))
 
 
 def header_report(lines: DataFrame) -> DataFrame:

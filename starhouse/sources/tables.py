@@ -1,17 +1,20 @@
 """Reading delivered tables and writing warehouse tables.
 
 A warehouse table lives in ``<root>/<layer>/<table>/``. Every full refresh
-writes a new version folder and only then appends one row to the table's
-commit log (``_commits``); readers resolve the newest committed version. A
+writes a new version folder and only then adds a note to the table's
+``_commits`` folder; readers resolve the newest committed version. A
 failed or interrupted write therefore leaves the previous version readable,
 never an empty or partial table, and a rerun simply commits another version.
+An append writes a folder of its own and commits it as part of that version.
+Notes are empty files whose names say all, so that reading them takes one
+listing and no Spark job.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from starhouse.config import warehouse_root
 from starhouse.schemas import TEXT_WIDTH, text_columns
 
 COMMIT_LOG = "_commits"
+#: Between the parts of a commit note's name.
+_PARTS = "~"
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -53,6 +58,22 @@ def conform_schema(
     return df.select(*cols)
 
 
+class TooWide(ValueError):
+    """A write that was refused for its wide text; ``columns`` has rows and longest value per offending column."""
+
+    def __init__(self, table: str, columns: dict[str, tuple[int, int]]):
+        super().__init__(f"{table} not written, text too wide in {', '.join(columns)}")
+        self.columns = columns
+
+
+class Commit(NamedTuple):
+    """A committed folder; ``base`` is the version that it was appended to, if it is an append."""
+
+    stamp: str
+    version: str
+    base: str | None = None
+
+
 class TableStore:
     """Layered Parquet tables with atomic replacement and appends."""
 
@@ -61,71 +82,71 @@ class TableStore:
         self.root = (root or warehouse_root(spark)).rstrip("/")
         #: Tables of the session's own warehouse are also views; those of a private store are not.
         self.named = root is None
-        #: Version folders that this store wrote; it never deletes others.
+        #: Folders that this store wrote; it never deletes others.
         self._written: set[str] = set()
 
     # -- locations -----------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _log_path(self, layer: str, table: str) -> str:
-        return f"{self.table_path(layer, table)}/{COMMIT_LOG}"
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        """The file system that holds ``path``, local or remote."""
+        return self._hadoop_path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _commits(self, layer: str, table: str) -> DataFrame | None:
-        try:
-            return self._read_parts(self._log_path(layer, table))
-        except Exception as exc:  # a table never committed has no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def _commits(self, layer: str, table: str) -> list[Commit]:
+        """All commits of a table, oldest first."""
+        path = f"{self.table_path(layer, table)}/{COMMIT_LOG}"
+        files = self._files(path)
+        if not files.exists(self._hadoop_path(path)):
+            return []
+        names = sorted(note.getPath().getName() for note in files.listStatus(self._hadoop_path(path)))
+        return [Commit(*name.split(_PARTS)) for name in names if _PARTS in name]
 
-    def _read_parts(self, path: str) -> DataFrame:
-        """All rows below a folder to which every writer adds a folder of its own."""
-        return self.spark.read.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true").parquet(path)
+    def _folders(self, layer: str, table: str) -> list[list[str]]:
+        """Folders of each committed version and of what was appended to it, newest version first."""
+        log = self._commits(layer, table)
+        replaced = dict.fromkeys(commit.version for commit in reversed(log) if commit.base is None)
+        appended = {version: [c.version for c in log if c.base == version] for version in replaced}
+        return [[f"{self.table_path(layer, table)}/{name}" for name in [version, *appended[version]]] for version in replaced]
 
     def current_version(self, layer: str, table: str) -> str | None:
-        """Folder of the newest committed version, or None for a table never written."""
-        log = self._commits(layer, table)
-        if log is None:
-            return None
-        # Commit time decides; a retried commit of the same version only repeats it.
-        row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-        return None if row is None else f"{self.table_path(layer, table)}/{row.version}"
+        """Path of the newest committed version, or None for a table never written."""
+        folders = self._folders(layer, table)
+        return _one_path(folders[0]) if folders else None
 
     def versions(self, layer: str, table: str) -> list[str]:
-        """Folders of the committed versions that still exist, newest (the current one) first."""
-        log = self._commits(layer, table)
-        if log is None:
-            return []
-        latest = log.groupBy("version").agg(F.max("committed_at").alias("at")).orderBy(F.desc("at"), F.desc("version"))
-        paths = [f"{self.table_path(layer, table)}/{row.version}" for row in latest.collect()]
-        return [path for path in paths if self._files(path).exists(self._hadoop_path(path))]
+        """Paths of the committed versions that still exist, newest (the current one) first."""
+        return [_one_path(folders) for folders in self._folders(layer, table) if self._exists(folders[0])]
+
+    def _exists(self, path: str) -> bool:
+        return self._files(path).exists(self._hadoop_path(path))
 
     def free_old_versions(self, layer: str, table: str, keep: int) -> list[str]:
         """Delete the data of all but the newest ``keep`` committed versions; returns the deleted folders.
 
-        Only versions that this store object wrote are deleted. Versions not yet committed
+        Only folders that this store object wrote are deleted. Versions not yet committed
         are left alone, and so is the current one (``keep`` is at least 1). Doing it
         again deletes nothing.
         """
         if keep < 1:
             raise ValueError("keep must be at least 1: the current version stays")
-        old = [path for path in self.versions(layer, table)[keep:] if path in self._written]
+        left = [folders for folders in self._folders(layer, table) if self._exists(folders[0])]
+        old = [path for folders in left[keep:] for path in reversed(folders) if path in self._written and self._exists(path)]
         for path in old:
-            self._files(path).delete(self._hadoop_path(path), True)
+            self._delete(path)
         return old
 
-    def _hadoop_path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _files(self, path: str):
-        """The file system that holds ``path``, local or remote."""
-        return self._hadoop_path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _delete(self, path: str) -> None:
+        """Delete a folder that this store object wrote."""
+        if path in self._written:
+            self._files(path).delete(self._hadoop_path(path), True)
 
     def has_version(self, layer: str, table: str, version: str) -> bool:
         """True when ``version`` of the table has been committed."""
-        log = self._commits(layer, table)
-        return log is not None and not log.where(F.col("version") == version).isEmpty()
+        return any(commit.version == version for commit in self._commits(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
@@ -133,30 +154,50 @@ class TableStore:
     # -- reads ----------------------------------------------------------------
     def read(self, layer: str, table: str) -> DataFrame:
         """The table as of its newest committed version (a layer scan)."""
+        return self.spark.read.parquet(self._current(layer, table))
+
+    def _current(self, layer: str, table: str) -> str:
         path = self.current_version(layer, table)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return path
 
     # -- writes ---------------------------------------------------------------
     def replace(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> DataFrame:
         """Replace a table's contents atomically and return the new version.
 
-        The rows are written to a new version folder; the commit row is
-        appended only after that write succeeded. Passing a fixed ``version``
-        (for example a streaming batch id) makes a retried write overwrite its
-        own earlier attempt instead of adding another version.
+        The rows are written to a new version folder, which is committed only after that
+        write succeeded. Passing a fixed ``version`` (for example a streaming batch id)
+        makes a retried write overwrite its own earlier attempt instead of adding another
+        version.
         """
         version, path = self.write_version(df, layer, table, version)
         self.commit(layer, table, version)
         return self.spark.read.parquet(path)
 
-    def replace_counted(self, df: DataFrame, layer: str, table: str) -> tuple[DataFrame, int]:
-        """``replace`` that also returns the number of rows written, counted during the write."""
-        rows = Observation()
-        version, path = self.write_version(df.observe(rows, F.count(F.lit(1)).alias("rows")), layer, table)
+    def replace_fitting(self, df: DataFrame, layer: str, table: str, width: int = TEXT_WIDTH) -> DataFrame:
+        """``replace``, but only if no text value has more than ``width`` characters.
+
+        Wide values are counted during the write. If there are any, the written rows are
+        deleted, the table keeps its contents and ``TooWide`` is raised.
+        """
+        texts = text_columns(df.schema)
+        if not texts:
+            return self.replace(df, layer, table)
+        lengths = {name: F.char_length(F.col(name)) for name in texts}
+        found = Observation()
+        counted = df.observe(
+            found,
+            *[F.count_if(length > width).alias(f"rows_{i}") for i, length in enumerate(lengths.values())],
+            *[F.max(length).alias(f"longest_{i}") for i, length in enumerate(lengths.values())],
+        )
+        version, path = self.write_version(counted, layer, table)
+        wide = {name: (found.get[f"rows_{i}"], found.get[f"longest_{i}"]) for i, name in enumerate(texts) if found.get[f"rows_{i}"]}
+        if wide:
+            self._delete(path)
+            raise TooWide(f"{layer}.{table}", wide)
         self.commit(layer, table, version)
-        return self.spark.read.parquet(path), rows.get["rows"]
+        return self.spark.read.parquet(path)
 
     def write_version(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> tuple[str, str]:
         """Write rows as a new, not yet visible version; returns (version, folder). Publish with ``commit``."""
@@ -169,15 +210,17 @@ class TableStore:
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add rows to the current version without truncating, matching columns by name.
 
-        A table never written is created. A rerun adds the rows again. Appends to one
-        table must not run at the same time.
+        Readers see all of the rows or, if the write fails, none. Appends may run at the
+        same time; a replacement that is committed before an append has ended also replaces
+        the appended rows. A table never written is created. A rerun adds the rows again.
         """
-        path = self.current_version(layer, table)
-        if path is None:
+        folders = self._folders(layer, table)
+        if not folders:
             return self.replace(df, layer, table)
-        existing = self.spark.read.parquet(path)
-        df.select(*existing.columns).write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        layout = self.spark.read.parquet(folders[0][0]).schema
+        version, _ = self.write_version(df.select(*[F.col(f.name).cast(f.dataType) for f in layout]), layer, table)
+        self.commit(layer, table, version, folders[0][0].rsplit("/", 1)[-1])
+        return self.read(layer, table)
 
     def append_log(self, df: DataFrame, layer: str, table: str) -> None:
         """Append rows to an append-only log table (no versions), creating it on first use.
@@ -187,21 +230,20 @@ class TableStore:
         df.write.parquet(f"{self.table_path(layer, table)}/{_new_version()}")
 
     def read_log(self, layer: str, table: str) -> DataFrame:
-        return self._read_parts(self.table_path(layer, table))
+        """All rows of a log table, from the folders of every writer."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.table_path(layer, table))
 
     def create_empty(self, schema: StructType, layer: str, table: str) -> DataFrame:
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 
-    def commit(self, layer: str, table: str, version: str) -> None:
-        """Make a written version the table's current contents.
+    def commit(self, layer: str, table: str, version: str, base: str | None = None) -> None:
+        """Make a written version the table's current contents, or a part of its version ``base``.
 
-        The commit row goes to a folder of its own, so that parallel refreshes of a table
-        don't share Spark's temporary files. In the session's warehouse the view
-        ``<layer>.<table>`` then shows the new contents.
+        In the session's warehouse the view ``<layer>.<table>`` then shows the new contents.
         """
-        row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        log = self.spark.createDataFrame(row, "version string, committed_at timestamp_ntz")
-        log.coalesce(1).write.parquet(f"{self._log_path(layer, table)}/{_new_version()}")
+        note = _PARTS.join([_new_version(), version, *([base] if base else [])])
+        path = f"{self.table_path(layer, table)}/{COMMIT_LOG}/{note}"
+        self._files(path).create(self._hadoop_path(path), False).close()
         if self.named:
             self.publish_view(layer, table)
 
@@ -211,14 +253,26 @@ class TableStore:
         Readers query the view by name (``spark.table("gold.fact_sales")``); a
         later replace publishes again to repoint it.
         """
-        path = self.current_version(layer, table)
-        if path is None:
-            raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{path}`")
+        shown = None
+        while (path := self._current(layer, table)) != shown:  # another writer may have committed meanwhile
+            publish_folder(self.spark, layer, table, path)
+            shown = path
         return self.spark.table(f"{layer}.{table}")
 
 
+def publish_folder(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Show the Parquet rows at ``path`` as the view ``<layer>.<name>``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+
+
+def _one_path(folders: list[str]) -> str:
+    """One path for all folders of a version, which lie side by side."""
+    if len(folders) == 1:
+        return folders[0]
+    return folders[0].rsplit("/", 1)[0] + "/{" + ",".join(path.rsplit("/", 1)[-1] for path in folders) + "}"
+
+
 def _new_version() -> str:
     # Zero-padded nanoseconds sort in commit order; the suffix keeps concurrent writers apart.
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

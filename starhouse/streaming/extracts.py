@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starhouse.plans.bronze import QUARANTINE_TABLE
-from starhouse.schemas import BRONZE, SOURCE_FILES
+from starhouse.schemas import SOURCE_FILES
 from starhouse.sources import extract as ex
 from starhouse.streaming.sales import run_to_end, stream_paths
 from starhouse.streaming.sources import table_stream
@@ -33,19 +33,13 @@ def ingest_batch(sink: str):
     """foreachBatch function writing one micro-batch of lines to the bronze targets under ``sink``."""
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
+        judged = ex.judge_lines(lines).persist()
         try:
-            rejects = []
-            for source_file, table in SOURCE_FILES.items():
-                parsed = ex.parse_source_file(lines, source_file)
-                ex.good_rows(parsed, BRONZE[table]).write.mode("overwrite").parquet(f"{sink}/{table}/batch_id={batch_id}")
-                rejects.append(ex.rejected_lines(parsed))
-            quarantined = rejects[0]
-            for r in rejects[1:]:
-                quarantined = quarantined.unionByName(r)
-            quarantined.write.mode("overwrite").parquet(f"{sink}/{QUARANTINE_TABLE}/batch_id={batch_id}")
+            for table in SOURCE_FILES.values():
+                ex.typed_rows(judged, table).write.mode("overwrite").parquet(f"{sink}/{table}/batch_id={batch_id}")
+            ex.rejected_lines(judged).write.mode("overwrite").parquet(f"{sink}/{QUARANTINE_TABLE}/batch_id={batch_id}")
         finally:
-            lines.unpersist()
+            judged.unpersist()
 
     return write
 

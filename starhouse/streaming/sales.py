@@ -21,7 +21,7 @@ from starhouse.config import fresh_path, resolve_as_of, scratch_root, warehouse_
 from starhouse.plans import gold as gd
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE
-from starhouse.sources.tables import TableStore
+from starhouse.sources.tables import TableStore, publish_folder
 from starhouse.streaming.sources import table_stream
 
 SALES = "crm_sales_details"
@@ -88,8 +88,9 @@ def sales_stream_to_silver_job(
     max_files_per_trigger=None,
     sink: str | None = None,
     checkpoint: str | None = None,
+    name: str = "crm_sales_details_stream",
 ) -> DataFrame:
-    """Clean order lines continuously into a silver sales folder; return the folder's rows once caught up.
+    """Clean order lines continuously into the silver table ``name``; return its rows once caught up.
 
     Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived since.
     """
@@ -97,6 +98,7 @@ def sales_stream_to_silver_job(
     sink, checkpoint = stream_paths(spark, "silver-sales", sink, checkpoint)
     sales = table_stream(spark, source_dir, SALES, BRONZE[SALES], max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_append(silver_sales_stream(sales, as_of), sink, checkpoint))
+    publish_folder(spark, "silver", name, sink)
     return spark.read.parquet(sink)
 
 
@@ -121,7 +123,24 @@ def sales_stream_restart_job(
     except StreamingQueryException as stop:
         if "load interrupted" not in str(stop):
             raise
-    return sales_stream_to_silver_job(spark, source_dir, as_of, max_files_per_trigger, sink, checkpoint)
+    return sales_stream_to_silver_job(spark, source_dir, as_of, max_files_per_trigger, sink, checkpoint, "crm_sales_details_drill")
+
+
+def stream_dimensions(spark: SparkSession, source_dir: str, as_of: dt.datetime, checkpoint: str) -> dict[str, DataFrame]:
+    """The dimensions of a fact stream, as they were when it first started.
+
+    The first start publishes the gold dimensions and keeps a copy beside the stream's
+    progress. Later starts read the copy: the dimensions may have been numbered anew since,
+    and the rows already written have the old keys.
+    """
+    kept, gold = TableStore(spark, f"{checkpoint}-dimensions"), TableStore(spark)
+    builders = {"dim_customers": gd.build_dim_customers, "dim_products": gd.build_dim_products}
+    return {
+        name: kept.read("gold", name)
+        if kept.exists("gold", name)
+        else kept.replace(gold.replace(build(spark, source_dir, as_of), "gold", name), "gold", name)
+        for name, build in builders.items()
+    }
 
 
 def fact_sales_stream_job(
@@ -131,16 +150,21 @@ def fact_sales_stream_job(
     max_files_per_trigger=None,
     sink: str | None = None,
     checkpoint: str | None = None,
+    name: str = "fact_sales_stream",
 ) -> DataFrame:
-    """Build fact rows continuously from arriving order lines against the published dimensions.
+    """Build fact rows continuously from arriving order lines into the gold table ``name``.
 
-    Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived since.
+    Called again with the same ``sink`` and ``checkpoint`` it adds only what has arrived
+    since, with the keys of the first start. The dimensions that these keys belong to are
+    published as ``<name>_customers`` and ``<name>_products``.
     """
     as_of = resolve_as_of(spark, as_of)
-    store = TableStore(spark)
-    customers = store.replace(gd.build_dim_customers(spark, source_dir, as_of), "gold", "dim_customers")
-    products = store.replace(gd.build_dim_products(spark, source_dir, as_of), "gold", "dim_products")
     sink, checkpoint = stream_paths(spark, "fact-sales", sink, checkpoint)
+    dims = stream_dimensions(spark, source_dir, as_of, checkpoint)
     sales = table_stream(spark, source_dir, SALES, BRONZE[SALES], max_files_per_trigger=max_files_per_trigger)
-    run_to_end(start_append(fact_sales_stream(sales, as_of, products, customers), sink, checkpoint))
+    run_to_end(start_append(fact_sales_stream(sales, as_of, dims["dim_products"], dims["dim_customers"]), sink, checkpoint))
+    publish_folder(spark, "gold", name, sink)
+    kept = TableStore(spark, f"{checkpoint}-dimensions")
+    for dimension in dims:
+        publish_folder(spark, "gold", dimension.replace("dim", name), kept.current_version("gold", dimension))
     return spark.read.parquet(sink)

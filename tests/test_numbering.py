@@ -65,3 +65,8 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "g long, o long, s string")
     assert sequence_number(empty, [F.col("o").asc()], "n").count() == 0
     assert rank_within(empty, ["g"], [F.col("o").asc()], "rk").count() == 0
+
+
+def test_next_in_group_does_not_join_the_table_to_itself(skewed):
+    plan = next_in_group(skewed, ["g"], order(), "o", "nxt", num_buckets=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "strategy=broadcast" in plan

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.config import resolve_as_of
 from starhouse.plans import bronze as bz
-from starhouse.plans import load_log
+from starhouse.plans import checks, load_log
 from starhouse.plans import refresh as rf
 from starhouse.sources.tables import TableStore
 from tests.conftest import table_dir
@@ -58,8 +58,8 @@ def test_interrupted_silver_refresh_leaves_tables_readable(spark, store):
     assert {t: store.read("silver", t).count() for t in bronze} == counts
 
 
-def test_warehouse_refresh_creates_layers_and_views(spark, store):
-    report = rf.warehouse_refresh(spark, bz.extract_lines(spark, table_dir("sf0.001")), store, resolve_as_of(spark))
+def test_warehouse_refresh_creates_layers_and_views(spark):
+    report = rf.warehouse_refresh(spark, bz.extract_lines(spark, table_dir("sf0.001")), TableStore(spark), resolve_as_of(spark))
     layers = {r.layer for r in report.collect()}
     assert layers == {"bronze", "silver", "gold", "quarantine", "report"}
     assert {r.namespace for r in spark.sql("SHOW DATABASES").collect()} >= {"bronze", "silver", "gold"}
@@ -107,3 +107,16 @@ def test_quarantine_is_complete_after_a_failed_load(spark, store):
     lines = bz.extract_lines(spark, table_dir("sf0.001"))
     every = bz.load_bronze(spark, lines, store, max_errors=None).rejected.count()
     assert bz.load_bronze(spark, lines, store, max_errors=0, raise_on_failure=False).rejected.count() == every
+
+
+def test_private_stores_and_reports_leave_shared_tables_alone(spark, store):
+    shared = TableStore(spark)
+    rows = spark.createDataFrame([(1,)], "customer_key int")
+    for name in rf.GOLD_OBJECTS:
+        shared.replace(rows, "gold", name)
+    as_of = resolve_as_of(spark)
+    rf.load_silver(spark, rf._given_bronze(spark, table_dir("sf0.001")), store, as_of)
+    assert rf.publish_gold(store, rf.silver_tables(store))["fact_sales"].count() > 1
+    checks.orphan_facts_job(spark, table_dir("sf0.001")).count()
+    for name in rf.GOLD_OBJECTS:
+        assert spark.table(f"gold.{name}").count() == 1

@@ -3,10 +3,12 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starhouse.config import resolve_as_of
+from starhouse.plans import gold
 from starhouse.plans import silver as sv
 from starhouse.plans.bronze import extract_lines
 from starhouse.sources import extract as ex
@@ -96,3 +98,26 @@ def test_customers_survive_a_new_checkpoint_and_a_repeated_batch(spark, deliveri
 def test_restart_drill_stops_on_a_single_row(spark, tmp_path):
     pq.write_table(pq.read_table(f"{table_dir('sf0.001')}/crm_sales_details.parquet").slice(0, 1), tmp_path / "crm_sales_details.parquet")
     assert sales.sales_stream_restart_job(spark, str(tmp_path)).count() == 1
+
+
+def test_resumed_fact_stream_keeps_its_keys(spark, deliveries, tmp_path):
+    """A customer who arrives between two runs shifts the numbers of the dimension, not those of the stream."""
+    landing, folders = tmp_path / "landing", {"sink": str(tmp_path / "fact"), "checkpoint": str(tmp_path / "progress")}
+    landing.mkdir()
+    for name in ("crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
+        shutil.copy(f"{table_dir('sf0.001')}/{name}.parquet", landing)
+    for part, more in (("00[01]", False), ("00[23]", True)):
+        for file in Path(deliveries).glob(f"crm_sales_details-{part}.parquet"):
+            shutil.copy(file, landing)
+        if more:
+            customers_now = pq.read_table(landing / "crm_cust_info.parquet")
+            first = customers_now.slice(0, 1)
+            first = first.set_column(0, first.schema.field(0), [[-5]])
+            (landing / "crm_cust_info.parquet").unlink()
+            pq.write_table(pa.concat_tables([first, customers_now]), landing / "crm_cust_info.parquet")
+        got = sales.fact_sales_stream_job(spark, str(landing), **folders)
+    silver = sv.build_silver("crm_sales_details", read_source(spark, table_dir("sf0.001"), "crm_sales_details"), resolve_as_of(spark))
+    named = {side: spark.table(f"gold.fact_sales_stream_{side}") for side in ("products", "customers")}
+    assert same(got, gold.fact_sales(silver, named["products"], named["customers"]))
+    assert same(got, spark.table("gold.fact_sales_stream"))
+    assert named["customers"].where("customer_id = -5").isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path
 from starhouse.schemas import BRONZE
-from starhouse.sources.tables import TableStore, conform_schema
+from starhouse.sources.tables import TableStore, TooWide, conform_schema
 
 
 @pytest.fixture()
@@ -89,3 +89,47 @@ def test_only_old_versions_of_this_store_are_freed(spark, tmp_path):
     assert all(spark.read.parquet(p).count() == 5 for p in uncommitted)
     assert store.free_old_versions("silver", "t", keep=2) == []
     assert store.read("silver", "t").count() == 4
+
+
+def test_failed_append_leaves_the_table_unchanged(spark, store):
+    store.replace(spark.range(3), "silver", "t")
+    store.append(spark.range(3, 5), "silver", "t")
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="boom"):
+        store.append(failing, "silver", "t")
+    assert sorted(r.id for r in store.read("silver", "t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_written_rows_are_unseen_until_the_append_is_committed(spark, store):
+    store.replace(spark.range(3), "silver", "t")
+    reader = store.read("silver", "t")
+    store.write_version(spark.range(9), "silver", "t")
+    assert store.read("silver", "t").count() == 3
+    store.append(spark.range(3), "silver", "t")
+    assert (reader.count(), store.read("silver", "t").count()) == (3, 6)
+
+
+def test_parallel_appends_all_arrive(spark, store):
+    store.replace(spark.range(1), "silver", "t")
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda n: store.append(spark.range(n), "silver", "t"), range(1, 7)))
+    assert store.read("silver", "t").count() == 1 + sum(range(1, 7))
+    store.replace(spark.range(2), "silver", "t")
+    assert store.read("silver", "t").count() == 2
+
+
+def test_named_tables_show_appended_rows(spark):
+    store = TableStore(spark)
+    store.replace(spark.range(2), "silver", "grows")
+    store.append(spark.range(2, 5), "silver", "grows")
+    assert sorted(r.id for r in spark.table("silver.grows").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_wide_text_is_refused_and_the_old_rows_stay(spark, store):
+    old = spark.createDataFrame([("é" * 50, 1)], "a string, b int")
+    store.replace_fitting(old, "silver", "t")
+    with pytest.raises(TooWide) as refused:
+        store.replace_fitting(spark.createDataFrame([("x" * 51, 1), ("y" * 60, 2), (None, 3)], "a string, b int"), "silver", "t")
+    assert refused.value.columns == {"a": (2, 60)}
+    assert store.read("silver", "t").collect() == old.collect()
+    assert store.replace_fitting(spark.range(2), "silver", "n").count() == 2
