@@ -6,12 +6,18 @@ from math import log
 
 import pytest
 
+from starhouse.llm import language_score
 from starhouse.llm.language_score import language_score_job
 
 
-def test_scores_use_runs_of_three_words(spark, tmp_path):
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_scores_use_runs_of_three_words(spark, tmp_path, monkeypatch, blocks):
     rng = random.Random(5)
-    texts = [rng.choices("abcdefgh", k=rng.randint(3, 60)) for _ in range(50)]
+    stock = [f"w{k}" for k in range(200)]
+    texts = [rng.choices(stock, [1 / (k + 1) for k in range(200)], k=rng.randint(1, 60)) for _ in range(80)]
+    if blocks > 1:
+        monkeypatch.setattr(language_score, "BLOCK_CHARS", sum(len(" ".join(t)) for t in texts) // blocks)
+        monkeypatch.setattr(language_score, "SLICE_CHARS", 2000)
     spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     seen = Counter(tuple(t[k : k + n]) for t in texts for n in (1, 2, 3) for k in range(len(t) - n + 1))
     total = sum(map(len, texts))
