@@ -1,9 +1,14 @@
 """Passages that occurred before: find each later occurrence of a key and cut it from the texts.
 
 An occurrence is a range of words of a document with a key that stands for its content.
-Occurrences are compared with their predecessor in the order of key, document and place.
-That happens once inside each block of text and once, for the first ones of each block,
-across all blocks. A passage in a third of all documents thus sends one row per block.
+It may bring the words around it, and then stands for every passage of a given length
+that contains it. Equal passages are sorted together and each is compared with the first
+one in the order of document and place. That happens once inside each block of text and
+once, for the first ones of each block, across all blocks. A passage in a third of all
+documents thus sends one row per block.
+
+A document is known by its id and a hash of its text: rows that repeat one are the same
+document, and texts under one id are different ones.
 """
 
 from __future__ import annotations
@@ -15,95 +20,162 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.words import Words, groups
+from starhouse.llm.words import Words, groups, mix
 
 #: Text handled at once.
 BLOCK_BYTES = 16 << 20
-SCHEMA = "key long, id long, start int, end int, other long, before binary, after binary"
-NAMES = ["key", "id", "start", "end", "other", "before", "after"]
-
-
-def _reach(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading bytes of each row are equal and not zero."""
-    if not a.shape[1]:
-        return np.zeros(len(a), dtype=np.int64)
-    apart = (a != b) | (a == 0)
-    return np.where(apart.any(axis=1), apart.argmax(axis=1), a.shape[1])
-
-
-def _bytes(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), width)
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(rows).tobytes())])
-
-
-def _matched(ids: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray, after: np.ndarray, again: np.ndarray) -> list[pa.Array]:
-    """Ranges of the rows at `again`, extended as far as the previous row agrees; its id is `other`."""
-    left, right = _reach(before[again], before[again - 1]), _reach(after[again], after[again - 1])
-    return [pa.array(ids[again]), pa.array((start[again] - left).astype(np.int32)), pa.array((end[again] + right).astype(np.int32)), pa.array(ids[again - 1])]
-
-
+KINDS = {"key": pa.int64(), "id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "end": pa.int32(), "other": pa.int64(), "before": pa.binary(), "after": pa.binary()}
+SCHEMA = "key long, id long, version long, start int, end int, other long, before binary, after binary"
+RANGES = "id long, version long, start int, end int, other long"
+
+#: A random number for each byte at each place around an occurrence.
+_LEFT, _RIGHT = mix(np.arange(1, 2 * 256 * 256 + 1, dtype=np.uint64)).reshape(2, 256, 256)
+
+
+def _sums(around: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hash of the first 0, 1, 2, … bytes of each row."""
+    out = np.zeros((len(around), around.shape[1] + 1), dtype=np.uint64)
+    np.cumsum(codes[np.arange(around.shape[1]), around], axis=1, out=out[:, 1:])
+    return out
+
+
+def _reach(around: np.ndarray) -> np.ndarray:
+    """How many words of the text stand in each row, before the zeros behind its end."""
+    return (around != 0).sum(axis=1)
+
+
+class Occurrences:
+    """Occurrences sorted by key, document and place; `before` and `after` hold a byte per word around them."""
+
+    def __init__(self, columns: dict[str, np.ndarray]):
+        order = np.lexsort(tuple(columns[c] for c in ("start", "version", "id", "key")))
+        self.columns = {name: column[order] for name, column in columns.items()}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.columns[name]
+
+    def take(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: column[rows] for name, column in self.columns.items()}
+
+    def _passages(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each passage that contains an occurrence, by the number of words before it, and which ones there are."""
+        before, after, key = self["before"][rows], self["after"][rows], self["key"][rows].view(np.uint64)
+        left = np.arange(before.shape[1] + 1)
+        right = after.shape[1] - left if after.shape[1] else left
+        there = (left <= _reach(before)[:, None]) & (right <= _reach(after)[:, None])
+        return mix(key[:, None] + _sums(before, _LEFT) + _sums(after, _RIGHT)[:, right] + left.astype(np.uint64)), there
+
+    def compare(self) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+        """The ranges that occurred before, the rows they come from, and the rows with a passage that is the first of its kind."""
+        key = self["key"]
+        same = key[1:] == key[:-1]
+        rows = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False)) if len(key) else np.zeros(0, dtype=np.int64)
+        alone = np.ones(len(key), dtype=bool)
+        alone[rows] = False
+        passages, there = self._passages(rows)
+        at, left = np.nonzero(there)
+        _, first, kind = np.unique(passages[there], return_index=True, return_inverse=True)
+        first = at[first][kind]  # in the order of rows, as `np.nonzero` goes by rows
+        ids, versions, starts = (self[c][rows] for c in ("id", "version", "start"))
+        again = (ids[at] != ids[first]) | (versions[at] != versions[first]) | (starts[at] != starts[first])
+        leading = np.concatenate([np.flatnonzero(alone), rows[np.unique(first)]])
+        # The passages of one occurrence overlap in it, so together they are one range.
+        at, left, first = at[again], left[again], first[again]
+        some, low = np.unique(at, return_index=True)
+        high = np.append(low[1:], len(at)) - 1 if len(at) else low
+        found = {
+            "id": ids[some],
+            "version": versions[some],
+            "start": starts[some] - left[high],
+            "end": self["end"][rows][some] + (self["after"].shape[1] - left[low] if self["after"].shape[1] else 0),
+            "other": ids[first[high]] if len(at) else ids[:0],
+        }
+        return found, rows[some], np.sort(leading)
+
+
+def _batch(columns: dict[str, np.ndarray], names: str) -> pa.RecordBatch:
+    """The columns as a batch with the given layout; missing ones are null."""
+    count, out = len(columns["id"]), {}
+    for name in (part.split()[0] for part in names.split(", ")):
+        column = columns.get(name)
+        if column is None:
+            out[name] = pa.nulls(count, KINDS[name])
+        elif column.ndim == 2:
+            offsets = pa.array(np.arange(count + 1) * column.shape[1], pa.int32())
+            out[name] = pa.Array.from_buffers(pa.binary(), count, [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(column).tobytes())])
+        else:
+            out[name] = pa.array(column.astype(KINDS[name].to_pandas_dtype(), copy=False))
+    return pa.record_batch(out)
+
+
+#: Gives the key, row, first word and word after the last one of each occurrence in a block, and the words
+#: before and after it as bytes (never 0), nearest first, padded with 0.
 Finder = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _inside(find: Finder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches, size=BLOCK_BYTES):
-            words = Words(batch.column("text"))
-            key, row, start, end, before, after = find(words)
-            ids = np.asarray(batch.column("id"))[row]
-            order = np.lexsort((start, ids, key))
-            key, ids, start, end, before, after = (x[order] for x in (key, ids, start, end, before, after))
-            again = np.flatnonzero(key[1:] == key[:-1]) + 1
-            first = np.ones(len(key), dtype=bool)
-            first[again] = False
-            if len(again):
-                none = pa.nulls(len(again), pa.binary())
-                yield pa.record_batch([pa.nulls(len(again), pa.int64()), *_matched(ids, start, end, before, after, again), none, none], NAMES)
-            if first.any():
-                ints = [pa.array(x[first].astype(np.int32)) for x in (start, end)]
-                yield pa.record_batch([pa.array(key[first].view(np.int64)), pa.array(ids[first]), *ints, pa.nulls(int(first.sum()), pa.int64()), _binary(before[first]), _binary(after[first])], NAMES)
+            key, row, start, end, before, after = find(Words(batch.column("text")))
+            # An occurrence too near to both ends of its text is in no passage.
+            long = _reach(before) + _reach(after) >= after.shape[1]
+            ids, versions = (np.asarray(batch.column(c))[row[long]] for c in ("id", "version"))
+            block = Occurrences({"key": key[long].view(np.int64), "id": ids, "version": versions, "start": start[long], "end": end[long], "before": before[long], "after": after[long]})
+            found, _, leading = block.compare()
+            if len(found["id"]):
+                yield _batch(found, SCHEMA)
+            if len(leading):
+                yield _batch(block.take(leading), SCHEMA)
 
     return run
 
 
+def _columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    out = {name: np.asarray(batch.column(name)) for name in ("key", "id", "version", "start", "end")}
+    for name in ("before", "after"):
+        rows = batch.column(name).to_pylist()
+        out[name] = np.frombuffer(b"".join(rows), dtype=np.uint8).reshape(len(rows), len(rows[0]))
+    return out
+
+
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted occurrences with their predecessors; ranges found before pass through."""
-    last = None
+    """Compare sorted occurrences of all blocks; ranges found before pass through.
+
+    Of the last key, the rows that lead are carried on to the next batch.
+    """
+    carried: dict[str, np.ndarray] | None = None
     for batch in batches:
         ready = batch.filter(batch.column("key").is_null())
         if len(ready):
-            yield ready.select(["id", "start", "end", "other"])
+            yield ready.select([part.split()[0] for part in RANGES.split(", ")])
         batch = batch.filter(batch.column("key").is_valid())
         if not len(batch):
             continue
-        if last is not None:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        last = batch.slice(len(batch) - 1)
-        key = np.asarray(batch.column("key"))
-        again = np.flatnonzero(key[1:] == key[:-1]) + 1
-        if len(again):
-            rows = np.unique(np.concatenate([again - 1, again]))
-            at = np.searchsorted(rows, again)
-            some = batch.take(pa.array(rows))
-            before, after = (_bytes(some.column(c), len(some.column(c)[0].as_py())) for c in ("before", "after"))
-            ids, start, end = (np.asarray(some.column(c)) for c in ("id", "start", "end"))
-            yield pa.record_batch(_matched(ids, start, end, before, after, at), ["id", "start", "end", "other"])
+        columns = _columns(batch)
+        columns["new"] = np.ones(len(batch), dtype=bool)
+        if carried is not None:
+            columns = {name: np.concatenate([carried[name], column]) for name, column in columns.items()}
+        rows = Occurrences(columns)
+        found, at, leading = rows.compare()
+        new = rows["new"][at]
+        if new.any():
+            yield _batch({name: column[new] for name, column in found.items()}, RANGES)
+        carried = rows.take(leading[rows["key"][leading] == rows["key"][-1]])
+        carried["new"] = np.zeros(len(carried["key"]), dtype=bool)
 
 
-def later_occurrences(docs: DataFrame, find: Finder) -> DataFrame:
-    """(id, start, end, other): word ranges of the documents (id, text) that occurred before, in `other`.
+def documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, version, text): the rows with an id, and a hash that tells texts under one id apart."""
+    text = F.col(text_column).cast("string")
+    return docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).where("id IS NOT NULL")
 
-    `find` gives for each occurrence its key, row, first word, word after the last one,
-    and the surrounding words as bytes (never 0), nearest first, padded with 0.
-    """
-    found = docs.where("id IS NOT NULL").mapInArrow(_inside(find), SCHEMA)
+
+def later_occurrences(docs: DataFrame, find: Finder) -> DataFrame:
+    """(id, version, start, end, other): word ranges of the `documents` that occurred before, in `other`."""
+    found = docs.mapInArrow(_inside(find), SCHEMA)
     # Ranges that are ready have no key; their ids spread them.
-    dealt = found.repartition(F.coalesce("key", F.xxhash64("id", "start"))).sortWithinPartitions("key", "id", "start")
-    return dealt.mapInArrow(_across, "id long, start int, end int, other long")
+    dealt = found.repartition(F.coalesce("key", F.xxhash64("id", "start"))).sortWithinPartitions("key", "id", "version", "start")
+    return dealt.mapInArrow(_across, RANGES)
 
 
 #: Gives for a block of words a test whether the range from one word up to another may be cut.
@@ -140,11 +212,11 @@ def _cut(enough: Enough) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def without_ranges(docs: DataFrame, ranges: DataFrame, enough: Enough) -> DataFrame:
-    """Documents (id, text) that lose the ranges which `enough` accepts, touching ranges taken together.
+    """The `documents` that lose the ranges which `enough` accepts, touching ranges taken together.
 
     Returns id, n_removed_words, removed (word ranges), first_in (where they occurred before) and the text left.
     """
-    per_id = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end", "other")).alias("ranges"))
-    return docs.join(per_id, "id").mapInArrow(
+    per_text = ranges.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end", "other")).alias("ranges"))
+    return docs.join(per_text, ["id", "version"]).mapInArrow(
         _cut(enough), "id long, n_removed_words long, removed array<struct<start:int,end:int>>, first_in array<long>, text string"
     )

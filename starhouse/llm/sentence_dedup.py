@@ -6,9 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starhouse.llm.repeats import Enough, Finder, later_occurrences, without_ranges
+from starhouse.llm.repeats import Enough, Finder, documents, later_occurrences, without_ranges
 from starhouse.llm.words import Words, grams, run_hashes
 
 #: Long passages without full stops are parted too: after one pair of words in PART, which
@@ -75,10 +74,10 @@ def sentence_dedup(docs: DataFrame, sentences: int = 3, run_words: int = 12, lea
 
     Returns the documents that change: the id, n_removed_words, removed (word ranges),
     first_in (documents where the runs occurred before) and the text left. Words compare
-    without case. Rows with a null id or text take no part; rows that repeat an id count
-    as one document for the order.
+    without case. Rows with a null id or text take no part. Rows that repeat id and text are
+    one document and lose the same; different texts under one id are different documents.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = documents(docs, id_column, text_column)
     return without_ranges(rows, later_occurrences(rows, _runs(sentences, run_words)), _enough(sentences, least_words)).withColumnRenamed("id", id_column)
 
 

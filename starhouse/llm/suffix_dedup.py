@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starhouse.llm.repeats import Finder, later_occurrences, without_ranges
+from starhouse.llm.repeats import Finder, documents, later_occurrences, without_ranges
 from starhouse.llm.words import Words, grams
 
 #: Words whose hash selects a position.
@@ -45,8 +44,7 @@ def _suffixes(length: int) -> Finder:
         inside = at + prefix <= words.bounds[row + 1]
         at, row = at[inside], row[inside]
         short = np.concatenate([(words.hashes % np.uint64(255)).astype(np.uint8) + np.uint8(1), [np.uint8(0)]])
-        place = np.arange(length - prefix)
-        left, right = at[:, None] - 1 - place, at[:, None] + prefix + place
+        left, right = at[:, None] - 1 - np.arange(window - 1), at[:, None] + prefix + np.arange(length - prefix)
         before = short[np.where(left >= words.bounds[row][:, None], left, -1)]
         after = short[np.where(right < words.bounds[row + 1][:, None], right, -1)]
         start = at - words.bounds[row]
@@ -60,18 +58,19 @@ def suffix_dedup(docs: DataFrame, length: int = 50, id_column: str = "doc_id", t
     """Cut passages of at least `length` words that an earlier document, or the same one earlier, has.
 
     Suffixes are kept only at positions that their content selects, about one in sixteen,
-    so that equal passages keep equal positions. They are sorted by their first words,
-    then by document and place, and each is compared with the one before it. Matches are
-    extended left and right. The next selected position is never further away than the
-    extension reaches, so long passages are joined from several matches.
+    so that equal passages keep equal positions. They are sorted by their first words, and
+    equal ones by the words around them. Each match is extended left and right as far as
+    all passages of `length` words around it occurred before. Every such passage holds a
+    selected position near its start, so none is missed, whatever else quotes a part of it.
 
     Returns the documents that change: the id, n_removed_words, removed (word ranges),
     first_in (documents where the passages occurred before) and the text left. Words
-    compare without case. Rows with a null id or text take no part; rows that repeat an
-    id count as one document for the order. At a passage's edge one differing word in
-    255 is taken as equal.
+    compare without case. Rows with a null id or text take no part. Rows that repeat id
+    and text are one document and lose the same; different texts under one id are
+    different documents. Next to the words that match exactly, one differing word in 255
+    is taken as equal.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = documents(docs, id_column, text_column)
     return without_ranges(rows, later_occurrences(rows, _suffixes(length)), lambda words: lambda start, end: end - start >= length).withColumnRenamed("id", id_column)
 
 
