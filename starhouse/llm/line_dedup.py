@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.quality_rules import BLANKS
+from starhouse.llm.shared import join_side
 
 #: Sketches of 2**12 registers estimate within 1.6% of the count in two of three cases.
 SKETCH_BITS = 12
@@ -25,12 +26,14 @@ def spread_lines(docs: DataFrame, min_sites: int, site_column: str = "source", t
         docs.select(F.col(site_column).cast("string").alias("site"), F.explode(F.split(F.col(text_column), "\n")).alias("line"))
         .select("site", line_hash(F.col("line")).alias("line"))
         .where("site IS NOT NULL AND line IS NOT NULL")
+        # A line that a site repeats on every page counts once.
+        .distinct()
     )
     sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     low, high = min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1
     sure = sites.where(F.col("sites") > high).select("line")
     near = sites.where(F.col("sites").between(low, high)).select("line")
-    exact = lines.join(near, "line").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    exact = lines.join(near, "line").groupBy("line").agg(F.count("*").alias("sites"))
     return sure.union(exact.where(F.col("sites") >= min_sites).select("line"))
 
 
@@ -45,23 +48,23 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 5, site_column: str = "so
     Null and empty texts stay as they are. Rows with a null site lose lines but give no
     site. Repeated rows change alike. An existing column n_removed_lines is replaced.
     """
-    text, key = F.col(text_column), "_text_key"
-    keyed = docs.drop("n_removed_lines").withColumn(key, F.xxhash64(text_column))
-    spread = spread_lines(docs, min_sites, site_column, text_column)
+    docs = docs.drop("n_removed_lines")
+    text, lines = F.col("text"), F.split("text", "\n")
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
     found = (
-        keyed.select(key, F.explode(F.split(text, "\n")).alias("line"))
-        .select(key, line_hash(F.col("line")).alias("line"))
-        .join(spread, "line")
-        .groupBy(key)
-        .agg(F.collect_set("line").alias("_spread"))
+        keyed.select("key", F.explode(lines).alias("line"))
+        .select("key", line_hash(F.col("line")).alias("line"))
+        .join(join_side(spread_lines(docs, min_sites, site_column, text_column)), "line")
+        .groupBy("key")
+        .agg(F.collect_set("line").alias("spread"))
     )
-    left = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_spread", line_hash(line)), F.lit(False)))
-    joined = keyed.join(found, key, "left").withColumn("_left", F.when(F.col("_spread").isNotNull(), left))
-    cleaned = F.array_join("_left", "\n")
-    whole = F.col("_left").isNull() | ~F.exists("_left", lambda line: line_hash(line).isNotNull())
+    left = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("spread", line_hash(line)), F.lit(False)))
+    joined = keyed.join(found, "key", "left").withColumn("left", F.when(F.col("spread").isNotNull(), left))
+    whole = F.col("left").isNull() | ~F.exists("left", lambda line: line_hash(line).isNotNull())
+    cleaned = F.when(whole, text).otherwise(F.array_join("left", "\n"))
     return joined.select(
-        *[(F.when(whole, text).otherwise(cleaned).alias(c) if c == text_column else F.col(f"`{c}`")) for c in docs.columns if c != "n_removed_lines"],
-        F.when(whole, 0).otherwise(F.size(F.split(text, "\n")) - F.size("_left")).alias("n_removed_lines"),
+        *[(cleaned if c == text_column else F.col("doc").getField(c)).alias(c) for c in docs.columns],
+        F.when(whole, 0).otherwise(F.size(lines) - F.size("left")).alias("n_removed_lines"),
     )
 
 

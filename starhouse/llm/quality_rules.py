@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +13,13 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that it for was on are as with by "
-    "der die das und ist zu den von mit sich im ein eine für auf "
-    "le la les de des du et en un une est que qui pour dans "
-    "el los las del y una por con para se no es al lo"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that it for was on are as with by".split(),
+    "de": "der die das und ist in zu den von mit sich im ein eine für auf es".split(),
+    "fr": "le la les de des du et en un une est que qui pour dans".split(),
+    "es": "de la el los las del y en que un una por con para se no es al lo".split(),
+}
 
 
 class Rule(NamedTuple):
@@ -99,13 +99,18 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], base_rules: Sequence[Rule], text_column: str) -> DataFrame:
+def _judged(
+    docs: DataFrame, rules: Sequence[Rule], base_rules: Sequence[Rule], text_column: str, language_column: str, stop_words: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Each row as the struct `doc`, with its measures and the rules it breaks."""
     text = F.col("text")
-    out = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"))
-    out = out.select("doc", *[c.alias(k) for k, c in text_measures(text).items()])
+    language = F.col(language_column) if language_column in docs.columns else F.lit(None)
+    known = F.lit(None).cast("array<string>")
+    for name, listed in stop_words.items():
+        known = F.when(F.col("language") == name, F.array(*[F.lit(w) for w in listed])).otherwise(known)
+    out = docs.select(F.struct("*").alias("doc"), F.col(text_column).cast("string").alias("text"), language.cast("string").alias("language"))
+    out = out.select("doc", known.alias("_known"), *[c.alias(k) for k, c in text_measures(text).items()])
     words, lines = F.col("_words"), F.col("_lines")
-    stop_words = F.array(*[F.lit(w) for w in STOP_WORDS])
     out = out.select(
         "doc",
         F.size(words).cast("long").alias("n_words"),
@@ -114,7 +119,7 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], base_rules: Sequence[Rule],
         F.size(lines).alias("_n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.transform(words, lambda w: F.xxhash64(w)).alias("_hashes"),
-        F.size(F.filter(words, lambda w: F.array_contains(stop_words, F.lower(w)))).alias("_stop_words"),
+        F.when(F.col("_known").isNotNull(), F.size(F.filter(words, lambda w: F.array_contains("_known", F.lower(w))))).alias("_stop_words"),
     )
     hashes = F.col("_hashes")
     out = out.withColumns(
@@ -134,7 +139,15 @@ def _judged(docs: DataFrame, rules: Sequence[Rule], base_rules: Sequence[Rule],
     return out.withColumns({"_base": _broken(base_rules), "_more": _broken(rules)})
 
 
-def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def quality_rules(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    base_rules: Sequence[Rule] = BASE_RULES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+    stop_words: Mapping[str, Sequence[str]] = STOP_WORDS,
+) -> DataFrame:
     """Measure every text and judge it by two tables of thresholds.
 
     Returns one row per input row: the id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -142,10 +155,13 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
     broken_rules. Words are runs without white space. Repeated words are those inside
     windows of eight words that occur more than once in the text.
 
+    The share of stop words is only judged in languages that `stop_words` lists; a text in
+    another language, or without one, passes that rule.
+
     Null and empty texts have zero words and fail. Repeated rows are judged alike, rows
     with a null id like others; further columns are ignored.
     """
-    return _judged(docs, rules, base_rules, text_column).select(
+    return _judged(docs, rules, base_rules, text_column, language_column, stop_words).select(
         F.col("doc").getField(id_column).alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.size("_base") > 0).alias("base_failed"),
         ((F.size("_base") == 0) & (F.size("_more") == 0)).alias("kept"),
@@ -153,11 +169,18 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Se
     )
 
 
-def drop_poor(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES, text_column: str = "text") -> DataFrame:
+def drop_poor(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    base_rules: Sequence[Rule] = BASE_RULES,
+    text_column: str = "text",
+    language_column: str = "lang",
+    stop_words: Mapping[str, Sequence[str]] = STOP_WORDS,
+) -> DataFrame:
     """The rows whose text breaks no rule, with all their columns."""
     good = (F.size("_base") == 0) & (F.size("_more") == 0)
     # A plain filter would be moved below the projections, with a copy of every measure for each use.
-    kept = _judged(docs, rules, base_rules, text_column).select(F.explode_outer(F.when(good, F.array("doc"))).alias("doc"))
+    kept = _judged(docs, rules, base_rules, text_column, language_column, stop_words).select(F.explode_outer(F.when(good, F.array("doc"))).alias("doc"))
     return kept.where("doc IS NOT NULL").select("doc.*")
 
 

@@ -24,6 +24,8 @@ from starhouse.llm.words import Words, groups, mix
 
 #: Text handled at once.
 BLOCK_BYTES = 16 << 20
+#: Occurrences handed on at once.
+ROWS = 1 << 16
 KINDS = {"key": pa.int64(), "id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "end": pa.int32(), "other": pa.int64(), "before": pa.binary(), "after": pa.binary()}
 SCHEMA = "key long, id long, version long, start int, end int, other long, before binary, after binary"
 RANGES = "id long, version long, start int, end int, other long"
@@ -113,19 +115,24 @@ def _batch(columns: dict[str, np.ndarray], names: str) -> pa.RecordBatch:
 Finder = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
+def _occurrences(batch: pa.RecordBatch, find: Finder) -> Occurrences:
+    key, row, start, end, before, after = find(Words(batch.column("text")))
+    # An occurrence too near to both ends of its text is in no passage.
+    long = _reach(before) + _reach(after) >= after.shape[1]
+    ids, versions = (np.asarray(batch.column(c))[row[long]] for c in ("id", "version"))
+    places = {"start": start[long].astype(np.int32), "end": end[long].astype(np.int32)}
+    return Occurrences({"key": key[long].view(np.int64), "id": ids, "version": versions, **places, "before": before[long], "after": after[long]})
+
+
 def _inside(find: Finder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches, size=BLOCK_BYTES):
-            key, row, start, end, before, after = find(Words(batch.column("text")))
-            # An occurrence too near to both ends of its text is in no passage.
-            long = _reach(before) + _reach(after) >= after.shape[1]
-            ids, versions = (np.asarray(batch.column(c))[row[long]] for c in ("id", "version"))
-            block = Occurrences({"key": key[long].view(np.int64), "id": ids, "version": versions, "start": start[long], "end": end[long], "before": before[long], "after": after[long]})
+            block = _occurrences(batch, find)
             found, _, leading = block.compare()
             if len(found["id"]):
                 yield _batch(found, SCHEMA)
-            if len(leading):
-                yield _batch(block.take(leading), SCHEMA)
+            for at in range(0, len(leading), ROWS):
+                yield _batch(block.take(leading[at : at + ROWS]), SCHEMA)
 
     return run
 

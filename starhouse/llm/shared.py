@@ -6,8 +6,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.config import materialize
+
 #: Bits of a key filter (2 MB), whatever the number of keys.
 FILTER_BITS = 1 << 24
+#: Keys that are sent to every task at most (8 MB); more are joined by a shuffle.
+SENT_KEYS = 1_000_000
+
+
+def join_side(keys: DataFrame) -> DataFrame:
+    """64-bit keys, written and counted, to join with; few ones are broadcast, so that the other side stays in place."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
 
 
 def key_filter(keys: DataFrame, key: Column) -> np.ndarray:

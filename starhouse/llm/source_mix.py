@@ -70,9 +70,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_column: st
     repeated rows get places like others. An existing column position is replaced.
     """
     docs = docs.drop("position")
-    names = docs.columns
     source = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
-    rows = docs.withColumns({"_source": source, "_hash": F.xxhash64(id_column)})
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("_id"), source.alias("_source"), F.xxhash64(id_column).alias("_hash"))
     counts = rows.groupBy(F.col("_source").alias("source")).agg(F.count("*").alias("docs"))
     if weights is None:
         weighed = counts.withColumn("weight", F.sqrt("docs"))
@@ -93,10 +92,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_column: st
     rows = rows.withColumn("_bucket", F.pmod("_hash", "_buckets"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_n")).select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_source", "_bucket").orderBy(F.col(id_column))
+    inside = Window.partitionBy("_source", "_bucket").orderBy("_id")
     placed = rows.withColumn("_number", F.row_number().over(inside) - 1).join(offsets, ["_source", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
     position = slot(F.floor(F.col("_number") / BLOCK), F.col("_path")) * BLOCK + F.col("_number") % BLOCK
-    return placed.select(*[F.col(f"`{c}`") for c in names], position.alias("position"))
+    return placed.select("doc.*", position.alias("position"))
 
 
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
