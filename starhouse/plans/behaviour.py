@@ -127,3 +127,55 @@ FROM pairs JOIN orders ON orders.p = pairs.p
 WINDOW w AS (PARTITION BY pairs.p ORDER BY pairs.n DESC, q)
 QUALIFY row_number() OVER w <= 5
 """
+
+
+def order_backlog(sales: DataFrame) -> DataFrame:
+    """Per calendar day: order lines placed, shipped and waiting, what the waiting ones are worth, and how many are overdue.
+
+    A line waits from its order day until the day before it ships, and is overdue from the
+    day after it was due. Lines without a plausible order or ship date, or shipped before
+    they were ordered, don't count. Each line changes the totals on three days at most, so
+    the running totals go over one row per day.
+    """
+    valid = lambda day: F.col(day).between(FIRST_ORDER_DAY, LAST_ORDER_DAY)
+    lines = sales.where(valid("sls_order_dt") & valid("sls_ship_dt") & (F.col("sls_ship_dt") >= F.col("sls_order_dt")))
+    late = F.when(valid("sls_due_dt"), F.greatest("sls_order_dt", F.date_add("sls_due_dt", 1)))
+    changes = lines.select("sls_order_dt", "sls_ship_dt", F.coalesce("sls_sales", F.lit(0)).cast("long").alias("amount"), late.alias("late")).selectExpr(
+        """inline(array(
+            struct(sls_order_dt AS day, 1 AS ordered, 0 AS shipped, amount, 0 AS overdue),
+            struct(sls_ship_dt AS day, 0 AS ordered, 1 AS shipped, -amount AS amount, if(late < sls_ship_dt, -1, 0) AS overdue),
+            struct(if(late < sls_ship_dt, late, sls_order_dt) AS day, 0 AS ordered, 0 AS shipped, 0L AS amount, if(late < sls_ship_dt, 1, 0) AS overdue)))"""
+    )
+    sums = [F.sum(c).alias(c) for c in ("ordered", "shipped", "amount", "overdue")]
+    daily = changes.groupBy("day").agg(*sums)
+    days = lines.agg(F.min("sls_order_dt").alias("first"), F.max("sls_ship_dt").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # one row per day of the valid range at most
+    filled = days.join(daily, "day", "left").na.fill(0)
+    return filled.select(
+        "day",
+        F.col("ordered").alias("ordered_lines"),
+        F.col("shipped").alias("shipped_lines"),
+        F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("open_lines"),
+        F.sum("amount").over(so_far).alias("open_amount"),
+        F.sum("overdue").over(so_far).alias("overdue_lines"),
+    )
+
+
+def order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines waiting to ship on every day, with their worth and how many were overdue."""
+    raw = read_source(spark, source_dir, "crm_sales_details", BRONZE["crm_sales_details"])
+    return order_backlog(sv.build_silver("crm_sales_details", raw, resolve_as_of(spark)))
+
+
+# Every day compared with every order line.
+ORDER_BACKLOG_SQL = f"""
+WITH s AS (
+  SELECT sls_order_dt AS ordered, sls_ship_dt AS shipped, sls_due_dt AS due, sls_sales AS amount FROM ({sv.SILVER_SALES_SQL}) c
+  WHERE sls_order_dt BETWEEN DATE '1900-01-01' AND DATE '2050-01-01' AND sls_ship_dt BETWEEN sls_order_dt AND DATE '2050-01-01'),
+days AS (SELECT CAST(unnest(generate_series(min(ordered), max(shipped), INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT day, count(*) FILTER (WHERE ordered = day) AS ordered_lines, count(*) FILTER (WHERE shipped = day) AS shipped_lines,
+  count(*) FILTER (WHERE ordered <= day AND shipped > day) AS open_lines,
+  CAST(coalesce(sum(amount) FILTER (WHERE ordered <= day AND shipped > day), 0) AS BIGINT) AS open_amount,
+  count(*) FILTER (WHERE ordered <= day AND shipped > day AND due < day AND due >= DATE '1900-01-01') AS overdue_lines
+FROM days CROSS JOIN s GROUP BY day
+"""

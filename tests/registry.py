@@ -83,6 +83,7 @@ JOBS_WITH_SQL = {
         behaviour.customer_retention_cohorts_job,
         behaviour.CUSTOMER_RETENTION_COHORTS_SQL,
     ),
+    "order_backlog": (behaviour.order_backlog_job, behaviour.ORDER_BACKLOG_SQL),
     "products_bought_together": (behaviour.products_bought_together_job, behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "layer_catalog": (refresh.layer_catalog_job, refresh.LAYER_CATALOG_SQL),
     "version_retention": (refresh.version_retention_job, refresh.VERSION_RETENTION_SQL),

@@ -90,3 +90,19 @@ def test_companions_count_each_order_once(spark):
     sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
     got = sorted(tuple(r) for r in behaviour.products_bought_together(sales, companions=1).collect())
     assert got == [("A", 1, "B", 2, 2 / 3), ("B", 1, "A", 2, 1.0), ("C", 1, "A", 1, 1.0)]
+
+
+def test_backlog_of_hand_made_lines(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    rows = [
+        (day(1), day(4), day(2), 10),  # waits three days, overdue on the third
+        (day(2), day(2), day(1), 5),  # shipped at once
+        (day(2), day(3), None, None),
+        (day(5), day(4), day(6), 99),  # shipped before it was ordered
+        (None, day(9), day(9), 99),
+        (day(6), day(7), day(1), 7),  # due before it was ordered
+    ]
+    sales = spark.createDataFrame(rows, "sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int")
+    got = [tuple(r)[1:] for r in behaviour.order_backlog(sales).orderBy("day").collect()]
+    assert got == [(1, 0, 1, 10, 0), (2, 1, 2, 10, 0), (0, 1, 1, 10, 1), (0, 1, 0, 0, 0), (0, 0, 0, 0, 0), (1, 0, 1, 7, 1), (0, 1, 0, 0, 0)]
+    assert behaviour.order_backlog(sales.limit(0)).count() == 0
