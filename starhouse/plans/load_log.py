@@ -13,7 +13,7 @@ LOG_SCHEMA = "layer string, table_name string, status string, row_count bigint,
 
 
 class Entry(NamedTuple):
-    """How the load of one table went: 'loaded', 'failed', or 'skipped' after the failure of another one."""
+    """How the load of one table went: 'loaded', 'failed', 'skipped' after the failure of another one, or 'refused' with its delivery."""
 
     layer: str
     table_name: str

@@ -76,10 +76,11 @@ def country_label(c):
     return fn.decode_with_fallback(c, F.upper(fn.trim_spaces(c)), COUNTRY, UNKNOWN)
 
 
-def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Latest cleaned row per non-NULL customer id."""
-    latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], customer_version_order())
+def silver_customers(raw: DataFrame, as_of: dt.datetime, per: tuple[str, ...] = ()) -> DataFrame:
+    """Latest cleaned row per non-NULL customer id, within each value of the columns ``per`` if given."""
+    latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), [*per, "cst_id"], customer_version_order())
     return latest.select(
+        *per,
         "cst_id",
         "cst_key",
         fn.trim_spaces("cst_firstname").alias("cst_firstname"),

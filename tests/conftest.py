@@ -22,6 +22,8 @@ SOURCE_TABLES = [
     "erp_px_cat_g1v2",
     "crm_sales_details",
     "raw_extract_lines",
+    "crm_cust_deliveries",
+    "crm_registrations",
 ]
 
 
