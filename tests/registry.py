@@ -1,6 +1,6 @@
 """Jobs of the library paired with their reference SQL, for the comparison tests."""
 
-from starhouse.plans import behaviour, bronze, checks, deliveries, gold, guarded, history, quality, refresh, silver
+from starhouse.plans import behaviour, bronze, checks, deliveries, gold, guarded, history, quality, refresh, registrations, silver
 from starhouse.streaming import customers, extracts, sales
 
 JOBS_WITH_SQL = {
@@ -89,4 +89,5 @@ JOBS_WITH_SQL = {
     "version_retention": (refresh.version_retention_job, refresh.VERSION_RETENTION_SQL),
     "delivery_change_history": (deliveries.delivery_change_history_job, deliveries.DELIVERY_CHANGE_HISTORY_SQL),
     "guarded_refresh": (guarded.guarded_refresh_job, guarded.GUARDED_REFRESH_SQL),
+    "duplicate_customers": (registrations.duplicate_customers_job, registrations.DUPLICATE_CUSTOMERS_SQL),
 }
