@@ -13,15 +13,16 @@ def file_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files matching ``file_glob`` in ``folder`` as they arrive, with a fixed schema.
+    """Stream the Parquet tables matching ``file_glob`` in ``folder`` as they arrive, with a fixed schema.
 
+    A table may be a single file or a folder of part files, as Spark writes it.
     ``max_files_per_trigger`` bounds each micro-batch so a large backlog is
     processed in steps rather than in one batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType, **options) -> DataFrame:

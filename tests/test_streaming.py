@@ -33,6 +33,19 @@ def deliveries(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, deliveries):
+    """The small tables as folders of part files, the form in which Spark writes them."""
+    root = tmp_path_factory.mktemp("folders")
+    for name in ("crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
+        shutil.copy(f"{table_dir('sf0.001')}/{name}.parquet", root)
+    for name in TABLES:
+        (root / f"{name}.parquet").mkdir()
+        for i in range(4):
+            shutil.copy(f"{deliveries}/{name}-{i:03d}.parquet", root / f"{name}.parquet" / f"part-{i:03d}.parquet")
+    return str(root)
+
+
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -121,3 +134,8 @@ def test_resumed_fact_stream_keeps_its_keys(spark, deliveries, tmp_path):
     assert same(got, gold.fact_sales(silver, named["products"], named["customers"]))
     assert same(got, spark.table("gold.fact_sales_stream"))
     assert named["customers"].where("customer_id = -5").isEmpty()
+
+
+def test_latest_customers_from_a_folder_of_part_files(spark, folders):
+    want = sv.build_silver("crm_cust_info", read_source(spark, table_dir("sf0.001"), "crm_cust_info"), resolve_as_of(spark))
+    assert same(customers.customer_latest_stream_job(spark, folders), want)
