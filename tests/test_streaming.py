@@ -139,3 +139,8 @@ def test_resumed_fact_stream_keeps_its_keys(spark, deliveries, tmp_path):
 def test_latest_customers_from_a_folder_of_part_files(spark, folders):
     want = sv.build_silver("crm_cust_info", read_source(spark, table_dir("sf0.001"), "crm_cust_info"), resolve_as_of(spark))
     assert same(customers.customer_latest_stream_job(spark, folders), want)
+
+
+def test_extract_lines_from_a_folder_of_part_files(spark, folders, deliveries):
+    got, want = (extracts.extract_stream_ingest_job(spark, source) for source in (folders, deliveries))
+    assert same(got, want) and not got.where("row_count > 0").isEmpty()
