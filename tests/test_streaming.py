@@ -144,3 +144,7 @@ def test_latest_customers_from_a_folder_of_part_files(spark, folders):
 def test_extract_lines_from_a_folder_of_part_files(spark, folders, deliveries):
     got, want = (extracts.extract_stream_ingest_job(spark, source) for source in (folders, deliveries))
     assert same(got, want) and not got.where("row_count > 0").isEmpty()
+
+
+def test_fact_stream_from_a_folder_of_part_files(spark, folders):
+    assert same(sales.fact_sales_stream_job(spark, folders), gold.fact_sales_job(spark, table_dir("sf0.001")))
