@@ -114,7 +114,7 @@ def sales_stream_restart_job(
     as_of = resolve_as_of(spark, as_of)
     sink, checkpoint = stream_paths(spark, "silver-sales-restart", None, None)
     schema = BRONZE[SALES]
-    delivered = spark.read.schema(schema).option("pathGlobFilter", f"{SALES}*.parquet").parquet(source_dir)
+    delivered = spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{SALES}*.parquet")
     of_file = delivered.where(F.input_file_name().contains(interrupt_file))
     one_in = 1 if of_file.where(stopping_rows(delivered, 97)).isEmpty() else 97
     sales = table_stream(spark, source_dir, SALES, schema, max_files_per_trigger=max_files_per_trigger)
