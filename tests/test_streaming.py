@@ -153,3 +153,8 @@ def test_fact_stream_from_a_folder_of_part_files(spark, folders):
 def test_restart_drill_on_a_folder_of_part_files(spark, folders):
     want = sv.build_silver("crm_sales_details", read_source(spark, table_dir("sf0.001"), "crm_sales_details"), resolve_as_of(spark))
     assert same(sales.sales_stream_restart_job(spark, folders, max_files_per_trigger=2), want)
+
+
+def test_sales_stream_from_a_folder_of_part_files(spark, folders):
+    want = sv.build_silver("crm_sales_details", read_source(spark, table_dir("sf0.001"), "crm_sales_details"), resolve_as_of(spark))
+    assert same(sales.sales_stream_to_silver_job(spark, folders), want)
