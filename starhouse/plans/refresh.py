@@ -15,7 +15,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import functions as fn
@@ -302,17 +302,18 @@ def version_retention_job(spark: SparkSession, source_dir: str, as_of=None, keep
 def compare_tables(name: str, got: DataFrame, want: DataFrame) -> DataFrame:
     """One row: ``name``, the rows of ``got``, and whether ``got`` and ``want`` hold the same rows as multisets.
 
-    Rows are tagged +1 and -1 and summed per distinct row; any nonzero sum is a
-    difference. One shuffle and one aggregation; no rows are collected.
+    Rows are tagged +1 and -1, and so are two 64-bit hashes of each row's values and of
+    which are NULL. All sums are zero only if the rows agree, but for a chance of about 1
+    in 2**128. No rows are shuffled or collected.
     """
     tagged = got.withColumn("_sh_side", F.lit(1)).unionByName(want.withColumn("_sh_side", F.lit(-1)))
-    per_row = tagged.groupBy(*got.columns).agg(
-        F.sum("_sh_side").alias("_sh_balance"), F.count_if(F.col("_sh_side") == 1).alias("_sh_got")
-    )
-    return per_row.agg(
+    values = [*[F.col(c) for c in got.columns], *[F.col(c).isNull() for c in got.columns]]
+    sides = [F.col("_sh_side"), *[F.xxhash64(F.lit(k), *values).cast("decimal(20,0)") * F.col("_sh_side") for k in (1, 2)]]
+    balanced = reduce(Column.__and__, [F.coalesce(F.sum(side), F.lit(0)) == 0 for side in sides])
+    return tagged.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_sh_got"), F.lit(0)).cast("long").alias("row_count"),
-        (F.count_if(F.col("_sh_balance") != 0) == 0).alias("matches_clean_run"),
+        F.count_if(F.col("_sh_side") == 1).alias("row_count"),
+        balanced.alias("matches_clean_run"),
     )
 
 

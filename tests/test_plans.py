@@ -3,7 +3,7 @@
 import pytest
 
 from starhouse.config import resolve_as_of
-from starhouse.plans import checks, gold
+from starhouse.plans import checks, gold, refresh
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE
 from starhouse.sources.tables import TableStore, read_source
@@ -70,3 +70,17 @@ def test_version_ranks_avoid_a_single_group_task(spark, small):
     # Ranks are computed per (range bucket, customer): a busy customer spans several buckets.
     assert "hashpartitioning(_sh_bucket" in plan
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_tables_are_compared_without_moving_their_rows(spark):
+    rows = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2)], "a int, b int")
+    others = {
+        "same": ([(2, 2), (None, 1), (2, 2), (1, None)], True),
+        "other place of a NULL": ([(1, None), (1, None), (2, 2), (2, 2)], False),
+        "other repeats": ([(1, None), (None, 1), (None, 1), (2, 2)], False),
+        "empty": ([], False),
+    }
+    for name, (values, equal) in others.items():
+        compared = refresh.compare_tables(name, rows, spark.createDataFrame(values, "a int, b int"))
+        assert "hashpartitioning" not in plan_of(compared)
+        assert tuple(compared.first()) == (name, 4, equal)
