@@ -148,17 +148,26 @@ def order_backlog(sales: DataFrame) -> DataFrame:
     )
     sums = [F.sum(c).alias(c) for c in ("ordered", "shipped", "amount", "overdue")]
     daily = changes.groupBy("day").agg(*sums)
-    days = lines.agg(F.min("sls_order_dt").alias("first"), F.max("sls_ship_dt").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
     so_far = Window.orderBy("day")  # one row per day of the valid range at most
-    filled = days.join(daily, "day", "left").na.fill(0)
-    return filled.select(
-        "day",
-        F.col("ordered").alias("ordered_lines"),
-        F.col("shipped").alias("shipped_lines"),
+    totals = daily.select(
+        F.col("day").alias("since"),
+        F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), "day").alias("until"),
+        "ordered",
+        "shipped",
         F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("open_lines"),
         F.sum("amount").over(so_far).alias("open_amount"),
         F.sum("overdue").over(so_far).alias("overdue_lines"),
     )
+    # Totals stay the same on the days up to the next change.
+    changed = lambda count: F.when(F.col("day") == F.col("since"), F.col(count)).otherwise(0)
+    return totals.withColumn("day", F.explode(F.sequence("since", "until"))).select(
+        "day",
+        changed("ordered").alias("ordered_lines"),
+        changed("shipped").alias("shipped_lines"),
+        "open_lines",
+        "open_amount",
+        "overdue_lines",
+    )
 
 
 def order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from starhouse.config import resolve_as_of
-from starhouse.plans import checks, gold, refresh
+from starhouse.plans import behaviour, checks, gold, refresh
 from starhouse.plans import silver as sv
 from starhouse.schemas import BRONZE
 from starhouse.sources.tables import TableStore, read_source
@@ -84,3 +84,7 @@ def test_tables_are_compared_without_moving_their_rows(spark):
         compared = refresh.compare_tables(name, rows, spark.createDataFrame(values, "a int, b int"))
         assert "hashpartitioning" not in plan_of(compared)
         assert tuple(compared.first()) == (name, 4, equal)
+
+
+def test_backlog_reads_the_order_lines_once(spark, small):
+    assert plan_of(behaviour.order_backlog_job(spark, small)).count("FileScan") == 1
