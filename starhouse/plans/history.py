@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse import functions as fn
 from starhouse.config import resolve_as_of
+from starhouse.operators.joins import busy_keys
 from starhouse.operators.numbering import sequence_number
 from starhouse.operators.versions import attach_valid_version, keep_latest
 from starhouse.plans import gold as gd
@@ -80,6 +81,7 @@ def fact_sales_history(sales: DataFrame, products: DataFrame, customers: DataFra
         "customer_id",
         "valid_from",
         "customer_version_key",
+        busy_keys(sales, F.col("sls_cust_id")),
     )
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),

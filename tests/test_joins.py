@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
-from starhouse.plans import gold
+from starhouse.plans import gold, history
 
 DAY = dt.date(2024, 5, 1)
 PRODUCTS = "product_key long, product_number string, start_date date"
@@ -59,3 +59,11 @@ def test_fact_sales_of_one_busy_customer_are_spread(shuffled):
     fact = gold.fact_sales(sales_of_one_customer(shuffled), products, customers)
     assert fact.groupBy("customer_key").count().orderBy("customer_key").collect() == [(None, 3998), (7, 4000), (8, 2)]
     assert largest_part(fact) < 3000
+
+
+def test_history_facts_of_one_busy_customer_are_spread(shuffled):
+    products = shuffled.createDataFrame([(1, "p", DAY)], PRODUCTS)
+    customers = shuffled.createDataFrame([(7, 1, DAY)], "customer_version_key long, customer_id long, valid_from date")
+    fact = history.fact_sales_history(sales_of_one_customer(shuffled), products, customers)
+    assert fact.where("customer_version_key = 7 AND product_key = 1").count() == 2000
+    assert largest_part(fact) < 1500
