@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
-from starhouse.plans import gold, history
+from starhouse.plans import checks, gold, history
 
 DAY = dt.date(2024, 5, 1)
 PRODUCTS = "product_key long, product_number string, start_date date"
@@ -67,3 +67,15 @@ def test_history_facts_of_one_busy_customer_are_spread(shuffled):
     fact = history.fact_sales_history(sales_of_one_customer(shuffled), products, customers)
     assert fact.where("customer_version_key = 7 AND product_key = 1").count() == 2000
     assert largest_part(fact) < 1500
+
+
+def test_orphans_are_found_in_one_pass_over_the_fact(shuffled):
+    fact = shuffled.createDataFrame([(1, 1), (None, 1), (5, None), (5, 5), (1, 5)], "product_key long, customer_key long")
+    products = shuffled.createDataFrame([(1,), (1,)], "product_key long")
+    customers = shuffled.createDataFrame([(1,), (1,)], "customer_key long")
+    found = checks.orphan_facts(fact, products, customers)
+    assert sorted(found.collect(), key=str) == sorted(
+        [("product", None, 1), ("product", 5, None), ("customer", 5, None), ("product", 5, 5), ("customer", 5, 5), ("customer", 1, 5)],
+        key=str,
+    )
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
