@@ -99,8 +99,10 @@ def gold_report(dim_products: DataFrame, dim_customers: DataFrame, fact: DataFra
     )
 
     def missing(rule: str, key: str, dim: DataFrame) -> DataFrame:
-        orphans = unmatched_rows(fact.select(key), fact[key], dim.select(key), dim[key])
-        return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+        # Rows are counted per key first, so that a customer with very many sales is one row of the join.
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = unmatched_rows(per_key, per_key[key], dim.select(key), dim[key])
+        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
             F.lit("gold").alias("layer"), F.lit("fact_sales").alias("table_name"), F.lit(rule).alias("rule"), "violations"
         )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
-from starhouse.plans import checks, gold, history
+from starhouse.plans import checks, gold, history, quality
 
 DAY = dt.date(2024, 5, 1)
 PRODUCTS = "product_key long, product_number string, start_date date"
@@ -79,3 +79,15 @@ def test_orphans_are_found_in_one_pass_over_the_fact(shuffled):
         key=str,
     )
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
+
+
+def test_quality_report_joins_one_row_per_key_of_the_fact(shuffled):
+    fact = shuffled.createDataFrame([(1, 1), (1, 1), (None, 3), (None, 3), (2, 3)], "product_key long, customer_key long")
+    products = shuffled.createDataFrame([(1, "p")], "product_key long, product_number string")
+    customers = shuffled.createDataFrame([(1,)], "customer_key long")
+    report = quality.gold_report(products, customers, fact)
+    assert {r.rule: r.violations for r in report.collect()} == {
+        "product_grain": 0, "fact_missing_product": 3, "fact_missing_customer": 3,
+    }
+    joins = report._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1:]
+    assert len(joins) == 2 and all(part.split("\n")[1].lstrip(" :+-").startswith("Aggregate") for part in joins)
