@@ -49,8 +49,10 @@ def products_bought_together(lines: DataFrame, companions: int = 5) -> DataFrame
     """For every product, the other products that share most orders with it.
 
     An order becomes the set of its products, which no number of repeated lines makes
-    larger than the catalogue. Pairs are counted before they are shuffled. A product
-    paired with itself gives the number of its orders, so one pass finds counts and shares.
+    larger than the catalogue. Each pair is counted in one direction only and then listed
+    for both products. A product paired with itself gives the number of its orders, so one
+    pass finds counts and shares. All but the first places are dropped before the pairs are
+    brought together by product.
     """
     baskets = (
         lines.select(fn.fold_key("sls_ord_num").alias("order"), fn.fold_key("sls_prd_key").alias("product"))
@@ -59,27 +61,36 @@ def products_bought_together(lines: DataFrame, companions: int = 5) -> DataFrame
         .agg(F.collect_set("product").alias("products"))
     )
     pairs = (
-        baskets.select(F.explode("products").alias("product_number"), "products")
-        .select("product_number", F.explode("products").alias("companion_number"))
-        .groupBy("product_number", "companion_number")
+        baskets.select(F.explode("products").alias("one"), "products")
+        .select("one", F.explode("products").alias("other"))
+        .where(F.col("one") <= F.col("other"))
+        .groupBy("one", "other")
         .agg(F.count(F.lit(1)).alias("orders_together"))
     )
+    listed = lambda product, companion: F.struct(
+        F.col(product).alias("product_number"), F.col(companion).alias("companion_number")
+    )
+    there = F.array(listed("one", "other"))
+    both_ways = F.array(listed("one", "other"), listed("other", "one"))
+    companions_of = pairs.select(
+        F.inline(F.when(F.col("one") == F.col("other"), there).otherwise(both_ways)), "orders_together"
+    )
     itself = F.col("product_number") == F.col("companion_number")
     most_shared = Window.partitionBy("product_number").orderBy(
         itself.desc(), F.col("orders_together").desc(), F.col("companion_number").asc()
     )
-    so_far = most_shared.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        pairs.withColumn("place", F.row_number().over(most_shared))
-        .withColumn("orders", F.first("orders_together").over(so_far))
-        .where(F.col("place") <= companions + 1)
-    )
-    return ranked.where(F.col("place") > 1).select(
-        "product_number",
-        (F.col("place") - 1).alias("companion_rank"),
-        "companion_number",
-        "orders_together",
-        (F.col("orders_together") / F.col("orders")).alias("share"),
+    # The places are filtered before anything else is computed over them: only then does Spark limit them early.
+    ranked = companions_of.withColumn("place", F.row_number().over(most_shared)).where(F.col("place") <= companions + 1)
+    return (
+        ranked.withColumn("orders", F.first("orders_together").over(most_shared))
+        .where(F.col("place") > 1)
+        .select(
+            "product_number",
+            (F.col("place") - 1).alias("companion_rank"),
+            "companion_number",
+            "orders_together",
+            (F.col("orders_together") / F.col("orders")).alias("share"),
+        )
     )
 
 

@@ -27,6 +27,12 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_companions_are_limited_before_they_are_brought_together(spark, small):
+    sales = read_source(spark, small, "crm_sales_details", BRONZE["crm_sales_details"])
+    plan = plan_of(behaviour.products_bought_together(sales))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_check_pushes_filter_and_prunes_columns(spark, small):
     df = checks.negative_or_null_cost_job(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
