@@ -133,3 +133,9 @@ def test_wide_text_is_refused_and_the_old_rows_stay(spark, store):
     assert refused.value.columns == {"a": (2, 60)}
     assert store.read("silver", "t").collect() == old.collect()
     assert store.replace_fitting(spark.range(2), "silver", "n").count() == 2
+
+
+def test_tables_are_stored_compactly(spark, store, tmp_path):
+    store.replace(spark.range(5), "silver", "t")
+    files = [path.name for path in (tmp_path / "wh" / "silver" / "t").rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
