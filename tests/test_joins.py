@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.operators import joins
 from starhouse.operators.joins import lookup
 from starhouse.plans import checks, gold, history, quality
 
@@ -61,6 +62,24 @@ def test_fact_sales_of_one_busy_customer_are_spread(shuffled):
     assert largest_part(fact) < 3000
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_erp_tables_are_shuffled_and_not_broadcast_to_the_customers(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 10)
+    key = F.col("id").cast("string")
+    texts = ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+    customers = spark.range(30).select(
+        F.col("id").alias("cst_id"), key.alias("cst_key"), *[F.lit("N/A").alias(c) for c in texts], F.lit(DAY).alias("cst_create_date")
+    )
+    demographics = spark.range(20).select(key.alias("cid"), F.lit(DAY).alias("bdate"), F.lit("Male").alias("gen"))
+    locations = spark.range(10, 25).select(key.alias("cid"), F.lit("Germany").alias("cntry"))
+    rows = gold.customer_rows(customers, demographics, locations)
+    assert physical_plan(rows).count("SortMergeJoin") == 2
+    assert rows.agg(F.count("customer_id"), F.count("birthdate"), F.count("country")).first() == (30, 20, 15)
+
+
 def test_history_facts_of_one_busy_customer_are_spread(shuffled):
     products = shuffled.createDataFrame([(1, "p", DAY)], PRODUCTS)
     customers = shuffled.createDataFrame([(7, 1, DAY)], "customer_version_key long, customer_id long, valid_from date")
