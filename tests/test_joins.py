@@ -66,6 +66,16 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_customers_are_shuffled_and_not_broadcast_to_the_sales(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 10)
+    products = spark.createDataFrame([(1, "p", DAY)], PRODUCTS)
+    customers = spark.range(20).select((F.col("id") + 100).alias("customer_key"), F.col("id").alias("customer_id"))
+    fact = gold.fact_sales(sales_of_one_customer(spark, 40), products, customers)
+    assert physical_plan(fact).count("ShuffledHashJoin") == 1
+    found = {r.customer_key: r["count"] for r in fact.groupBy("customer_key").count().collect()}
+    assert found == {101: 20, 102: 1, 106: 1, 110: 1, 114: 1, 118: 1, None: 15}
+
+
 def test_large_erp_tables_are_shuffled_and_not_broadcast_to_the_customers(spark, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 10)
     key = F.col("id").cast("string")
