order_backlog: convert each date of an order line once

Symptom: order_backlog needed 874 JVM CPU seconds per GB of input (57 s of task time for 6 million order lines), nearly all in the stage that reads the lines.
Evidence: the plan had the filter on valid order and ship dates below the date conversion, with the whole conversion written out again for every comparison.
Fix: lines that don't count are now left out where their changes per day are listed, which uses the dates already converted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 103 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8413 -> 382 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 141 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1360 -> 144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 123 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -149,13 +149,16 @@ def order_backlog(sales: DataFrame) -> DataFrame:
     the running totals go over one row per day.
     """
     valid = lambda day: F.col(day).between(FIRST_ORDER_DAY, LAST_ORDER_DAY)
-    lines = sales.where(valid("sls_order_dt") & valid("sls_ship_dt") & (F.col("sls_ship_dt") >= F.col("sls_order_dt")))
+    # Not a filter: Spark would move it below the cleaning, where every comparison converts the dates again.
+    counts = valid("sls_order_dt") & valid("sls_ship_dt") & (F.col("sls_ship_dt") >= F.col("sls_order_dt"))
     late = F.when(valid("sls_due_dt"), F.greatest("sls_order_dt", F.date_add("sls_due_dt", 1)))
-    changes = lines.select("sls_order_dt", "sls_ship_dt", F.coalesce("sls_sales", F.lit(0)).cast("long").alias("amount"), late.alias("late")).selectExpr(
-        """inline(array(
+    amount = F.coalesce("sls_sales", F.lit(0)).cast("long")
+    lines = sales.select("sls_order_dt", "sls_ship_dt", amount.alias("amount"), late.alias("late"), counts.alias("counts"))
+    changes = lines.selectExpr(
+        """inline(if(counts, array(
             struct(sls_order_dt AS day, 1 AS ordered, 0 AS shipped, amount, 0 AS overdue),
             struct(sls_ship_dt AS day, 0 AS ordered, 1 AS shipped, -amount AS amount, if(late < sls_ship_dt, -1, 0) AS overdue),
-            struct(if(late < sls_ship_dt, late, sls_order_dt) AS day, 0 AS ordered, 0 AS shipped, 0L AS amount, if(late < sls_ship_dt, 1, 0) AS overdue)))"""
+            struct(if(late < sls_ship_dt, late, sls_order_dt) AS day, 0 AS ordered, 0 AS shipped, 0L AS amount, if(late < sls_ship_dt, 1, 0) AS overdue)), NULL))"""
     )
     sums = [F.sum(c).alias(c) for c in ("ordered", "shipped", "amount", "overdue")]
     daily = changes.groupBy("day").agg(*sums)

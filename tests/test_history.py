@@ -106,3 +106,19 @@ def test_backlog_of_hand_made_lines(spark):
     got = [tuple(r)[1:] for r in behaviour.order_backlog(sales).orderBy("day").collect()]
     assert got == [(1, 0, 1, 10, 0), (2, 1, 2, 10, 0), (0, 1, 1, 10, 1), (0, 1, 0, 0, 0), (0, 0, 0, 0, 0), (1, 0, 1, 7, 1), (0, 1, 0, 0, 0)]
     assert behaviour.order_backlog(sales.limit(0)).count() == 0
+
+
+def test_backlog_leaves_out_lines_without_plausible_dates(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    good = (day(1), day(2), dt.date(1800, 1, 1), 3)  # no plausible due date: never overdue
+    rows = [
+        good,
+        good,  # repeated lines count each time
+        (day(1), None, day(1), 99),
+        (None, None, None, None),
+        (dt.date(1800, 1, 1), day(2), day(1), 99),
+        (day(1), dt.date(2050, 1, 2), day(1), 99),
+    ]
+    sales = spark.createDataFrame(rows, "sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int")
+    got = [tuple(r) for r in behaviour.order_backlog(sales).orderBy("day").collect()]
+    assert got == [(day(1), 2, 0, 2, 6, 0), (day(2), 0, 2, 0, 0, 0)]

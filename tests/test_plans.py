@@ -94,3 +94,9 @@ def test_tables_are_compared_without_moving_their_rows(spark):
 
 def test_backlog_reads_the_order_lines_once(spark, small):
     assert plan_of(behaviour.order_backlog_job(spark, small)).count("FileScan") == 1
+
+
+def test_backlog_converts_each_date_once(spark, small):
+    # A filter on the dates would be moved below their conversion and repeat it for every comparison.
+    optimized = behaviour.order_backlog_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in optimized
