orphan_facts: look up only unknown customers in the fact

Symptom: orphan_facts wrote and read 616 MB of shuffle for 0.07 GB of input (6 million order lines), although only 88,740 rows come out.
Evidence: after the fact was built, all of its 9 million rows were shuffled once more (250 MB) to meet every customer, and a search for busy customers shuffled another 82 MB before that.
Fix: the customer keys without a dimension row are found first, from one row per key, and the fact is compared with those alone. They are broadcast only up to the row limit that already holds for small tables; beyond it the fact is shuffled with busy keys spread, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 1093 s, shuffle 6.38 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 378 -> 126 MB; at 6 GB of input CPU 5272 -> 4923 s, shuffle 38.47 -> 18.77 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 9.17 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 649 -> 336 MB; with hot keys, at 1 GB of input CPU 1293 -> 1419 s, shuffle 6.98 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 345 -> 126 MB.

@@ -24,9 +24,14 @@ def folded_equal(left: Column, right: Column) -> Column:
     return fold_key(left) == fold_key(right)
 
 
+def is_small(df: DataFrame) -> bool:
+    """True if ``df`` has few enough rows to be sent whole to every executor."""
+    return df.count() <= SMALL_TABLE_ROWS
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, marked for a broadcast join if it has few rows; select only the needed columns before."""
-    return F.broadcast(df) if df.count() <= SMALL_TABLE_ROWS else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def shuffled_if_large(df: DataFrame, join: str = "merge") -> DataFrame:

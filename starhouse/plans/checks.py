@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import functions as fn
-from starhouse.config import fresh_path, resolve_as_of, warehouse_root
+from starhouse.config import fresh_path, materialize, resolve_as_of, warehouse_root
 from starhouse.operators import checks as ck
 from starhouse.operators import profile as pf
-from starhouse.operators.joins import broadcast_if_small, folded_equal, lookup, null_aware_unmatched, referenced_rows, unmatched_rows
+from starhouse.operators.joins import (
+    broadcast_if_small,
+    folded_equal,
+    is_small,
+    lookup,
+    null_aware_unmatched,
+    referenced_rows,
+    unmatched_rows,
+)
 from starhouse.operators.numbering import next_in_group
 from starhouse.operators.versions import derive_end_dates, rank_versions, superseded_rows
 from starhouse.plans import gold
@@ -619,16 +627,22 @@ GROUP BY customer_id HAVING count(*) > 1
 
 
 def orphan_facts(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows whose product or customer key finds no dimension row (NULL keys included), per missing side."""
+    """Fact rows whose product or customer key finds no dimension row (NULL keys included), per missing side.
+
+    Nearly all customer keys have a dimension row. The others are found first, from one row
+    per key, so that the fact meets only these and not all customers.
+    """
     p = broadcast_if_small(products.select(F.col("product_key").alias("_sh_product")).distinct())
-    c = customers.select(F.col("customer_key").alias("_sh_customer")).distinct()
-    checked = lookup(fact, F.col("customer_key"), c, F.col("_sh_customer")).join(
+    used = fact.select(F.col("customer_key").alias("_sh_unknown")).where(F.col("_sh_unknown").isNotNull()).distinct()
+    unknown = materialize(unmatched_rows(used, F.col("_sh_unknown"), customers.select("customer_key"), F.col("customer_key")))
+    # Busy keys need no spreading when the fact is not shuffled.
+    busy = [] if is_small(unknown) else None
+    checked = lookup(fact, F.col("customer_key"), broadcast_if_small(unknown), F.col("_sh_unknown"), busy=busy).join(
         p, F.col("product_key") == F.col("_sh_product"), "left"
     )
+    no_customer = F.col("customer_key").isNull() | F.col("_sh_unknown").isNotNull()
     missing = F.array_compact(
-        F.array(
-            F.when(F.col("_sh_product").isNull(), F.lit("product")), F.when(F.col("_sh_customer").isNull(), F.lit("customer"))
-        )
+        F.array(F.when(F.col("_sh_product").isNull(), F.lit("product")), F.when(no_customer, F.lit("customer")))
     )
     return checked.select(F.explode(missing).alias("missing"), *fact.columns)
 

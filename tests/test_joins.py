@@ -110,6 +110,22 @@ def test_orphans_are_found_in_one_pass_over_the_fact(shuffled):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_only_unknown_customers_are_compared_with_the_fact(shuffled, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+    # Customer 1 has half of the rows, 3 and 7 are unknown, a quarter have none.
+    key = F.when(F.col("id") % 4 < 2, 1).when(F.col("id") % 4 == 2, F.when(F.col("id") < 20, 3).otherwise(7)).cast("long")
+    fact = shuffled.range(400).select("id", F.lit(1).cast("long").alias("product_key"), key.alias("customer_key"))
+    products = shuffled.createDataFrame([(1,), (None,)], "product_key long")
+    customers = shuffled.createDataFrame([(1,), (1,), (2,), (None,)], "customer_key long")
+    found = checks.orphan_facts(fact, products, customers)
+    assert ("SortMergeJoin" in physical_plan(found)) != small
+    counts = {(r.missing, r.customer_key): r["count"] for r in found.groupBy("missing", "customer_key").count().collect()}
+    assert counts == {("customer", None): 100, ("customer", 3): 5, ("customer", 7): 95}
+    assert checks.orphan_facts(fact.limit(0), products, customers).count() == 0
+
+
 def test_quality_report_joins_one_row_per_key_of_the_fact(shuffled):
     fact = shuffled.createDataFrame([(1, 1), (1, 1), (None, 3), (None, 3), (2, 3)], "product_key long, customer_key long")
     products = shuffled.createDataFrame([(1, "p")], "product_key long, product_number string")
