@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.config import fresh_path
 from starhouse.schemas import BRONZE
+from starhouse.sources import tables
 from starhouse.sources.tables import TableStore, TooWide, conform_schema
 
 
@@ -43,6 +44,22 @@ def test_publish_view(spark, store):
     assert spark.table("gold.v").first().a == 7
 
 
+def test_replace_starts_only_the_write_and_one_job_for_the_view(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "warehouse_root", lambda _: str(tmp_path / "named"))
+    rows = spark.createDataFrame([(1, None)], "a int not null, b timestamp_ntz").coalesce(1)
+    context = spark.sparkContext
+    for store, more in ((TableStore(spark, str(tmp_path / "private")), 0), (TableStore(spark), 1)):
+        jobs = []
+        for step in (store.write_version, store.replace):
+            context.setJobGroup(group := str(tmp_path / f"{more}-{step.__name__}"), "")
+            result = step(rows, "gold", "few_jobs")
+            jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert jobs[1] == jobs[0] + more
+        assert result.schema == store.read("gold", "few_jobs").schema
+        assert result.collect() == [(1, None)]
+
+
 def test_conform_schema_rejects_wide_text_on_write(spark, tmp_path):
     df = spark.createDataFrame([("x" * 51, "DE")], "cid string, cntry string")
     with pytest.raises(Exception, match="wider than 50"):
